@@ -7,10 +7,16 @@ whole plan and Catalyst optimises it end to end.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from provena.plans import kpis
+from provena.functions.exact import amount_times_qty, money
+from provena.operators.aggregates import top_values
+from provena.plans import analytics, kpis, quality, reconcile
 from provena.plans.warehouse import Warehouse
+from provena.sources.feeds import read_table
+from provena.sources.schemas import CDC_FEEDS, EVENT_FEEDS, PARTITION_COLUMNS
 
 
 # ---- staging, clean and marts models -------------------------------------------------------
@@ -95,3 +101,252 @@ def order_value_by_source_system(spark: SparkSession, root: str) -> DataFrame:
 
 def service_level(spark: SparkSession, root: str) -> DataFrame:
     return kpis.service_level(Warehouse(spark, root).orders_current)
+
+
+# ---- reconciliation -----------------------------------------------------------------------
+
+def legacy_report_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    return reconcile.legacy_report_rebuild(Warehouse(spark, root).raw("pos_lines"))
+
+
+def legacy_report_comparison(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return reconcile.legacy_report_comparison(wh.raw("legacy_weekly_report"), reconcile.legacy_report_rebuild(wh.raw("pos_lines")))
+
+
+def legacy_reconciliation_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reconcile.legacy_reconciliation_summary(legacy_report_comparison(spark, root))
+
+
+def weekly_sales_result_diff(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return reconcile.weekly_sales_result_diff(wh.raw("pos_lines"), wh.stage_pos_lines)
+
+
+# ---- completeness and quality checks --------------------------------------------------------
+
+def _readable(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    try:
+        return read_table(spark, root, name)
+    except AnalysisException:
+        return None
+
+
+def feed_totals_check(spark: SparkSession, root: str) -> DataFrame:
+    feeds = {feed: _readable(spark, root, table) for feed, table in EVENT_FEEDS.items()}
+    return quality.feed_totals_check(spark, feeds, read_table(spark, root, "feed_manifest"))
+
+
+def partition_check(spark: SparkSession, root: str) -> DataFrame:
+    feeds = {feed: (_readable(spark, root, table), PARTITION_COLUMNS[table]) for feed, table in EVENT_FEEDS.items()}
+    landed = quality.landed_partition_counts(feeds)
+    return quality.partition_check(landed, read_table(spark, root, "feed_manifest"))
+
+
+def gateway_day_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return quality.entity_day_gaps(Warehouse(spark, root).raw("reefer_readings"), "gateway_id", "dt")
+
+
+def cdc_partition_presence(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return quality.partition_presence({feed: wh.raw(table) for feed, table in CDC_FEEDS.items()})
+
+
+def pos_drift_split(spark: SparkSession, root: str) -> DataFrame:
+    return quality.pos_drift_split(Warehouse(spark, root).raw("pos_lines"))
+
+
+def pos_duplicate_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_profile(Warehouse(spark, root).raw("pos_lines"), ["txn_id", "txn_line_no"])
+
+
+def gateway_daily_volume(spark: SparkSession, root: str, gateway: str = "GWY-017",
+                         start_date: str = "2026-02-09", end_date: str = "2026-02-14") -> DataFrame:
+    raw = Warehouse(spark, root).raw("reefer_readings")
+    return quality.entity_daily_volume(raw, "gateway_id", gateway, "dt", start_date, end_date)
+
+
+def temp_unit_null_rate(spark: SparkSession, root: str) -> DataFrame:
+    return quality.null_rate(Warehouse(spark, root).raw("reefer_readings"), "temp_unit", "telemetry_vendor", 1)
+
+
+def uom_reference_coverage(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return quality.reference_coverage(spark, wh.raw("product_cdc"), wh.raw("uom_conversion"), "sku_code")
+
+
+def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    pairs = {
+        "pos_transactions": (wh.raw("pos_lines"), wh.stage_pos_lines),
+        "reefer_telemetry": (wh.raw("reefer_readings"), wh.stage_reefer_readings),
+        "wms_scan_events": (wh.raw("wms_scans"), wh.stage_wms_scans),
+    }
+    out = None
+    for feed, (raw, staged) in pairs.items():
+        row = spark.range(1).select(
+            F.lit(feed).alias("feed"),
+            raw.select(F.count(F.lit(1))).scalar().alias("raw_rows"),
+            staged.select(F.count(F.lit(1))).scalar().alias("staged_rows"),
+        ).withColumn("dropped_rows", F.col("raw_rows") - F.col("staged_rows"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def scd2_summary(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return quality.scd2_summary(wh.outlet_history, wh.raw("outlet_cdc"), "outlet_code", "outlet").unionByName(
+        quality.scd2_summary(wh.product_history, wh.raw("product_cdc"), "sku_code", "product")
+    )
+
+
+def join_miss_counts(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return (
+        quality.join_miss_counts(wh.fact_sales, "fact_sales", {"outlet": "channel_master", "product": "category"})
+        .unionByName(quality.join_miss_counts(wh.fact_cold_chain_readings, "fact_cold_chain_reading", {"warehouse": "warehouse_name"}))
+        .unionByName(quality.join_miss_counts(wh.fact_warehouse_scans, "fact_wms_scan_event", {"warehouse": "warehouse_name"}))
+    )
+
+
+def pack_size_disagreement(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return quality.pack_size_disagreement(wh.raw("uom_conversion"), wh.product_history)
+
+
+def temporal_miss_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    staged = wh.stage_pos_lines
+    return quality.miss_breakdown(staged, wh.outlet_history, "outlet_code", "event_ts_utc", "outlet").unionByName(
+        quality.miss_breakdown(staged, wh.product_history, "sku_code", "event_ts_utc", "product")
+    )
+
+
+def naive_vs_normalized_excursion(spark: SparkSession, root: str) -> DataFrame:
+    return quality.naive_vs_normalized(Warehouse(spark, root).fact_cold_chain_readings)
+
+
+def pallet_linkage_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.linkage_check(Warehouse(spark, root).fact_warehouse_scans)
+
+
+def implied_discount_rates(spark: SparkSession, root: str) -> DataFrame:
+    fact = Warehouse(spark, root).fact_sales.where(F.col("discount_amount") > 0)
+    rate = F.round(
+        F.try_divide(money("discount_amount"), F.nullif(amount_times_qty("unit_price", "qty"), F.lit(0))), 3
+    ).cast("double")
+    return top_values(fact.select(rate.alias("rate")), "rate", 10, "lines")
+
+
+def reading_duplicate_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.repeated_rows_profile(Warehouse(spark, root).raw("reefer_readings"))
+
+
+def cdc_late_extracts(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    out = None
+    for feed, table in CDC_FEEDS.items():
+        part = quality.late_extracts(wh.raw(table), feed)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def cdc_same_time_ties(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return quality.same_time_ties(wh.raw("outlet_cdc"), "outlet", "outlet_code").unionByName(
+        quality.same_time_ties(wh.raw("product_cdc"), "product", "sku_code")
+    )
+
+
+def unknown_reference_codes(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    probes = [
+        ("pos_lines", "outlet_code", "outlet_cdc", "outlet_code"),
+        ("order_cdc", "outlet_code", "outlet_cdc", "outlet_code"),
+        ("pos_lines", "sku_code", "product_cdc", "sku_code"),
+        ("wms_scans", "sku_code", "product_cdc", "sku_code"),
+        ("reefer_readings", "warehouse_code", "warehouse_master", "warehouse_code"),
+        ("wms_scans", "warehouse_code", "warehouse_master", "warehouse_code"),
+        ("order_cdc", "warehouse_code", "warehouse_master", "warehouse_code"),
+    ]
+    out = None
+    for table, col, master, master_col in probes:
+        part = quality.unknown_codes(wh.raw(table), col, wh.raw(master), master_col, f"{table}.{col}")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def deleted_orders_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.deleted_orders(Warehouse(spark, root).raw("order_cdc"))
+
+
+def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    out = None
+    for table, col in PARTITION_COLUMNS.items():
+        part = quality.null_profile(wh.raw(table), table, col)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# ---- analytics ----------------------------------------------------------------------------
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.late_arrival_profile(Warehouse(spark, root).stage_pos_lines)
+
+
+def channel_mismatch_rate(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.channel_mismatch_rate(Warehouse(spark, root).fact_sales)
+
+
+def sales_by_fiscal_period(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return analytics.sales_by_fiscal_period(wh.fact_sales, wh.dim_date)
+
+
+def sales_by_region_category(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return analytics.sales_by_region_category(wh.fact_sales, wh.dim_warehouse)
+
+
+def top_outlets_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_outlets_by_month(Warehouse(spark, root).fact_sales)
+
+
+def sku_weekly_velocity(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.sku_weekly_velocity(Warehouse(spark, root).fact_sales)
+
+
+def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.order_status_funnel(Warehouse(spark, root).orders_current)
+
+
+def order_lifecycle_durations(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return analytics.order_lifecycle_durations(wh.raw("order_cdc"), wh.orders_current)
+
+
+def product_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.product_price_changes(Warehouse(spark, root).product_history_versions)
+
+
+def device_daily_temperature(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.device_daily_temperature(Warehouse(spark, root).stage_reefer_readings)
+
+
+def scan_stage_daily_throughput(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return analytics.scan_stage_daily_throughput(wh.stage_wms_scans, wh.dim_warehouse)
+
+
+def approx_basket_count(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_basket_count(Warehouse(spark, root).fact_sales)
+
+
+def approx_temperature_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_temperature_percentiles(Warehouse(spark, root).fact_cold_chain_readings)
+
+
+def current_vs_asof_channel_sales(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return analytics.current_vs_asof_channel_sales(wh.fact_sales, wh.outlet_current_state)
