@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from provena.functions.exact import amount_times_qty, money
 from provena.operators.aggregates import top_values
-from provena.plans import analytics, kpis, quality, reconcile
+from provena.plans import adhoc, analytics, build, kpis, quality, reconcile, staging
 from provena.plans.warehouse import Warehouse
+from provena.session import new_run_dir
+from provena.streaming import incremental, pos_ingest, reefer_excursions
 from provena.sources.feeds import read_table
 from provena.sources.schemas import CDC_FEEDS, EVENT_FEEDS, PARTITION_COLUMNS
 
@@ -350,3 +352,94 @@ def approx_temperature_percentiles(spark: SparkSession, root: str) -> DataFrame:
 def current_vs_asof_channel_sales(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
     return analytics.current_vs_asof_channel_sales(wh.fact_sales, wh.outlet_current_state)
+
+
+# ---- building and landing -----------------------------------------------------------------
+
+def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build all three layers into a fresh folder under the shared scratch location."""
+    return build.build_warehouse(spark, root, new_run_dir(spark, "warehouse"))
+
+
+def land_partitioned_feeds(spark: SparkSession, root: str) -> DataFrame:
+    landed = build.land_feeds(spark, root, new_run_dir(spark, "landing"))
+    return build.landed_partition_counts(spark, landed)
+
+
+def feed_manifest_build(spark: SparkSession, root: str) -> DataFrame:
+    base = new_run_dir(spark, "manifest")
+    landed = build.land_feeds(spark, root, f"{base}/landing", EVENT_FEEDS.values())
+    manifest = build.build_manifest(spark, landed)
+    manifest.write.mode("overwrite").parquet(f"{base}/feed_manifest")
+    return spark.read.parquet(f"{base}/feed_manifest")
+
+
+# ---- continuous and incremental maintenance ------------------------------------------------
+
+def _run_names(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = new_run_dir(spark, name)
+    return base, base.rsplit("-", 1)[-1]
+
+
+def pos_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land POS lines by landing day, then stage them as a stream, merging per micro-batch."""
+    base, tag = _run_names(spark, "pos-stream")
+    landing = build.land_feeds(spark, root, f"{base}/landing", ["pos_lines"])["pos_lines"]
+    table = f"staging.pos_transactions_stream_{tag}"
+    pos_ingest.ingest_pos_stream(spark, landing, table, f"{base}/table", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/table").select(*staging.STAGED_POS_COLUMNS)
+
+
+def reefer_stream_excursions(spark: SparkSession, root: str) -> DataFrame:
+    """Land telemetry by landing day, then keep monthly excursion counts as it streams in."""
+    base, tag = _run_names(spark, "reefer-stream")
+    landing = build.land_feeds(spark, root, f"{base}/landing", ["reefer_readings"])["reefer_readings"]
+    reefer_excursions.run_excursion_stream(
+        spark, landing, read_table(spark, root, "warehouse_master"),
+        f"staging.reefer_stream_{tag}", f"{base}/readings", f"marts.excursion_counts_{tag}", f"{base}/counts",
+        f"{base}/checkpoint",
+    )
+    return reefer_excursions.excursion_rates(spark.read.parquet(f"{base}/counts"))
+
+
+# Steps of the incremental jobs when replaying a whole log at once: a month of extract days
+# per step (merged in ascending order within the step); a daily schedule uses one day.
+REPLAY_DAYS_PER_STEP = 31
+
+
+def orders_current_upsert(spark: SparkSession, root: str) -> DataFrame:
+    base, tag = _run_names(spark, "orders-upsert")
+    landed = build.land_feeds(spark, root, f"{base}/landing", ["order_cdc"])["order_cdc"]
+    incremental.merge_order_changes(
+        spark, spark.read.parquet(landed), f"clean.orders_state_{tag}", f"{base}/state",
+        f"clean.orders_progress_{tag}", f"{base}/progress", REPLAY_DAYS_PER_STEP,
+    )
+    return incremental.current_orders_from_state(spark.read.parquet(f"{base}/state"))
+
+
+def outlet_history_incremental(spark: SparkSession, root: str) -> DataFrame:
+    base, tag = _run_names(spark, "outlet-merge")
+    landed = build.land_feeds(spark, root, f"{base}/landing", ["outlet_cdc"])["outlet_cdc"]
+    incremental.merge_outlet_changes(
+        spark, spark.read.parquet(landed), f"clean.outlet_records_{tag}", f"{base}/records",
+        f"clean.outlet_history_{tag}", f"{base}/history", f"clean.outlet_progress_{tag}", f"{base}/progress",
+        REPLAY_DAYS_PER_STEP,
+    )
+    return spark.read.parquet(f"{base}/history").drop("_bucket")
+
+
+# ---- query surface -------------------------------------------------------------------------
+
+def run_named_kpi(spark: SparkSession, root: str, name: str = "gross_sales_by_channel",
+                  start_date=kpis.DEFAULT_START, end_date=kpis.DEFAULT_END) -> DataFrame:
+    """Run one catalogued metric by name; each row carries the metric's name and definition."""
+    result = kpis.run_kpi(Warehouse(spark, root), name, start_date, end_date)
+    entry = kpis.CATALOGUE[name]
+    return result.select(F.lit(entry.name).alias("kpi"), F.lit(entry.definition).alias("definition"), *result.columns)
+
+
+def adhoc_mart_query(spark: SparkSession, root: str, sql: str = adhoc.EXAMPLE_SQL, args: dict | None = None) -> DataFrame:
+    """Run read-only SQL over the clean and marts models of the tables under ``root``."""
+    adhoc.register_mart_views(Warehouse(spark, root))
+    bound = args if args is not None else {"start_date": kpis.DEFAULT_START, "end_date": kpis.DEFAULT_END}
+    return adhoc.query_marts(spark, sql, bound)

@@ -66,10 +66,13 @@ def cold_chain_excursion_rate(fact_cold_chain: DataFrame, start_date=DEFAULT_STA
     """Monthly share of readings above and below the band by warehouse and vendor.
 
     The range compares times to the bound dates at midnight, so the end day after midnight is
-    left out.
+    left out. With both bounds None every reading counts, including those with no time.
     """
+    rows = fact_cold_chain
+    if start_date is not None and end_date is not None:
+        rows = rows.where(timebase.day_bounds_filter("reading_ts_utc", start_date, end_date))
     return (
-        fact_cold_chain.where(timebase.day_bounds_filter("reading_ts_utc", start_date, end_date))
+        rows
         .groupBy("warehouse_name", "telemetry_vendor", timebase.month_start("reading_ts_utc").alias("month"))
         .agg(
             F.count("temp_c").alias("readings"),

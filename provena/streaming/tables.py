@@ -1,0 +1,100 @@
+"""Partition-scoped upserts into Parquet tables, for batches that arrive over time.
+
+Without a table format offering MERGE, an upsert rewrites only the partitions a batch can
+affect: those holding the batch's keys already, and those its rows go to. Rows are re-chosen
+among the stored and new ones, checkpointed to cut the lineage from the table being replaced,
+and written back with dynamic partition overwrite. Re-applying a batch changes nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def table_exists(spark: SparkSession, table: str) -> bool:
+    return spark.catalog.tableExists(table)
+
+
+def create_partitioned(spark: SparkSession, df: DataFrame, table: str, path: str, partition_col: str) -> None:
+    """Create a partitioned Parquet table at ``path`` from its first rows."""
+    db = table.split(".")[0] if "." in table else None
+    if db:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    df.write.mode("overwrite").format("parquet").option("path", path).partitionBy(partition_col).saveAsTable(table)
+
+
+def _in_values(col: str, values: Sequence) -> F.Column:
+    known = [v for v in values if v is not None]
+    cond = F.col(col).isin(*known) if known else F.lit(False)
+    if any(v is None for v in values):
+        cond = cond | F.col(col).isNull()
+    return cond
+
+
+def _literal(value) -> str:
+    return f"'{value.isoformat()}'" if hasattr(value, "isoformat") else repr(value)
+
+
+def upsert_partitions(
+    spark: SparkSession,
+    table: str,
+    path: str,
+    batch: DataFrame,
+    keys: Sequence[str],
+    choose: Callable[[DataFrame], DataFrame],
+    partition_col: str,
+) -> None:
+    """Upsert ``batch`` (rows shaped like the table) so each key keeps the row ``choose`` picks.
+
+    ``choose`` maps rows to one row per key and must be commutative and idempotent (a
+    deterministic pick under a total order), so batches may arrive in any order or twice.
+    """
+    if not table_exists(spark, table):
+        create_partitioned(spark, choose(batch), table, path, partition_col)
+        return
+    existing = spark.table(table)
+    columns = existing.columns
+    batch = batch.select(*columns)
+    hit = existing.join(batch.select(*keys).distinct(), list(keys), "left_semi").select(partition_col)
+    touched = [r[0] for r in hit.union(batch.select(partition_col)).distinct().collect()]
+    affected = existing.where(_in_values(partition_col, touched))
+    merged = choose(affected.unionByName(batch)).select(*columns).checkpoint(eager=True)
+    present = {r[0] for r in merged.select(partition_col).distinct().collect()}
+    merged.write.insertInto(table, overwrite=True)
+    data_cols = [f for f in existing.schema.fields if f.name != partition_col]
+    empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
+    for value in touched:
+        if value is not None and value not in present:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {table} PARTITION (`{partition_col}` = {_literal(value)}) SELECT {empty} WHERE false"
+            )
+    spark.catalog.refreshTable(table)
+
+
+def append_new_rows(spark: SparkSession, table: str, path: str, batch: DataFrame, partition_col: str) -> None:
+    """Append the distinct rows of ``batch`` not yet in the table (all columns, NULLs equal).
+
+    Only the partitions the batch goes to are compared, so a replayed batch adds nothing.
+    """
+    rows = batch.distinct()
+    if not table_exists(spark, table):
+        create_partitioned(spark, rows, table, path, partition_col)
+        return
+    existing = spark.table(table)
+    rows = rows.select(*existing.columns)
+    parts = [r[0] for r in rows.select(partition_col).distinct().collect()]
+    new = rows.subtract(existing.where(_in_values(partition_col, parts))).checkpoint(eager=True)
+    new.write.insertInto(table, overwrite=False)
+    spark.catalog.refreshTable(table)
+
+
+def replace_partitions(spark: SparkSession, table: str, path: str, rows: DataFrame, partition_col: str) -> None:
+    """Replace the partitions present in ``rows`` (dynamic overwrite); create the table if new."""
+    if not table_exists(spark, table):
+        create_partitioned(spark, rows, table, path, partition_col)
+        return
+    rows.select(*spark.table(table).columns).checkpoint(eager=True).write.insertInto(table, overwrite=True)
+    spark.catalog.refreshTable(table)
