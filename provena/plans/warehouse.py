@@ -85,3 +85,41 @@ class Warehouse:
     @cached_property
     def fact_warehouse_scans(self) -> DataFrame:
         return marts.fact_warehouse_scans(self.stage_wms_scans, self.dim_warehouse)
+
+
+class BuiltWarehouse:
+    """The models as written by :func:`provena.plans.build.build_warehouse`.
+
+    Metrics run here read the materialised layers, so a date-range metric prunes the fact's
+    date partitions and reads only the columns it uses, instead of re-staging raw feeds.
+    """
+
+    TABLES = {
+        "stage_pos_lines": "staging.pos_transactions",
+        "stage_reefer_readings": "staging.reefer_telemetry",
+        "stage_wms_scans": "staging.wms_scan_events",
+        "outlet_history": "clean.dim_outlet",
+        "product_history": "clean.dim_product",
+        "orders_current": "clean.orders_current",
+        "dim_date": "marts.dim_date",
+        "dim_warehouse": "marts.dim_warehouse",
+        "dim_carrier": "marts.dim_carrier",
+        "fact_sales": "marts.fact_sales",
+        "fact_cold_chain_readings": "marts.fact_cold_chain_reading",
+        "fact_warehouse_scans": "marts.fact_wms_scan_event",
+    }
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def __getattr__(self, name: str) -> DataFrame:
+        tables = type(self).TABLES
+        if name in tables:
+            return self.spark.table(tables[name])
+        if name == "outlet_history_versions":
+            # Stored versions carry no capture sequence; (valid_from, valid_to) orders them.
+            from pyspark.sql import functions as F
+            return self.spark.table(tables["outlet_history"]).withColumn("__seq", F.lit(0).cast("bigint"))
+        if name == "outlet_current_state":
+            return clean.outlet_current_state(self.spark.table(tables["outlet_history"]))
+        raise AttributeError(name)

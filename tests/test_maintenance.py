@@ -120,3 +120,19 @@ def test_outlet_merge_splits_versions_for_late_records(spark):
     assert same_rows(got, clean.outlet_history(log))
     incremental.merge_outlet_changes(spark, log, *names)
     assert same_rows(spark.table(names[2]).drop("_bucket"), clean.outlet_history(log))
+
+
+def test_metrics_on_built_layers_equal_metrics_on_raw(spark, small_root):
+    from provena.plans.build import build_warehouse
+    from provena.plans.warehouse import BuiltWarehouse
+
+    counts = {(r.layer, r.table_name): r.row_count for r in build_warehouse(spark, small_root, scratch()).collect()}
+    raw = Warehouse(spark, small_root)
+    assert counts[("marts", "fact_sales")] == raw.fact_sales.count()
+    assert counts[("staging", "reefer_telemetry")] == raw.stage_reefer_readings.count()
+    assert len(counts) == 12
+    built = BuiltWarehouse(spark)
+    for name in kpis.CATALOGUE:
+        assert same_rows(kpis.run_kpi(built, name), kpis.run_kpi(raw, name)), name
+    plan = kpis.gross_sales_by_channel(built.fact_sales, D(2025, 3, 1), D(2025, 3, 31))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(business_date" in plan
