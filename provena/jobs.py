@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provena.functions.exact import amount_times_qty, money
-from provena.operators.aggregates import top_values
+from provena.operators.aggregates import ordered_report, top_values
 from provena.plans import adhoc, analytics, build, kpis, quality, reconcile, staging
 from provena.plans.warehouse import Warehouse
 from provena.session import new_run_dir
@@ -432,8 +432,9 @@ def outlet_history_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 def run_named_kpi(spark: SparkSession, root: str, name: str = "gross_sales_by_channel",
                   start_date=kpis.DEFAULT_START, end_date=kpis.DEFAULT_END) -> DataFrame:
-    """Run one catalogued metric by name; each row carries the metric's name and definition."""
-    result = kpis.run_kpi(Warehouse(spark, root), name, start_date, end_date)
+    """Run one catalogued metric by name as a sorted report; each row carries the metric's name
+    and definition."""
+    result = ordered_report(kpis.run_kpi(Warehouse(spark, root), name, start_date, end_date))
     entry = kpis.CATALOGUE[name]
     return result.select(F.lit(entry.name).alias("kpi"), F.lit(entry.definition).alias("definition"), *result.columns)
 

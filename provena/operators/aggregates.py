@@ -39,4 +39,11 @@ def top_values(df: DataFrame, value: str, k: int = 10, count_name: str = "lines"
     return counted.orderBy(F.col(count_name).desc(), F.col(value).asc_nulls_last()).limit(k)
 
 
-__all__ = ["count_where", "exact_median", "safe_corr", "top_values", "round_half_away"]
+
+
+def ordered_report(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Sort a small result for presentation: ascending on ``cols`` (default: all), NULLs last."""
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in (cols or df.columns)])
+
+
+__all__ = ["count_where", "exact_median", "ordered_report", "safe_corr", "top_values", "round_half_away"]

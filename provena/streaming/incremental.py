@@ -22,7 +22,7 @@ from provena.functions import timebase
 from provena.streaming.tables import append_new_rows, table_exists, upsert_partitions
 
 # History is stored in this many key buckets, so a day's merge rewrites only buckets it touches.
-HISTORY_BUCKETS = 64
+HISTORY_BUCKETS = 16
 
 
 def _progress_done(spark: SparkSession, progress_table: str) -> set[dt.date]:
@@ -114,8 +114,7 @@ def merge_outlet_changes(
         touched = [r[0] for r in day_rows.select("_bucket").distinct().collect()]
         records = spark.table(records_table).where(F.col("_bucket").isin(*touched))
         history = _bucket(outlet_history_from_records(records), "outlet_code", buckets)
-        upsert_history = history.select(*[c for c in history.columns])
-        _replace_buckets(spark, history_table, history_path, upsert_history, touched)
+        _replace_buckets(spark, history_table, history_path, history, touched)
         _mark_done(spark, progress_table, progress_path, step)
 
 
