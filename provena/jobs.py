@@ -444,3 +444,11 @@ def adhoc_mart_query(spark: SparkSession, root: str, sql: str = adhoc.EXAMPLE_SQ
     adhoc.register_mart_views(Warehouse(spark, root))
     bound = args if args is not None else {"start_date": kpis.DEFAULT_START, "end_date": kpis.DEFAULT_END}
     return adhoc.query_marts(spark, sql, bound)
+
+
+def reefer_door_open_excursions(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.reefer_door_open_excursions(Warehouse(spark, root).fact_cold_chain_readings)
+
+
+def payment_mode_mix(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.payment_mode_mix(Warehouse(spark, root).fact_sales)

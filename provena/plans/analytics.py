@@ -221,3 +221,37 @@ def current_vs_asof_channel_sales(fact_sales: DataFrame, outlet_current: DataFra
         F.col("_current").cast("double").alias("gross_current_inr"),
         (F.col("_current") - F.col("_asof")).cast("double").alias("difference_inr"),
     )
+
+
+def reefer_door_open_excursions(fact_cold_chain: DataFrame) -> DataFrame:
+    """Excursion rate of Celsius readings taken with the reefer door open against closed, per
+    warehouse and UTC month: how much of the cold-chain breakage comes from door handling."""
+    valued = F.col("temp_c").isNotNull()
+    door_open = F.col("door_open_flag") == 1
+    door_closed = F.col("door_open_flag") == 0
+    agg = fact_cold_chain.groupBy("warehouse_name", timebase.month_start("reading_ts_utc").alias("month")).agg(
+        count_where(valued & door_open).alias("door_open_readings"),
+        count_where(door_open & F.col("above_band")).alias("_open_hits"),
+        count_where(valued & door_closed).alias("door_closed_readings"),
+        count_where(door_closed & F.col("above_band")).alias("_closed_hits"),
+    )
+    return agg.select(
+        "warehouse_name", "month",
+        "door_open_readings", pct("_open_hits", "door_open_readings", 2).alias("door_open_excursion_pct"),
+        "door_closed_readings", pct("_closed_hits", "door_closed_readings", 2).alias("door_closed_excursion_pct"),
+    )
+
+
+def payment_mode_mix(fact_sales: DataFrame) -> DataFrame:
+    """Gross sales and lines by payment mode within each month and master channel, with the
+    mode's share of that month and channel's gross sales (exact, 2 places)."""
+    amount = amount_times_qty("unit_price", "qty")
+    per_mode = fact_sales.groupBy(
+        timebase.month_start("business_date").alias("month"), F.col("channel_master").alias("channel"), "payment_mode"
+    ).agg(F.sum(amount).alias("_gross"), F.count(F.lit(1)).alias("line_count"))
+    total = F.sum("_gross").over(Window.partitionBy("month", "channel"))
+    share = F.round(F.try_divide(F.col("_gross") * F.lit(100), F.nullif(total, F.lit(0))), 2).cast("double")
+    return per_mode.select(
+        "month", "channel", "payment_mode",
+        F.round("_gross", 2).cast("double").alias("gross_sales_inr"), "line_count", share.alias("share_pct"),
+    )

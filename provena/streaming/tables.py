@@ -13,6 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from provena.session import shared_dir
+
 
 def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
@@ -52,6 +54,7 @@ def upsert_partitions(
     ``choose`` maps rows to one row per key and must be commutative and idempotent (a
     deterministic pick under a total order), so batches may arrive in any order or twice.
     """
+    shared_dir(spark)
     if not table_exists(spark, table):
         create_partitioned(spark, choose(batch), table, path, partition_col)
         return
@@ -80,6 +83,7 @@ def append_new_rows(spark: SparkSession, table: str, path: str, batch: DataFrame
     Only the partitions the batch goes to are compared, so a replayed batch adds nothing.
     """
     rows = batch.distinct()
+    shared_dir(spark)
     if not table_exists(spark, table):
         create_partitioned(spark, rows, table, path, partition_col)
         return
@@ -93,6 +97,7 @@ def append_new_rows(spark: SparkSession, table: str, path: str, batch: DataFrame
 
 def replace_partitions(spark: SparkSession, table: str, path: str, rows: DataFrame, partition_col: str) -> None:
     """Replace the partitions present in ``rows`` (dynamic overwrite); create the table if new."""
+    shared_dir(spark)
     if not table_exists(spark, table):
         create_partitioned(spark, rows, table, path, partition_col)
         return
