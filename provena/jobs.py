@@ -7,6 +7,7 @@ whole plan and Catalyst optimises it end to end.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,9 +129,10 @@ def weekly_sales_result_diff(spark: SparkSession, root: str) -> DataFrame:
 # ---- completeness and quality checks --------------------------------------------------------
 
 def _readable(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The raw table, or None when it cannot even be opened (missing, or unreadable footers)."""
     try:
         return read_table(spark, root, name)
-    except AnalysisException:
+    except (AnalysisException, Py4JJavaError):
         return None
 
 

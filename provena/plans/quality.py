@@ -7,6 +7,7 @@ possible, and hot keys are reduced before they are joined.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from provena.functions.exact import pct
 from provena.operators.aggregates import count_where
 from provena.operators.joins import expand_active_range, has_prior_event, missing_keys, point_in_time_misses
 
+log = logging.getLogger(__name__)
+
 # The POS layout changed on this landing day (qty renamed, uom and loyalty_id added).
 POS_LAYOUT_CHANGE = dt.date(2025, 10, 1)
 
@@ -45,20 +48,27 @@ def landed_partition_counts(feeds: Mapping[str, tuple[DataFrame | None, str]]) -
     return out
 
 
+def safe_count(df: DataFrame | None) -> int | None:
+    """Row count, or None when the rows cannot be read (missing or corrupt files)."""
+    if df is None:
+        return None
+    try:
+        return df.count()
+    except Exception as err:
+        log.warning("feed could not be read: %s", str(err).splitlines()[0] if str(err) else type(err).__name__)
+        return None
+
+
 def feed_totals_check(spark: SparkSession, feeds: Mapping[str, DataFrame | None], manifest: DataFrame) -> DataFrame:
     """Per event feed: expected rows from the manifest, landed rows, difference, OK or FAIL.
 
-    A feed given as None (it could not be read) gets NULL landed rows and FAIL; the others are
-    still checked.
+    Each feed is counted on its own, so one that cannot be read (given as None, or failing
+    while counted) gets NULL landed rows and FAIL while the others are still checked.
     """
     schema = T.StructType([T.StructField("feed", T.StringType()), T.StructField("actual_rows", T.LongType())])
-    actual = spark.createDataFrame([], schema)
-    for feed, df in feeds.items():
-        if df is not None:
-            actual = actual.unionByName(df.agg(F.count(F.lit(1)).alias("actual_rows")).select(F.lit(feed).alias("feed"), "actual_rows"))
-    names = spark.createDataFrame([(f,) for f in feeds], "feed string")
+    actual = spark.createDataFrame([(feed, safe_count(df)) for feed, df in feeds.items()], schema)
     expected = manifest.groupBy("feed").agg(F.sum("row_count").cast("bigint").alias("expected_rows"))
-    joined = names.join(expected, "feed", "left").join(actual, "feed", "left")
+    joined = actual.join(expected, "feed", "left")
     diff = F.col("actual_rows") - F.col("expected_rows")
     return joined.select(
         "feed", "expected_rows", "actual_rows", diff.alias("difference"),
@@ -348,3 +358,66 @@ def deleted_orders(order_cdc: DataFrame) -> DataFrame:
         F.col("_live.order_value_gross").alias("order_value_gross"),
         "versions",
     )
+
+
+# ---- landed folders: listing, per-file counts and unreadable parts ---------------------------
+
+def _footer_readable(paths):
+    """For each path, whether its Parquet footer opens (runs inside executor tasks)."""
+    import pyarrow.fs as pafs
+    import pyarrow.parquet as pq
+
+    out = []
+    for p in paths:
+        try:
+            fs, rel = pafs.FileSystem.from_uri(p)
+            with fs.open_input_file(rel) as f:
+                pq.ParquetFile(f).metadata
+            out.append(True)
+        except Exception:
+            out.append(False)
+    return out
+
+
+def landed_file_audit(spark: SparkSession, folder: str, partition_col: str) -> DataFrame:
+    """One row per data file of a landed feed: partition, path, bytes, rows, readable.
+
+    The listing reads only paths and lengths. Rows are counted per file from a scan that skips
+    corrupt files; a listed file with no counted rows is either a valid empty file or an
+    unreadable one, and only those suspects have their footers opened, inside tasks.
+    """
+    import pandas as pd
+
+    listing = (
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "false")
+        .load(folder).select(F.col("path"), F.col("length").alias("bytes"), F.col(partition_col))
+    )
+    counted = (
+        spark.read.option("ignoreCorruptFiles", "true").parquet(folder)
+        .select(F.col("_metadata.file_path").alias("path"))
+        .groupBy("path").agg(F.count(F.lit(1)).alias("rows"))
+    )
+    files = listing.join(counted, "path", "left")
+    suspects = files.where(F.col("rows").isNull()).select("path")
+
+    def check(batches):
+        for b in batches:
+            yield pd.DataFrame({"path": b["path"], "readable": _footer_readable(list(b["path"]))})
+
+    verdict = suspects.mapInPandas(check, "path string, readable boolean")
+    return files.join(verdict, "path", "left").select(
+        partition_col, "path", "bytes", F.coalesce("rows", F.lit(0)).alias("rows"),
+        F.coalesce("readable", F.lit(True)).alias("readable"),
+    )
+
+
+def landed_partition_check(spark: SparkSession, feed: str, folder: str, partition_col: str, manifest: DataFrame) -> DataFrame:
+    """Reconcile one landed feed folder with the manifest, finding unreadable parts too."""
+    audit = landed_file_audit(spark, folder, partition_col)
+    label = F.concat(F.lit(f"{partition_col}="), F.date_format(F.col(partition_col), "yyyy-MM-dd"))
+    per_part = audit.groupBy(label.alias("partition")).agg(
+        F.sum("rows").cast("bigint").alias("actual_rows"), count_where(~F.col("readable")).alias("_bad_files")
+    )
+    landed = per_part.where(F.col("actual_rows") > 0).select(F.lit(feed).alias("feed"), "partition", "actual_rows")
+    bad = per_part.where(F.col("_bad_files") > 0).select(F.lit(feed).alias("feed"), "partition")
+    return partition_check(landed, manifest.where(F.col("feed") == feed), bad)
