@@ -94,7 +94,10 @@ def _write_table(spark: SparkSession, df: DataFrame, base: str, layer: str, name
     part = TABLE_PARTITIONS.get((layer, name))
     if part:
         df = df.hint("rebalance", part)
-    writer = df.write.mode("overwrite").format("parquet").option("compression", "zstd").option("path", path)
+    writer = (
+        df.write.mode("overwrite").format("parquet").option("partitionOverwriteMode", "static")
+        .option("compression", "zstd").option("path", path)
+    )
     if part:
         writer = writer.partitionBy(part)
     writer.saveAsTable(f"`{layer}`.`{name}`")

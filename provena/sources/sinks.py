@@ -18,7 +18,8 @@ def replace_table(spark: SparkSession, df: DataFrame, layer: str, name: str) ->
 
 
 def write_partitioned(df: DataFrame, path: str, by: str, mode: str = "overwrite", compression: str = "zstd") -> None:
-    """Write zstd Parquet with one directory per value of ``by``.
+    """Write zstd Parquet with one directory per value of ``by``. Overwrite replaces the whole
+    folder whatever the session's partition overwrite mode.
 
     Rows are rebalanced on the partition value first, so each task writes few directories; with
     adaptive execution a value holding a large share of the rows is split across several tasks
@@ -27,6 +28,7 @@ def write_partitioned(df: DataFrame, path: str, by: str, mode: str = "overwrite"
     (
         df.hint("rebalance", by)
         .write.mode(mode)
+        .option("partitionOverwriteMode", "static")
         .option("compression", compression)
         .partitionBy(by)
         .parquet(path)

@@ -127,7 +127,7 @@ def outlet_history_from_records(records: DataFrame) -> DataFrame:
 
 
 def _replace_buckets(spark: SparkSession, table: str, path: str, rows: DataFrame, touched: Sequence[int]) -> None:
-    from provena.streaming.tables import create_partitioned
+    from provena.streaming.tables import create_partitioned, overwrite_partitions
 
     if not table_exists(spark, table):
         create_partitioned(spark, rows, table, path, "_bucket")
@@ -135,7 +135,7 @@ def _replace_buckets(spark: SparkSession, table: str, path: str, rows: DataFrame
     columns = spark.table(table).columns
     rows = rows.select(*columns).checkpoint(eager=True)
     present = {r[0] for r in rows.select("_bucket").distinct().collect()}
-    rows.write.insertInto(table, overwrite=True)
+    overwrite_partitions(spark, rows, table, path, "_bucket")
     data_cols = [f for f in spark.table(table).schema.fields if f.name != "_bucket"]
     empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
     for b in touched:

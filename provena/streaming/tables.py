@@ -25,7 +25,23 @@ def create_partitioned(spark: SparkSession, df: DataFrame, table: str, path: str
     db = table.split(".")[0] if "." in table else None
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-    df.write.mode("overwrite").format("parquet").option("path", path).partitionBy(partition_col).saveAsTable(table)
+    (
+        df.write.mode("overwrite").format("parquet").option("partitionOverwriteMode", "static")
+        .option("path", path).partitionBy(partition_col).saveAsTable(table)
+    )
+
+
+def overwrite_partitions(spark: SparkSession, rows: DataFrame, table: str, path: str, partition_col: str) -> None:
+    """Replace only the partitions present in ``rows``, whatever the session's overwrite mode,
+    then make new partition directories known to the catalog."""
+    (
+        rows.write.mode("overwrite").format("parquet")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .save(path)
+    )
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
 
 
 def _in_values(col: str, values: Sequence) -> F.Column:
@@ -66,7 +82,7 @@ def upsert_partitions(
     affected = existing.where(_in_values(partition_col, touched))
     merged = choose(affected.unionByName(batch)).select(*columns).checkpoint(eager=True)
     present = {r[0] for r in merged.select(partition_col).distinct().collect()}
-    merged.write.insertInto(table, overwrite=True)
+    overwrite_partitions(spark, merged, table, path, partition_col)
     data_cols = [f for f in existing.schema.fields if f.name != partition_col]
     empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
     for value in touched:
@@ -101,5 +117,4 @@ def replace_partitions(spark: SparkSession, table: str, path: str, rows: DataFra
     if not table_exists(spark, table):
         create_partitioned(spark, rows, table, path, partition_col)
         return
-    rows.select(*spark.table(table).columns).checkpoint(eager=True).write.insertInto(table, overwrite=True)
-    spark.catalog.refreshTable(table)
+    overwrite_partitions(spark, rows.select(*spark.table(table).columns).checkpoint(eager=True), table, path, partition_col)
