@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from provena.functions import timebase
 from provena.functions.exact import amount_times_qty, pct, pct_change
-from provena.operators.aggregates import count_where, exact_median
+from provena.operators.aggregates import count_where, group_median
 from provena.operators.cdc import attribute_changes
 from provena.plans.kpis import gross_sales_inr
 
@@ -118,15 +118,29 @@ def order_lifecycle_durations(order_cdc: DataFrame, orders_current: DataFrame) -
     current = orders_current.select("order_number", "warehouse_code")
     joined = current.join(per_order, "order_number", "left")
 
-    def hours(later: str) -> F.Column:
-        return F.timestamp_diff("MICROSECOND", F.col("_created"), F.col(later)) / F.lit(3_600_000_000.0)
+    def micros(later: str) -> F.Column:
+        return F.timestamp_diff("MICROSECOND", F.col("_created"), F.col(later))
 
-    return joined.groupBy("warehouse_code").agg(
+    counts = joined.groupBy("warehouse_code").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.count(hours("_dispatched")).alias("dispatched_orders"),
-        exact_median(hours("_dispatched")).alias("median_hours_to_dispatch"),
-        F.count(hours("_delivered")).alias("delivered_orders"),
-        exact_median(hours("_delivered")).alias("median_hours_to_delivery"),
+        F.count(micros("_dispatched")).alias("dispatched_orders"),
+        F.count(micros("_delivered")).alias("delivered_orders"),
+    )
+    spans = joined.select(
+        "warehouse_code",
+        F.explode(F.array(
+            F.struct(F.lit("dispatch").alias("_to"), micros("_dispatched").alias("_us")),
+            F.struct(F.lit("delivery").alias("_to"), micros("_delivered").alias("_us")),
+        )).alias("_s"),
+    ).select("warehouse_code", "_s._to", "_s._us")
+    medians = group_median(spans, ["warehouse_code", "_to"], "_us", "_med").groupBy("warehouse_code").agg(
+        *[(F.max(F.when(F.col("_to") == to, F.col("_med"))) / F.lit(3_600_000_000.0)).alias(f"median_hours_to_{to}")
+          for to in ("dispatch", "delivery")]
+    )
+    same = counts["warehouse_code"].eqNullSafe(medians["warehouse_code"])
+    return counts.join(medians, same, "left").select(
+        counts["warehouse_code"], "orders", "dispatched_orders", "median_hours_to_dispatch",
+        "delivered_orders", "median_hours_to_delivery",
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from provena.functions import timebase
 from provena.functions.exact import COUNT, amount_times_qty, exact_mean_rounded, money, pct
-from provena.operators.aggregates import count_where, exact_median
+from provena.operators.aggregates import count_where, group_median
 from provena.operators.cdc import attribute_changes
 
 DEFAULT_START = dt.date(2025, 1, 1)
@@ -88,16 +88,21 @@ def cold_chain_excursion_rate(fact_cold_chain: DataFrame, start_date=DEFAULT_STA
 
 
 def warehouse_day_medians(fact_scans: DataFrame, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
-    """Per warehouse and day, exact median RECEIVE and DISPATCH times in epoch microseconds."""
-    micros = timebase.epoch_micros("event_ts_local")
-    return (
+    """Per warehouse and day having both stages, exact median RECEIVE and DISPATCH times in
+    epoch microseconds."""
+    scans = (
         fact_scans.where(timebase.date_range_filter("event_date", start_date, end_date))
         .where(F.col("event_type").isin("RECEIVE", "DISPATCH"))
-        .groupBy("warehouse_name", "event_date")
-        .agg(
-            exact_median(F.when(F.col("event_type") == "RECEIVE", micros)).alias("med_receive_us"),
-            exact_median(F.when(F.col("event_type") == "DISPATCH", micros)).alias("med_dispatch_us"),
-        )
+        .select("warehouse_name", "event_date", "event_type", timebase.epoch_micros("event_ts_local").alias("_us"))
+    )
+    medians = group_median(scans, ["warehouse_name", "event_date", "event_type"], "_us", "_med")
+
+    def stage(name: str) -> F.Column:
+        return F.max(F.when(F.col("event_type") == name, F.col("_med")))
+
+    return (
+        medians.groupBy("warehouse_name", "event_date")
+        .agg(stage("RECEIVE").alias("med_receive_us"), stage("DISPATCH").alias("med_dispatch_us"))
         .where(F.col("med_receive_us").isNotNull() & F.col("med_dispatch_us").isNotNull())
     )
 
