@@ -454,3 +454,9 @@ def reefer_door_open_excursions(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_mode_mix(spark: SparkSession, root: str) -> DataFrame:
     return analytics.payment_mode_mix(Warehouse(spark, root).fact_sales)
+
+
+def sales_by_landing_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each month's sales landed within N days, to size early-report undercounts."""
+    wh = Warehouse(spark, root)
+    return analytics.sales_by_landing_lag(wh.stage_pos_lines, wh.product_history)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from provena.functions import timebase
+from provena.functions import timebase, units
 from provena.functions.exact import amount_times_qty, pct, pct_change
 from provena.operators.aggregates import count_where, group_median
 from provena.operators.cdc import attribute_changes
+from provena.operators.joins import point_in_time_join
 from provena.plans.kpis import gross_sales_inr
 
 # HyperLogLog sketch size (log2 of buckets) for approximate distinct counts: about 0.8%
@@ -269,3 +270,32 @@ def payment_mode_mix(fact_sales: DataFrame) -> DataFrame:
         "month", "channel", "payment_mode",
         F.round("_gross", 2).cast("double").alias("gross_sales_inr"), "line_count", share.alias("share_pct"),
     )
+
+
+def sales_by_landing_lag(staged_pos: DataFrame, products: DataFrame) -> DataFrame:
+    """Gross sales, eaches and lines by business month and days from business date to landing,
+    with the running share of the month's gross sales landed within that many days.
+
+    A report run N days after a sale sees only lines landed by then, so ``landed_gross_pct`` at
+    lag N is how much of the month such a report would show (exact, 2 places). Eaches use the
+    product version valid at the UTC sale time. Lines with no readable sale time form the NULL
+    month and lag.
+    """
+    lines = point_in_time_join(staged_pos, products, ["sku_code"], "event_ts_utc", {"case_pack": "case_pack"})
+    per_lag = lines.groupBy(
+        timebase.month_start("business_date").alias("month"),
+        F.datediff("ingest_date", "business_date").alias("lag_days"),
+    ).agg(
+        F.sum(amount_times_qty("unit_price", "qty")).alias("_gross"),
+        F.sum(units.to_eaches("qty", "uom", "case_pack")).alias("units_sold_eaches"),
+        F.count(F.lit(1)).alias("line_count"),
+    )
+    month = Window.partitionBy("month")
+    landed = F.sum("_gross").over(
+        month.orderBy(F.col("lag_days").asc_nulls_last()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    share = F.round(F.try_divide(landed * F.lit(100), F.nullif(F.sum("_gross").over(month), F.lit(0))), 2)
+    return per_lag.select(
+        "month", "lag_days", F.round("_gross", 2).cast("double").alias("gross_sales_inr"), "units_sold_eaches",
+        "line_count", share.cast("double").alias("landed_gross_pct"),
+    )
