@@ -404,8 +404,8 @@ def landed_file_audit(spark: SparkSession, folder: str, partition_col: str) -> D
         for b in batches:
             yield pd.DataFrame({"path": b["path"], "readable": _footer_readable(list(b["path"]))})
 
-    verdict = suspects.mapInPandas(check, "path string, readable boolean")
-    return files.join(verdict, "path", "left").select(
+    readable = suspects.mapInPandas(check, "path string, readable boolean")
+    return files.join(readable, "path", "left").select(
         partition_col, "path", "bytes", F.coalesce("rows", F.lit(0)).alias("rows"),
         F.coalesce("readable", F.lit(True)).alias("readable"),
     )
