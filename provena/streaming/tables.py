@@ -53,6 +53,8 @@ def _in_values(col: str, values: Sequence) -> F.Column:
 
 
 def _literal(value) -> str:
+    if value is None:
+        return "NULL"
     return f"'{value.isoformat()}'" if hasattr(value, "isoformat") else repr(value)
 
 
@@ -86,7 +88,7 @@ def upsert_partitions(
     data_cols = [f for f in existing.schema.fields if f.name != partition_col]
     empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
     for value in touched:
-        if value is not None and value not in present:
+        if value not in present:
             spark.sql(
                 f"INSERT OVERWRITE TABLE {table} PARTITION (`{partition_col}` = {_literal(value)}) SELECT {empty} WHERE false"
             )

@@ -73,6 +73,29 @@ def test_pos_stream_restart_and_moved_line(spark):
     assert got.where(F.col("business_date") == D(2025, 1, 6)).count() == 0
 
 
+def test_pos_stream_clears_superseded_unreadable_time(spark):
+    common = dict(outlet_code="O", sku_code="S", unit_price=2.0, qty=1)
+    # Made-up garbled sale time: the line first lands with no business date, alone there.
+    first = _pos_rows(spark, [
+        dict(common, txn_id="E", txn_line_no=1, event_ts="garbled", source_file="f1", ingest_date=D(2025, 1, 5)),
+        dict(common, txn_id="F", txn_line_no=1, event_ts="2025-01-05T11:00:00Z", source_file="f1", ingest_date=D(2025, 1, 5)),
+    ])
+    second = _pos_rows(spark, [
+        dict(common, txn_id="E", txn_line_no=1, event_ts="2025-01-05T09:00:00Z", source_file="f2", ingest_date=D(2025, 1, 6)),
+    ])
+    run = scratch()
+    landing, table_path, ckpt = f"{run}/landing", f"{run}/table", f"{run}/ckpt"
+    table = "staging.pos_unreadable_test"
+    write_partitioned(first, landing, "ingest_date")
+    pos_ingest.ingest_pos_stream(spark, landing, table, table_path, ckpt, files_per_trigger=1)
+    write_partitioned(second, landing, "ingest_date", mode="append")
+    pos_ingest.ingest_pos_stream(spark, landing, table, table_path, ckpt, files_per_trigger=1)
+    got = spark.read.parquet(table_path).select(*staging.STAGED_POS_COLUMNS)
+    assert same_rows(got, staging.stage_pos_lines(first.unionByName(second)))
+    assert got.where(F.col("business_date").isNull()).count() == 0
+    assert got.count() == 2
+
+
 def _orders(spark, rows):
     base = {f.name: None for f in ORDER_CDC.fields}
     return spark.createDataFrame([dict(base, **r) for r in rows], ORDER_CDC)
