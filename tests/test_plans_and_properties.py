@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from provena.operators.joins import point_in_time_join
-from provena.plans import clean, staging
+from provena.plans import analytics, clean, kpis, staging
 from provena.plans.warehouse import Warehouse
 from provena.sources.schemas import OUTLET_CDC, POS_LINES
 
@@ -40,6 +40,16 @@ def test_filters_reach_the_scan(spark, data_dir):
     assert "PushedFilters: [IsNotNull(gateway_id), EqualTo(gateway_id,GWY-017)]" in plan
 
 
+def test_medians_never_buffer_a_whole_group(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    wh = Warehouse(spark, root)
+    for df in (kpis.warehouse_cycle_time_proxy(wh.fact_warehouse_scans),
+               analytics.order_lifecycle_durations(wh.raw("order_cdc"), wh.orders_current)):
+        plan = _plan(df)
+        assert "percentile" not in plan.lower() and "ObjectHashAggregate" not in plan
+        assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
 OPS = st.sampled_from(["I", "U", "U", "D"])
 CHANNELS = st.sampled_from(["GT", "MT", None])
 RECORDS = st.lists(
