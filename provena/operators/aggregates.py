@@ -24,7 +24,10 @@ MEDIAN_CELLS = 1 << 16
 MEDIAN_PICK_SPAN = 1 << 20
 
 
-def group_median(df: DataFrame, keys: list[str], value: str | Column, out: str = "median") -> DataFrame:
+def group_median(
+    df: DataFrame, keys: list[str], value: str | Column, out: str = "median",
+    cells: int = MEDIAN_CELLS, pick_span: int = MEDIAN_PICK_SPAN,
+) -> DataFrame:
     """Exact median of a whole-number column per group: one row per group with a non-NULL value.
 
     The answer is that of ``percentile(value, 0.5)``: with the group's n values ranked 0 to
@@ -32,25 +35,27 @@ def group_median(df: DataFrame, keys: list[str], value: str | Column, out: str =
     is even. A single aggregation buffer would hold every distinct value of a group in one task,
     so a hot group is instead narrowed in passes that all aggregate map-side:
 
-    1. per group, the count, minimum and maximum (one scalar, the widest range, reaches the
-       driver and fixes the number of passes);
-    2. each pass splits every wanted rank's current range into at most ``MEDIAN_CELLS`` equal
-       cells, counts rows per cell, and keeps the cell holding the rank and the rows below it;
-    3. when each range spans at most ``MEDIAN_PICK_SPAN`` whole numbers, the rows in it are
-       counted per distinct value and the rank is read from their running total.
+    1. per group, the count, minimum and maximum (one scalar, the widest range among groups of
+       more than ``pick_span`` rows, reaches the driver and fixes the number of passes);
+    2. each pass splits every wanted rank's current range into at most ``cells`` equal cells,
+       counts rows per cell, and keeps the cell holding the rank and the rows below it;
+    3. when each range spans at most ``pick_span`` whole numbers or its group has at most that
+       many rows, the rows in it are counted per distinct value and the rank is read from their
+       running total.
 
-    A window partition holds at most one group's cells or distinct values in range, never its
-    rows. Values must span less than 2**63 within a group.
+    A window partition holds at most ``cells`` or ``pick_span`` rows per group, never the
+    group's rows. Values must span less than 2**63 within a group.
     """
     v = F.col(value) if isinstance(value, str) else value
     vals = df.select(*keys, v.cast("long").alias("_v")).where(F.col("_v").isNotNull())
     stats = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )
-    widest = stats.agg(F.max(F.col("_hi") - F.col("_lo") + 1)).first()[0] or 0
+    large = stats.where(F.col("_n") > pick_span)
+    widest = large.agg(F.max(F.col("_hi") - F.col("_lo") + 1)).first()[0] or 0
     passes = 0
-    while widest > MEDIAN_PICK_SPAN:
-        widest = -(-widest // MEDIAN_CELLS)
+    while widest > pick_span:
+        widest = -(-widest // cells)
         passes += 1
 
     ranks = F.array_distinct(F.array(F.expr("(_n - 1) div 2"), F.expr("_n div 2")))
@@ -75,9 +80,9 @@ def group_median(df: DataFrame, keys: list[str], value: str | Column, out: str =
         return upto.where((F.col("_upto") - F.col("_c") <= rank) & (rank < F.col("_upto")))
 
     for _ in range(passes):
-        cell_width = F.expr(f"(_w + {MEDIAN_CELLS - 1}) div {MEDIAN_CELLS}")
-        cells = in_range().withColumn("_cw", cell_width).withColumn("_cell", F.expr("(_v - _lo) div _cw"))
-        counted = cells.groupBy(*keys, "_k", "_lo", "_below", "_cw", "_cell").agg(F.count(F.lit(1)).alias("_c"))
+        cell_width = F.expr(f"(_w + {cells - 1}) div {cells}")
+        binned = in_range().withColumn("_cw", cell_width).withColumn("_cell", F.expr("(_v - _lo) div _cw"))
+        counted = binned.groupBy(*keys, "_k", "_lo", "_below", "_cw", "_cell").agg(F.count(F.lit(1)).alias("_c"))
         chosen = holding_rank(counted, "_cell")
         state = chosen.select(
             *keys, "_k", (F.col("_lo") + F.col("_cell") * F.col("_cw")).alias("_lo"), F.col("_cw").alias("_w"),
