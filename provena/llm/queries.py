@@ -13,9 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provena.llm.bpe import decode_ids, encode_texts
+from provena.llm.embedding_dedup import near_duplicate_vectors
+from provena.llm.graph_search import nearest_neighbours
+from provena.llm.language import fit_language_model, identify_languages
 from provena.llm.line_dedup import dedup_lines
+from provena.llm.minhash_dedup import near_duplicates
 from provena.llm.packing import pack_documents
+from provena.llm.privacy import find_personal_data
 from provena.llm.token_files import read_token_files, write_token_files
+from provena.llm.url_filter import Rule, judge_urls
 from provena.session import new_run_dir
 
 
@@ -59,3 +65,52 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", F.col("offset")
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by similar texts (85 in 100 shingles shared), with the one of each group to keep."""
+    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors grouped by cosine similarity of 0.93 or more within a label, with the one of each group to keep."""
+    return near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every text, by a model that has not seen the documents held out for measuring it."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn(
+        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    )
+    model = fit_language_model(docs.where("not held_out"))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+URL_RULES = [
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+]
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's URL with its host, path, deciding rule and verdict."""
+    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every text: counts by kind, a digest of these spans, and all spans with revealing words."""
+    found = find_personal_data(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    return found.select(
+        "doc_id", *counts, F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "word")), 256).alias("base_sha256"), listed("spans").alias("spans")
+    )

@@ -37,13 +37,14 @@ def starts(totals: DataFrame, key: str, amount: str) -> DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Connected components of the links (a, b): each linked id with the smallest id it reaches.
+    """Connected components of the links (a, b): linked ids with the smallest id that they reach.
 
     Alternates the large-star and small-star steps: every node points its larger neighbours, then
     its smaller ones, at the smallest id around it, until only stars are left. A step is an
     aggregate and a join on the node, so a node with very many links is a join key that adaptive
     execution can split, never a collected group. Rounds grow with the logarithm of the longest
-    chain. Returns ``id`` and ``component``; ids without links are absent.
+    chain. Returns ``id`` and ``component``; absent are ids without links
+    and those that are the smallest of their component.
     """
     edges = stored(
         links.where("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct(), "links"
