@@ -96,15 +96,21 @@ def revealing_words(docs: DataFrame, threshold: float, witnesses: int) -> DataFr
     mentions = stored(mentions.distinct(), "mentions")
     words = lambda text: F.filter(F.array_distinct(F.split(text, r"[^\p{L}]+")), lambda w: F.length(w) >= SHORTEST_WORD)
     seen = mentions.groupBy("value", "around").count().select("value", "count", F.explode(words(F.col("around"))).alias("word"))
-    pairs = stored(
-        seen.groupBy("value", "word").agg(F.count("*").alias("places"), F.sum("count").alias("both")).where(F.col("places") >= witnesses), "word-pairs"
-    )
-    wanted = stored(pairs.select("word").distinct(), "nearby-words")
-    spoken = docs.select(F.explode(words(F.lower("text"))).alias("word")).join(wanted, "word", "left_semi").groupBy("word").agg(F.count("*").alias("n_word"))
+    pairs = seen.groupBy("value", "word").agg(F.count("*").alias("places"), F.sum("count").alias("both")).where(F.col("places") >= witnesses)
     holders = mentions.select("value", "id").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
     total = docs.agg(F.count("*").alias("n"))
-    told = F.log(F.least("both", "n_word", "n_value") * F.col("n") / (F.col("n_word") * F.col("n_value"))) / F.log(F.col("n") / F.col("n_value"))
-    telling = pairs.join(spoken, "word").join(holders, "value").join(F.broadcast(total)).where((F.col("n") > F.col("n_value")) & (told >= threshold))
+
+    def told(n_word: str) -> Column:
+        shared = F.least("both", n_word, "n_value") / F.col(n_word)
+        return F.log(shared * F.col("n") / F.col("n_value")) / F.log(F.col("n") / F.col("n_value")) >= threshold
+
+    # A word tells less the more documents have it. Common words fall out by those near personal data alone.
+    nearby = mentions.select("id", F.explode(words(F.col("around"))).alias("word")).distinct().groupBy("word").agg(F.count("*").alias("n_near"))
+    pairs = pairs.join(holders, "value").join(nearby, "word").join(F.broadcast(total)).where("n > n_value")
+    pairs = stored(pairs.where(told("n_near")), "word-pairs")
+    wanted = stored(pairs.select("word").distinct(), "nearby-words")
+    spoken = docs.select(F.explode(words(F.lower("text"))).alias("word")).join(wanted, "word", "left_semi").groupBy("word").agg(F.count("*").alias("n_word"))
+    telling = pairs.join(spoken, "word").where(told("n_word"))
     found = mentions.select("id", "value").distinct().join(telling.select("value", "word"), "value")
     return stored(found.groupBy("id").agg(F.sort_array(F.collect_set("word")).alias("words")), "revealing-words")
 
