@@ -7,8 +7,8 @@ with probability 0.9997.
 
 A half-key that no other document has cannot complete a shared table, so only documents that share
 one from each collection go on. Each first meets its most typical neighbour; documents that then are in
-different groups but still share a table are compared with each other, unless the shingles that nobody
-else has already rule the pair out. No group is ever expanded into all its pairs.
+different groups but still share a table are compared with each other, unless their minhashes agree too rarely or the
+shingles that nobody else has already rule the pair out. No group is ever expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -48,8 +48,9 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(rolled * MIX)
 
 
-def half_keys(shingles: np.ndarray) -> np.ndarray:
-    """The document's half-keys: ``HALVES`` of the first collection, then as many of the second."""
+def half_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The document's half-keys, ``HALVES`` of the first collection and then as many of the second, and a
+    sketch: one byte of every minhash, eight to a number."""
     lowest = np.full(len(MULTIPLIERS), np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), 4096):
         np.minimum(lowest, (shingles[start : start + 4096, None] * MULTIPLIERS).min(axis=0), out=lowest)
@@ -57,10 +58,10 @@ def half_keys(shingles: np.ndarray) -> np.ndarray:
     for row in lowest.reshape(2 * HALVES, ROWS).T:
         keys = (keys ^ (row >> np.uint64(7))) * STEP
         keys ^= keys >> np.uint64(29)
-    return keys.view(np.int64)
+    return keys.view(np.int64), (lowest >> np.uint64(20)).astype(np.uint8).view(np.int64)
 
 
-SIGNATURE = StructType().add("n_shingles", LongType()).add("same", StringType()).add("halves", ArrayType(LongType()))
+SIGNATURE = StructType().add("n_shingles", LongType()).add("same", StringType()).add("halves", ArrayType(LongType())).add("sketch", ArrayType(LongType()))
 
 
 @F.pandas_udf(SIGNATURE)
@@ -68,8 +69,9 @@ def _signature(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for text in texts:
         shingles = shingle_set(text)
-        rows.append((len(shingles), xxhash.xxh3_128_hexdigest(shingles.tobytes()), half_keys(shingles) if len(shingles) else []))
-    return pd.DataFrame(rows, columns=["n_shingles", "same", "halves"])
+        keys = half_keys(shingles) if len(shingles) else ([], [])
+        rows.append((len(shingles), xxhash.xxh3_128_hexdigest(shingles.tobytes()), *keys))
+    return pd.DataFrame(rows, columns=["n_shingles", "same", "halves", "sketch"])
 
 
 @F.pandas_udf(ArrayType(LongType()))
@@ -86,6 +88,19 @@ def _similar(common: Column, size: Column, other_size: Column, percent: int) ->
     return 100 * common >= percent * (size + other_size - common)
 
 
+def _likely(percent: int) -> Column:
+    """The sketches of ``a`` and ``b`` agree in about as many minhashes as similar texts do: a true pair fails
+    this once in about 70,000 cases."""
+    hashes, share = len(MULTIPLIERS), percent / 100
+    differing = F.lit(0)
+    for k in range(hashes // 8):
+        bits = F.expr(f"a.sketch[{k}] ^ b.sketch[{k}]")
+        for step in (4, 2, 1):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, step))
+        differing = differing + F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+    return hashes - differing >= int(hashes * share - 4.2 * (hashes * share * (1 - share)) ** 0.5)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
@@ -107,9 +122,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     )
     # Equal sets are one candidate, however many documents have them.
     classes = signed.where("id is not null and n_shingles > 0").groupBy("same").agg(
-        F.min("id").alias("class"), F.first("n_shingles").alias("size"), F.first("halves").alias("halves")
+        F.min("id").alias("class"), F.first(F.struct("n_shingles", "halves", "sketch")).alias("s")
     )
-    links = _class_links(stored(classes.select(F.col("class").alias("id"), "size", "halves"), "classes"), docs, percent, id_col, text_col)
+    classes = stored(classes.select("same", "class", F.col("s.n_shingles").alias("size"), "s.halves", "s.sketch"), "classes")
+    links = _class_links(classes.withColumnRenamed("class", "id"), docs, percent, id_col, text_col)
     reached = components(links).withColumnsRenamed({"id": "class", "component": "reached"})
     grouped = signed.join(classes.select("same", "class"), "same", "left").join(reached, "class", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("reached", "class", "id"))
@@ -151,14 +167,17 @@ def _class_links(classes: DataFrame, docs: DataFrame, percent: int, id_col: str,
     own = sets.join(ids, "id", "left_semi").select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
         F.min("id").alias("id"), F.max("id").alias("last")
     ).where("id = last").groupBy("id").agg(F.count("*").alias("own"))
-    member = waiting.join(own, "id", "left").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0))).where(
+    member = ids.join(own, "id", "left").join(useful, "id").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0))).where(
         F.col("common") * 100 >= F.col("size") * percent
     )
-    member = stored(member.select("table", "id", "size", "component", "common"), "possible")
+    member = member.join(waiting.select("id", "component").distinct(), "id").join(classes.select("id", "sketch"), "id")
+    member = stored(member.select("id", "size", "component", "common", "first", "second", "sketch", F.explode("first").alias("half")), "possible")
     a, b = member.alias("a"), member.alias("b")
     most = F.least("a.common", "b.common")
-    possible = (F.col("a.table") == F.col("b.table")) & (F.col("a.id") < F.col("b.id")) & (
-        F.col("a.component") != F.col("b.component")
-    ) & _similar(most, F.col("a.size"), F.col("b.size"), percent)
-    rest = a.join(b, possible).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    possible = (
+        (F.col("a.half") == F.col("b.half")) & (F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component"))
+        & _similar(most, F.col("a.size"), F.col("b.size"), percent) & _likely(percent) & F.arrays_overlap("a.second", "b.second")
+        & (F.col("a.half") == F.array_min(F.array_intersect("a.first", "b.first")))  # a pair once, not per shared key
+    )
+    rest = stored(a.join(b, possible).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")), "likely-pairs")
     return links.union(_confirmed(rest, sets, percent))
