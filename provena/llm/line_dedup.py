@@ -136,6 +136,7 @@ def dedup_lines(
         "suspected-lines",
     )
     first = suspects.groupBy("line").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    first = stored(first, "repeated-lines")  # a join of two plain tables lets Spark split a very common line
     repeats = suspects.join(first, "line").where("doc > first").groupBy(F.col("doc").alias("__doc")).agg(
         F.collect_set("line").alias("__repeats")
     )
