@@ -19,8 +19,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provena.llm.tokens import CACHED_PIECES, byte_letters, split_pieces
+from provena.llm.tokens import byte_letters, split_pieces
 
+CACHED_PIECES = 400_000
+ROWS_AT_ONCE = 256
 NO_MERGE = 1 << 40
 SHORT_WORD = 256
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -129,20 +131,29 @@ def codec(path: str) -> RankArrayCodec:
     return _codecs[path]
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False
+) -> DataFrame:
     """Ids of every whole text: ``id_col`` and ``ids`` (little-endian unsigned 32-bit bytes).
 
     ``vocabulary`` is a path that every executor can open. A null text has no ids. One row for each input row.
+    With ``decode``, the same pass also turns the ids back into text (``decoded``).
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = codec(vocabulary)
         for batch in batches:
-            coded = [np.array(coder.encode(text.as_py() or ""), "<u4").tobytes() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(coded, pa.binary())], [id_col, "ids"])
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                ids = [coder.encode(text.as_py() or "") for text in part.column(1)]
+                coded = pa.array([np.array(row, "<u4").tobytes() for row in ids], pa.binary())
+                decoded = [pa.array(map(coder.decode, ids), pa.string())] if decode else []
+                yield pa.RecordBatch.from_arrays([part.column(0), coded, *decoded], [id_col, "ids", "decoded"][: 2 + decode])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, F.col(text_col)).mapInArrow(encode, f"`{id_col}` {kind}, ids binary")
+    return docs.select(id_col, F.col(text_col)).mapInArrow(
+        encode, f"`{id_col}` {kind}, ids binary" + ", decoded string" * decode
+    )
 
 
 def decode_ids(coded: DataFrame, vocabulary: str, id_col: str = "doc_id") -> DataFrame:

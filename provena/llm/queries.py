@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provena.llm.bpe import decode_ids, encode_texts
+from provena.llm.bpe import encode_texts
 from provena.llm.embedding_dedup import near_duplicate_vectors
 from provena.llm.graph_search import nearest_neighbours
 from provena.llm.language import fit_language_model, identify_languages
@@ -52,7 +52,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         return ids.map(lambda raw: " ".join(map(str, np.frombuffer(raw, "<u4").tolist())))
 
     vocabulary = tokenizer_file("word_bpe_49k.json")
-    coded = decode_ids(encode_texts(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary), vocabulary)
+    coded = encode_texts(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary, decode=True)
     return coded.select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2(decimals("ids"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

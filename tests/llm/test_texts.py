@@ -87,7 +87,8 @@ def test_codec_equals_the_library_and_round_trips(docs):
             ids = library.encode(text or "", add_special_tokens=False).ids
             expected.append((i, np.array(ids, "<u4").tobytes(), library.decode(ids, skip_special_tokens=False)))
         coded = decode_ids(encode_texts(docs, tokenizer(name)), tokenizer(name))
-        assert counted((r.doc_id, bytes(r.ids), r.decoded) for r in coded.collect()) == counted(expected)
+        for result in (coded, encode_texts(docs, tokenizer(name), decode=True)):
+            assert counted((r.doc_id, bytes(r.ids), r.decoded) for r in result.collect()) == counted(expected)
 
 
 def test_token_files_read_back_what_was_written(spark, docs):
