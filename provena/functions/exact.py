@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Money: up to 16 integer digits and 12 decimals per value; products and sums keep 11 or more.
+# Money: up to 16 integer digits and 12 decimals per value; products keep 6 or more.
 MONEY = "decimal(28,12)"
 COUNT = "decimal(20,0)"
+RATIO_MONEY = "decimal(20,4)"
 
 
 def _col(c: str | Column) -> Column:
@@ -62,10 +63,12 @@ def pct(numerator: str | Column, denominator: str | Column, places: int) -> Colu
 
 
 def pct_change(before: str | Column, after: str | Column, places: int) -> Column:
-    """``100 * (after - before) / before`` on exact decimals, rounded; NULL when before is 0."""
-    b = money(before)
-    a = money(after)
-    return F.round(F.try_divide((a - b) * F.lit(100), F.nullif(b, F.lit(0).cast(MONEY))), places).cast("double")
+    """``100 * (after - before) / before`` on amounts of up to 4 decimals, rounded; NULL when before is 0.
+
+    The narrow amounts leave the quotient 14 decimals or more, so it is not cut before it is rounded.
+    """
+    b, a = (_col(c).cast(RATIO_MONEY) for c in (before, after))
+    return F.round(F.try_divide((a - b) * F.lit(100), F.nullif(b, F.lit(0).cast(RATIO_MONEY))), places).cast("double")
 
 
 def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:

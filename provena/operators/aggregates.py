@@ -98,10 +98,12 @@ def group_median(
 
 
 def safe_corr(x: str | Column, y: str | Column) -> Column:
-    """Pearson correlation; NULL for fewer than two rows or a constant side."""
-    cov = F.covar_pop(_col(x), _col(y))
-    den = F.stddev_pop(_col(x)) * F.stddev_pop(_col(y))
-    return F.when(F.count(F.lit(1)) >= 2, F.try_divide(cov, F.nullif(den, F.lit(0.0))))
+    """Pearson correlation over rows with both sides set; NULL for fewer than two or a constant side."""
+    x, y = _col(x), _col(y)
+    paired = x.isNotNull() & y.isNotNull()
+    cov = F.covar_pop(x, y)
+    den = F.stddev_pop(F.when(paired, x)) * F.stddev_pop(F.when(paired, y))
+    return F.when(F.count(F.when(paired, 1)) >= 2, F.try_divide(cov, F.nullif(den, F.lit(0.0))))
 
 
 def top_values(df: DataFrame, value: str, k: int = 10, count_name: str = "lines") -> DataFrame:

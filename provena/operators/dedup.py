@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row per key under ``order``.
 
-    The remaining columns are appended to the order as final tie-breakers, so the choice is
-    total and the result does not depend on input order or partitioning. Spark plans this as a
-    shuffle on the keys with a partial per-key limit before the exchange.
+    Rows of a key that tie on ``order`` must be exact repeats. Only keys and order are sorted, so columns
+    that nobody uses later are never read. Spark plans this as a shuffle on the keys with a partial
+    per-key limit before the exchange.
     """
-    used = set(keys)
-    tie_break = [F.col(c).asc_nulls_last() for c in df.columns if c not in used]
-    w = Window.partitionBy(*keys).orderBy(*order, *tie_break)
+    w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

@@ -25,7 +25,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     Columns the declared schema lacks are kept as they are; declared columns missing from the
     files read as NULL, so a table that gained or lost columns still reads whole.
     """
-    df = spark.read.parquet(table_path(root, name))
+    path = table_path(root, name)
+    # The columns of all parts, not of one; the footers of damaged parts are passed over, their rows are not.
+    found = spark.read.option("mergeSchema", "true").option("ignoreCorruptFiles", "true").parquet(path).schema
+    df = spark.read.schema(found).parquet(path)
     schema = RAW_SCHEMAS.get(name)
     if schema is None:
         return df
@@ -34,7 +37,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in schema.fields
     ]
-    return df.select(*cols)
+    declared = set(schema.names)
+    return df.select(*cols, *[F.col(f"`{c}`") for c in df.columns if c not in declared])
 
 
 def scan_partitioned(spark: SparkSession, root: str, schema: T.StructType, merge_schema: bool = False) -> DataFrame:

@@ -25,23 +25,23 @@ from provena.streaming.tables import append_new_rows, table_exists, upsert_parti
 HISTORY_BUCKETS = 16
 
 
-def _progress_done(spark: SparkSession, progress_table: str) -> set[dt.date]:
-    if not table_exists(spark, progress_table):
+def _progress_done(spark: SparkSession, progress_table: str, progress_path: str) -> set[dt.date]:
+    if not table_exists(spark, progress_table, progress_path):
         return set()
     return {r[0] for r in spark.table(progress_table).select("extract_date").distinct().collect()}
 
 
 def _mark_done(spark: SparkSession, progress_table: str, progress_path: str, days: Sequence[dt.date]) -> None:
     rows = spark.createDataFrame([(d,) for d in days], "extract_date date")
-    if table_exists(spark, progress_table):
+    if table_exists(spark, progress_table, progress_path):
         rows.write.insertInto(progress_table, overwrite=False)
     else:
         rows.write.mode("overwrite").format("parquet").option("path", progress_path).saveAsTable(progress_table)
 
 
-def pending_days(spark: SparkSession, changes: DataFrame, progress_table: str) -> list[dt.date]:
+def pending_days(spark: SparkSession, changes: DataFrame, progress_table: str, progress_path: str) -> list[dt.date]:
     """Extract days present in ``changes`` and not yet finished, ascending."""
-    done = _progress_done(spark, progress_table)
+    done = _progress_done(spark, progress_table, progress_path)
     days = [r[0] for r in changes.select("extract_date").distinct().orderBy("extract_date").collect()]
     return [d for d in days if d not in done]
 
@@ -71,7 +71,7 @@ def merge_order_changes(
     markers included, so a lower-sequence record arriving later never revives a deleted order.
     State is partitioned by order month, so a day's merge rewrites the months it touches.
     """
-    for step in _steps(pending_days(spark, changes, progress_table), days_per_step):
+    for step in _steps(pending_days(spark, changes, progress_table, progress_path), days_per_step):
         day_rows = _order_month(changes.where(F.col("extract_date").isin(*step)))
         upsert_partitions(
             spark, state_table, state_path, day_rows, ["order_number"],
@@ -108,7 +108,7 @@ def merge_outlet_changes(
     Every record is kept (deletes included), because a late record may fall between existing
     versions and split them; history is then rebuilt for the key buckets the day touched.
     """
-    for step in _steps(pending_days(spark, changes, progress_table), days_per_step):
+    for step in _steps(pending_days(spark, changes, progress_table, progress_path), days_per_step):
         day_rows = _bucket(changes.where(F.col("extract_date").isin(*step)), "outlet_code", buckets)
         append_new_rows(spark, records_table, records_path, day_rows, "_bucket")
         touched = [r[0] for r in day_rows.select("_bucket").distinct().collect()]
@@ -129,7 +129,7 @@ def outlet_history_from_records(records: DataFrame) -> DataFrame:
 def _replace_buckets(spark: SparkSession, table: str, path: str, rows: DataFrame, touched: Sequence[int]) -> None:
     from provena.streaming.tables import create_partitioned, overwrite_partitions
 
-    if not table_exists(spark, table):
+    if not table_exists(spark, table, path):
         create_partitioned(spark, rows, table, path, "_bucket")
         return
     columns = spark.table(table).columns

@@ -10,14 +10,30 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provena.session import shared_dir
 
 
-def table_exists(spark: SparkSession, table: str) -> bool:
-    return spark.catalog.tableExists(table)
+def table_exists(spark: SparkSession, table: str, path: str) -> bool:
+    """Whether the table holds data at ``path``. Storage decides, not the session's catalog: a table that
+    an earlier process wrote is registered again, never created over its rows."""
+    if spark.catalog.tableExists(table):
+        return True
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    if "." in table:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    if any(column.isPartition for column in spark.catalog.listColumns(table)):
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    return True
 
 
 def create_partitioned(spark: SparkSession, df: DataFrame, table: str, path: str, partition_col: str) -> None:
@@ -73,7 +89,7 @@ def upsert_partitions(
     deterministic pick under a total order), so batches may arrive in any order or twice.
     """
     shared_dir(spark)
-    if not table_exists(spark, table):
+    if not table_exists(spark, table, path):
         create_partitioned(spark, choose(batch), table, path, partition_col)
         return
     existing = spark.table(table)
@@ -102,7 +118,7 @@ def append_new_rows(spark: SparkSession, table: str, path: str, batch: DataFrame
     """
     rows = batch.distinct()
     shared_dir(spark)
-    if not table_exists(spark, table):
+    if not table_exists(spark, table, path):
         create_partitioned(spark, rows, table, path, partition_col)
         return
     existing = spark.table(table)
@@ -116,7 +132,7 @@ def append_new_rows(spark: SparkSession, table: str, path: str, batch: DataFrame
 def replace_partitions(spark: SparkSession, table: str, path: str, rows: DataFrame, partition_col: str) -> None:
     """Replace the partitions present in ``rows`` (dynamic overwrite); create the table if new."""
     shared_dir(spark)
-    if not table_exists(spark, table):
+    if not table_exists(spark, table, path):
         create_partitioned(spark, rows, table, path, partition_col)
         return
     overwrite_partitions(spark, rows.select(*spark.table(table).columns).checkpoint(eager=True), table, path, partition_col)

@@ -206,3 +206,23 @@ def test_reefer_staging_merges_repeats_and_keeps_null_readings(spark):
     staged = staging.stage_reefer_readings(spark.createDataFrame(rows, REEFER_READINGS))
     assert staged.count() == 3
     assert staging.stage_reefer_readings(spark.createDataFrame(rows + rows, REEFER_READINGS)).count() == 3
+
+
+def test_change_is_rounded_once_and_correlation_skips_half_pairs(spark):
+    from provena.functions.exact import pct_change
+    from provena.operators.aggregates import safe_corr
+
+    rows = spark.createDataFrame([(3000000.0, 3370499.99)], "a double, b double")
+    assert rows.select(pct_change("a", "b", 1)).first()[0] == 12.3
+    pairs = spark.createDataFrame([(1.0, 2.0), (2.0, 4.0), (3.0, 6.0), (900.0, None)], "x double, y double")
+    assert abs(pairs.agg(safe_corr("x", "y")).first()[0] - 1) < 1e-9
+
+
+def test_parts_of_different_layouts_read_whole(spark, tmp_path):
+    from provena.sources.feeds import read_table
+
+    path = f"{tmp_path}/pos_lines.parquet"
+    spark.createDataFrame([("A", 5)], "txn_id string, qty int").coalesce(1).write.parquet(path)
+    spark.createDataFrame([("B", 7, "CS", "n")], "txn_id string, quantity_units int, uom string, brand_new string").coalesce(1).write.mode("append").parquet(path)
+    got = {r.txn_id: (r.qty, r.quantity_units, r.uom, r.brand_new) for r in read_table(spark, str(tmp_path), "pos_lines").collect()}
+    assert got == {"A": (5, None, None, None), "B": (None, 7, "CS", "n")}

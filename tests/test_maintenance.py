@@ -65,6 +65,7 @@ def test_pos_stream_restart_and_moved_line(spark):
     table = "staging.pos_restart_test"
     write_partitioned(first, landing, "ingest_date")
     pos_ingest.ingest_pos_stream(spark, landing, table, table_path, ckpt, files_per_trigger=1)
+    spark.sql(f"DROP TABLE {table}")  # a new process starts with an empty catalog; the stored rows stay
     write_partitioned(second, landing, "ingest_date", mode="append")
     pos_ingest.ingest_pos_stream(spark, landing, table, table_path, ckpt, files_per_trigger=1)
     got = spark.read.parquet(table_path).select(*staging.STAGED_POS_COLUMNS)
@@ -112,7 +113,7 @@ def test_order_merge_resumes_and_replays_without_change(spark):
     run = scratch()
     args = ("clean.orders_state_test", f"{run}/state", "clean.orders_progress_test", f"{run}/progress")
     incremental.merge_order_changes(spark, log.where(F.col("extract_date") <= D(2025, 1, 2)), *args)
-    assert incremental.pending_days(spark, log, args[2]) == [D(2025, 1, 3)]
+    assert incremental.pending_days(spark, log, *args[2:4]) == [D(2025, 1, 3)]
     incremental.merge_order_changes(spark, log, *args)
     state = spark.table(args[0])
     got = incremental.current_orders_from_state(state)

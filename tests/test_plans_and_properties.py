@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from provena import jobs
 from provena.operators.joins import point_in_time_join
 from provena.plans import analytics, clean, kpis, staging
 from provena.plans.warehouse import Warehouse
@@ -103,7 +104,8 @@ def test_pos_dedup_is_idempotent_and_order_free(spark, lines, parts):
     rows = [
         dict(base, txn_id=t, txn_line_no=n, outlet_code="O", sku_code="S", event_ts=f"2025-01-0{h + 1}T10:00:00Z",
              qty=q, unit_price=1.0, source_file=f, ingest_date=dt.date(2025, 1, 5))
-        for t, n, h, q, f in lines
+        # Rows of a line that tie on time and file are exact copies, as in the feed.
+        for (t, n, h, f), q in {(t, n, h, f): q for t, n, h, q, f in lines}.items() for _ in range(2)
     ]
     raw = spark.createDataFrame(rows, POS_LINES)
     once = staging.stage_pos_lines(raw)
@@ -112,3 +114,8 @@ def test_pos_dedup_is_idempotent_and_order_free(spark, lines, parts):
     a, b, c = (sorted(map(tuple, df.collect())) for df in (once, shuffled, twice))
     assert a == b == c
     assert len(a) == len({(t, n) for t, n, *_ in lines})
+
+
+def test_counting_baskets_reads_only_what_it_needs(spark, data_dir):
+    plan = _plan(jobs.basket_count(spark, f"{data_dir}/sf0.01"))
+    assert "cashier_id" not in plan and "unit_price" not in plan

@@ -15,8 +15,13 @@ def root(request, data_dir):
 
 
 @pytest.fixture(scope="module")
-def con(root):
-    return duckdb_over(root)
+def con(spark, root, tmp_path_factory):
+    con = duckdb_over(root)
+    for model in sorted({model for name in NAMES for model in reference_sql.supplied(name)}):
+        path = f"{tmp_path_factory.mktemp('models')}/{model}"
+        getattr(jobs, model)(spark, root).write.parquet(path)
+        con.execute(f"CREATE VIEW {model} AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    return con
 
 
 @pytest.mark.parametrize("name", NAMES)
