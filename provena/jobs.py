@@ -60,6 +60,10 @@ def carrier_dimension(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).dim_carrier
 
 
+def date_dimension(spark: SparkSession, root: str) -> DataFrame:
+    return Warehouse(spark, root).dim_date
+
+
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).fact_sales
 
@@ -75,15 +79,15 @@ def fact_warehouse_scans(spark: SparkSession, root: str) -> DataFrame:
 # ---- catalogued metrics, default date range -----------------------------------------------
 
 def gross_sales_by_channel(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.gross_sales_by_channel(Warehouse(spark, root).fact_sales)
+    return kpis.gross_sales_by_channel(Warehouse(spark, root).sales_with_outlets)
 
 
 def units_sold_eaches(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.units_sold_eaches(Warehouse(spark, root).fact_sales)
+    return kpis.units_sold_eaches(Warehouse(spark, root).sales_with_products)
 
 
 def basket_count(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.basket_count(Warehouse(spark, root).fact_sales)
+    return kpis.basket_count(Warehouse(spark, root).sales_with_outlets)
 
 
 def cold_chain_excursion_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -108,17 +112,26 @@ def service_level(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- reconciliation -----------------------------------------------------------------------
 
-def legacy_report_rebuild(spark: SparkSession, root: str) -> DataFrame:
-    return reconcile.legacy_report_rebuild(Warehouse(spark, root).raw("pos_lines"))
+def legacy_report_rebuild(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Write the rebuilt weekly report as a reconciliation table under ``base`` (default: a fresh
+    folder) and return its rows."""
+    rebuilt = reconcile.legacy_report_rebuild(Warehouse(spark, root).raw("pos_lines"))
+    return build.write_table(spark, rebuilt, base or new_run_dir(spark, "reconciliation"), "reconciliation", "legacy_report_rebuild")
 
 
-def legacy_report_comparison(spark: SparkSession, root: str) -> DataFrame:
-    wh = Warehouse(spark, root)
-    return reconcile.legacy_report_comparison(wh.raw("legacy_weekly_report"), reconcile.legacy_report_rebuild(wh.raw("pos_lines")))
+def legacy_report_comparison(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Write the rebuilt report and its comparison with the published one; return the comparison."""
+    base = base or new_run_dir(spark, "reconciliation")
+    published = Warehouse(spark, root).raw("legacy_weekly_report")
+    compared = reconcile.legacy_report_comparison(published, legacy_report_rebuild(spark, root, base))
+    return build.write_table(spark, compared, base, "reconciliation", "legacy_report_comparison")
 
 
-def legacy_reconciliation_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reconcile.legacy_reconciliation_summary(legacy_report_comparison(spark, root))
+def legacy_reconciliation_summary(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Write all three reconciliation tables, each from the one before; return the summary."""
+    base = base or new_run_dir(spark, "reconciliation")
+    summary = reconcile.legacy_reconciliation_summary(legacy_report_comparison(spark, root, base))
+    return build.write_table(spark, summary, base, "reconciliation", "legacy_reconciliation_summary")
 
 
 def weekly_sales_result_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -235,11 +248,11 @@ def pallet_linkage_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def implied_discount_rates(spark: SparkSession, root: str) -> DataFrame:
-    fact = Warehouse(spark, root).fact_sales.where(F.col("discount_amount") > 0)
+    lines = Warehouse(spark, root).stage_pos_lines.where(F.col("discount_amount") > 0)
     rate = F.round(
         F.try_divide(money("discount_amount"), F.nullif(amount_times_qty("unit_price", "qty"), F.lit(0))), 3
     ).cast("double")
-    return top_values(fact.select(rate.alias("rate")), "rate", 10, "lines")
+    return top_values(lines.select(rate.alias("rate")), "rate", 10, "lines")
 
 
 def reading_duplicate_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -300,7 +313,7 @@ def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_mismatch_rate(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.channel_mismatch_rate(Warehouse(spark, root).fact_sales)
+    return analytics.channel_mismatch_rate(Warehouse(spark, root).sales_with_outlets)
 
 
 def sales_by_fiscal_period(spark: SparkSession, root: str) -> DataFrame:
@@ -314,11 +327,11 @@ def sales_by_region_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_outlets_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.top_outlets_by_month(Warehouse(spark, root).fact_sales)
+    return analytics.top_outlets_by_month(Warehouse(spark, root).sales_with_outlets)
 
 
 def sku_weekly_velocity(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.sku_weekly_velocity(Warehouse(spark, root).fact_sales)
+    return analytics.sku_weekly_velocity(Warehouse(spark, root).sales_with_products)
 
 
 def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -344,7 +357,7 @@ def scan_stage_daily_throughput(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_basket_count(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.approx_basket_count(Warehouse(spark, root).fact_sales)
+    return analytics.approx_basket_count(Warehouse(spark, root).sales_with_outlets)
 
 
 def approx_temperature_percentiles(spark: SparkSession, root: str) -> DataFrame:
@@ -353,7 +366,7 @@ def approx_temperature_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 def current_vs_asof_channel_sales(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, root)
-    return analytics.current_vs_asof_channel_sales(wh.fact_sales, wh.outlet_current_state)
+    return analytics.current_vs_asof_channel_sales(wh.sales_with_outlets, wh.outlet_current_state)
 
 
 # ---- building and landing -----------------------------------------------------------------
@@ -453,10 +466,18 @@ def reefer_door_open_excursions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_mode_mix(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.payment_mode_mix(Warehouse(spark, root).fact_sales)
+    return analytics.payment_mode_mix(Warehouse(spark, root).sales_with_outlets)
 
 
 def sales_by_landing_lag(spark: SparkSession, root: str) -> DataFrame:
     """How much of each month's sales landed within N days, to size early-report undercounts."""
     wh = Warehouse(spark, root)
     return analytics.sales_by_landing_lag(wh.stage_pos_lines, wh.product_history)
+
+
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.basket_size_distribution(Warehouse(spark, root).fact_sales)
+
+
+def excursion_minutes_by_device_day(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.excursion_minutes_by_device_day(Warehouse(spark, root).stage_reefer_readings)

@@ -110,13 +110,3 @@ def has_prior_event(
     return joined.withColumn(flag, F.coalesce(F.col("_first_ts") < F.col(ts), F.lit(False))).drop(
         *[f"_e_{k}" for k in keys], "_first_ts"
     )
-
-
-def expand_active_range(ranges: DataFrame, days: DataFrame, lo: str, hi: str, day: str) -> DataFrame:
-    """Pair each range with every day of ``days`` between ``lo`` and ``hi`` inclusive.
-
-    ``days`` is a list of distinct dates, bounded by the calendar rather than by data volume,
-    so it is broadcast for the range condition.
-    """
-    d = F.broadcast(days.select(day).distinct())
-    return ranges.join(d, on=(d[day] >= ranges[lo]) & (d[day] <= ranges[hi]), how="inner")

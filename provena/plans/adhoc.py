@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from provena.session import shared_dir
+
 # Names under which the clean and marts models are visible to ad-hoc SQL.
 MART_VIEWS = {
     "dim_outlet": "outlet_history",
@@ -38,12 +41,12 @@ def query_marts(spark: SparkSession, sql: str, args: dict | None = None) -> Data
     """Run a caller's SELECT with named parameters; return its rows, or one row with the error.
 
     The text is wrapped as a subquery, so statements other than queries fail to parse rather
-    than run. This guards against mistakes, not against a hostile caller.
+    than run. This guards against mistakes, not against a hostile caller. The query runs here, into a
+    checkpoint, so that an error in its data (a division by zero) is returned as well.
     """
     try:
-        df = spark.sql(f"SELECT * FROM (\n{sql}\n) AS adhoc", args=args or {})
-        df.schema  # analysis happens here, so unknown tables or columns are caught
-        return df
-    except PySparkException as err:
+        shared_dir(spark)
+        return spark.sql(f"SELECT * FROM (\n{sql}\n) AS adhoc", args=args or {}).checkpoint()
+    except (PySparkException, Py4JJavaError) as err:
         message = next((line.strip() for line in str(err).splitlines() if line.strip()), type(err).__name__)
         return spark.range(1).select(F.lit(sql).alias("sql"), F.lit(message).alias("error"))

@@ -299,3 +299,49 @@ def sales_by_landing_lag(staged_pos: DataFrame, products: DataFrame) -> DataFram
         "month", "lag_days", F.round("_gross", 2).cast("double").alias("gross_sales_inr"), "units_sold_eaches",
         "line_count", share.cast("double").alias("landed_gross_pct"),
     )
+
+
+def basket_size_distribution(fact_sales: DataFrame) -> DataFrame:
+    """Baskets by size per business month and master channel, with each size's share.
+
+    Size is measured in lines and in eaches. A basket counts once in every month and channel in which it has
+    lines, by those lines alone; one without any known eaches has the size NULL.
+    """
+    group = ["month", "channel"]
+    baskets = fact_sales.where(F.col("basket_id").isNotNull()).groupBy(
+        timebase.month_start("business_date").alias("month"), F.col("channel_master").alias("channel"), "basket_id"
+    ).agg(F.count(F.lit(1)).alias("lines"), F.sum("qty_eaches").cast("bigint").alias("eaches"))
+    sizes = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("size")) for m in ("lines", "eaches")])
+    counted = baskets.select(*group, F.inline(sizes)).groupBy(*group, "measure", "size").agg(F.count(F.lit(1)).alias("baskets"))
+    total = F.sum("baskets").over(Window.partitionBy(*group, "measure"))
+    return counted.withColumn("share", F.col("baskets") / total)
+
+
+def excursion_minutes_by_device_day(staged: DataFrame, high: float = 8.0) -> DataFrame:
+    """Minutes each device is observed and is above ``high`` Celsius per UTC day, ranked within the day.
+
+    A temperature holds until the device's next reading, however far off; of several at one time the
+    highest counts. Readings are put in order within a day; only a day's last one looks at the
+    device's next day, so no task holds all readings of a device.
+    """
+    day_us = 86_400_000_000
+    times = staged.where(F.col("reading_ts_utc").isNotNull() & F.col("temp_c").isNotNull()).groupBy(
+        "device_id", timebase.epoch_micros("reading_ts_utc").alias("_from")
+    ).agg((F.max("temp_c") > high).alias("_hot")).withColumn("_day", F.expr(f"floor(_from / {day_us}D)"))
+    days = times.groupBy("device_id", "_day").agg(F.min("_from").alias("_first")).select(
+        "device_id", "_day", F.lead("_first").over(Window.partitionBy("device_id").orderBy("_day")).alias("_next_day")
+    )
+    within = Window.partitionBy("device_id", "_day").orderBy("_from")
+    spans = times.withColumn("_next", F.lead("_from").over(within)).join(days, ["device_id", "_day"]).withColumn(
+        "_to", F.coalesce("_next", "_next_day")
+    ).where(F.col("_to").isNotNull())
+    split = spans.select("device_id", "_from", "_to", "_hot", F.explode(F.expr(f"sequence(_day, floor((_to - 1) / {day_us}D))")).alias("_day"))
+    covered = F.least(F.col("_to"), (F.col("_day") + 1) * day_us) - F.greatest(F.col("_from"), F.col("_day") * day_us)
+    daily = split.groupBy("device_id", F.date_add(F.lit("1970-01-01").cast("date"), F.col("_day").cast("int")).alias("day")).agg(
+        F.sum(covered).alias("_observed"), F.sum(F.when(F.col("_hot"), covered).otherwise(0)).alias("_above")
+    )
+    rank = F.rank().over(Window.partitionBy("day").orderBy(F.col("_above").desc()))
+    return daily.select(
+        "device_id", "day", (F.col("_observed") / 60_000_000.0).alias("observed_minutes"),
+        (F.col("_above") / 60_000_000.0).alias("excursion_minutes"), rank.cast("int").alias("risk_rank"),
+    )

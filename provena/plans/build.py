@@ -21,8 +21,6 @@ from provena.sources.sinks import write_partitioned
 
 log = logging.getLogger(__name__)
 
-LAYERS = ("staging", "clean", "marts")
-
 # Physical partitioning of the larger tables: the date their metrics filter on, so date-range
 # queries prune whole folders.
 TABLE_PARTITIONS = {
@@ -88,7 +86,8 @@ def build_manifest(spark: SparkSession, landed: Mapping[str, str]) -> DataFrame:
 
 # ---- layered build ---------------------------------------------------------------------------
 
-def _write_table(spark: SparkSession, df: DataFrame, base: str, layer: str, name: str) -> str:
+def write_table(spark: SparkSession, df: DataFrame, base: str, layer: str, name: str) -> DataFrame:
+    """Replace a layer's table under ``base`` with the rows of ``df`` and read it back."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
     path = f"{base.rstrip('/')}/{layer}/{name}"
     part = TABLE_PARTITIONS.get((layer, name))
@@ -101,7 +100,7 @@ def _write_table(spark: SparkSession, df: DataFrame, base: str, layer: str, name
     if part:
         writer = writer.partitionBy(part)
     writer.saveAsTable(f"`{layer}`.`{name}`")
-    return path
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def build_warehouse(spark: SparkSession, root: str, base: str, unreadable_files: Iterable[str] = ()) -> DataFrame:
@@ -118,7 +117,7 @@ def build_warehouse(spark: SparkSession, root: str, base: str, unreadable_files:
     written: list[tuple[str, str]] = []
 
     def put(layer: str, name: str, df: DataFrame) -> DataFrame:
-        _write_table(spark, df, base, layer, name)
+        write_table(spark, df, base, layer, name)
         written.append((layer, name))
         return spark.table(f"`{layer}`.`{name}`")
 
@@ -130,7 +129,7 @@ def build_warehouse(spark: SparkSession, root: str, base: str, unreadable_files:
     products = put("clean", "dim_product", clean.product_history(read_table(spark, root, "product_cdc")))
     put("clean", "orders_current", clean.orders_current(read_table(spark, root, "order_cdc")))
 
-    put("marts", "dim_date", marts.fiscal_calendar(spark))
+    put("marts", "dim_date", marts.date_dimension(read_table(spark, root, "fiscal_calendar")))
     warehouses = put("marts", "dim_warehouse", marts.warehouse_dimension(read_table(spark, root, "warehouse_master")))
     put("marts", "dim_carrier", marts.carrier_dimension(read_table(spark, root, "carrier_master")))
     put("marts", "fact_sales", marts.fact_sales(pos, outlets, products))

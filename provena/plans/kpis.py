@@ -190,13 +190,13 @@ class Kpi:
 CATALOGUE: dict[str, Kpi] = {
     k.name: k
     for k in [
-        Kpi("gross_sales_by_channel", "fact_sales",
+        Kpi("gross_sales_by_channel", "sales_with_outlets",
             "Sum of unit_price * qty (native units) by master channel and business date, 2 places.",
             gross_sales_by_channel),
-        Kpi("units_sold_eaches", "fact_sales",
+        Kpi("units_sold_eaches", "sales_with_products",
             "Sum of qty converted to eaches by business date; case lines without pack size add nothing.",
             units_sold_eaches),
-        Kpi("basket_count", "fact_sales",
+        Kpi("basket_count", "sales_with_outlets",
             "Distinct basket_id by master channel and business date; not additive.",
             basket_count),
         Kpi("cold_chain_excursion_rate", "fact_cold_chain_readings",

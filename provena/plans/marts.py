@@ -2,20 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from provena.functions import units
 from provena.operators.joins import lookup_join, point_in_time_join
 
-CALENDAR_START = dt.date(2025, 1, 1)
-CALENDAR_END = dt.date(2026, 6, 30)
-# The fiscal year starts in April and is named for the calendar year it ends in (FY26 runs
-# 2025-04-01 to 2026-03-31).
-FISCAL_FIRST_MONTH = 4
-
 
 def warehouse_dimension(master: DataFrame) -> DataFrame:
     return master.select(
@@ -30,28 +22,11 @@ def carrier_dimension(master: DataFrame) -> DataFrame:
     )
 
 
-def fiscal_calendar(
-    spark: SparkSession,
-    start: dt.date = CALENDAR_START,
-    end: dt.date = CALENDAR_END,
-    first_month: int = FISCAL_FIRST_MONTH,
-) -> DataFrame:
-    """One row per day: fiscal year, quarter and month, ISO week, day name and weekend flag."""
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("calendar_date")
-    )
-    month = F.month("calendar_date")
-    shifted = F.pmod(month - F.lit(first_month), F.lit(12))
-    start_year = F.when(month >= F.lit(first_month), F.year("calendar_date")).otherwise(F.year("calendar_date") - 1)
-    end_year = start_year + (F.lit(1) if first_month != 1 else F.lit(0))
-    return days.select(
-        "calendar_date",
-        F.concat(F.lit("FY"), F.lpad(F.pmod(end_year, F.lit(100)).cast("string"), 2, "0")).alias("fiscal_year"),
-        F.concat(F.lit("Q"), (F.floor(shifted / F.lit(3)) + 1).cast("string")).alias("fiscal_quarter"),
-        (shifted + 1).cast("int").alias("fiscal_month_no"),
-        F.weekofyear("calendar_date").cast("int").alias("iso_week"),
-        F.date_format("calendar_date", "EEEE").alias("day_of_week"),
-        F.when(F.dayofweek("calendar_date").isin(1, 7), 1).otherwise(0).cast("int").alias("is_weekend"),
+def date_dimension(calendar: DataFrame) -> DataFrame:
+    """The published fiscal calendar, typed. Its periods are taken as published, never recomputed."""
+    return calendar.select(
+        "calendar_date", "fiscal_year", "fiscal_quarter", "fiscal_month_no", "iso_week", "day_of_week",
+        (F.col("is_weekend") != 0).alias("is_weekend"),
     )
 
 
@@ -64,27 +39,33 @@ FACT_SALES_COLUMNS = [
 ]
 
 
-def fact_sales(staged_pos: DataFrame, outlets: DataFrame, products: DataFrame) -> DataFrame:
-    """Each staged line with the outlet and product versions valid at its UTC sale time.
+def sales_with_outlets(staged_pos: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Each staged line with the outlet version valid at its UTC sale time.
 
-    Both the till's channel and the master's are kept; quantities are converted to eaches with
-    the product version's case pack. Joining local time to UTC validity would misattribute
-    sales near a change, so the UTC time is used on both sides.
+    Both the till's channel and the master's are kept. Joining local time to UTC validity would
+    misattribute sales near a change, so the UTC time is used on both sides.
     """
-    lines = staged_pos.withColumnRenamed("channel", "channel_pos")
-    with_outlet = point_in_time_join(
-        lines, outlets, ["outlet_code"], "event_ts_utc",
+    return point_in_time_join(
+        staged_pos.withColumnRenamed("channel", "channel_pos"), outlets, ["outlet_code"], "event_ts_utc",
         {"channel": "channel_master", "outlet_format": "outlet_format", "city": "outlet_city",
          "route_code": "route_code", "warehouse_code": "warehouse_code"},
     )
+
+
+def sales_with_products(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Each line with the product version valid at its UTC sale time, and its quantity in eaches by
+    that version's case pack."""
     with_product = point_in_time_join(
-        with_outlet, products, ["sku_code"], "event_ts_utc",
+        lines, products, ["sku_code"], "event_ts_utc",
         {"category": "category", "brand": "brand", "is_chilled": "is_chilled",
          "gst_rate_pct": "gst_rate_pct", "case_pack": "case_pack"},
     )
-    return with_product.withColumn(
-        "qty_eaches", units.to_eaches("qty", "uom", "case_pack")
-    ).select(*FACT_SALES_COLUMNS)
+    return with_product.withColumn("qty_eaches", units.to_eaches("qty", "uom", "case_pack"))
+
+
+def fact_sales(staged_pos: DataFrame, outlets: DataFrame, products: DataFrame) -> DataFrame:
+    """Each staged line with the outlet and product versions valid at its UTC sale time."""
+    return sales_with_products(sales_with_outlets(staged_pos, outlets), products).select(*FACT_SALES_COLUMNS)
 
 
 FACT_COLD_CHAIN_COLUMNS = [

@@ -10,14 +10,14 @@ import datetime as dt
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from provena.functions import timebase
 from provena.functions.exact import pct
 from provena.operators.aggregates import count_where
-from provena.operators.joins import expand_active_range, has_prior_event, missing_keys, point_in_time_misses
+from provena.operators.joins import has_prior_event, missing_keys, point_in_time_misses
 
 log = logging.getLogger(__name__)
 
@@ -106,12 +106,14 @@ def partition_check(landed: DataFrame, manifest: DataFrame, unreadable: DataFram
 def entity_day_gaps(df: DataFrame, entity: str, day: str, entity_out: str | None = None, day_out: str = "missing_dt") -> DataFrame:
     """Days inside an entity's own first-to-last range on which the feed has rows but the
     entity has none. Days on which the whole feed is silent are never reported."""
-    present = df.where(F.col(entity).isNotNull() & F.col(day).isNotNull()).select(entity, day).distinct()
-    ranges = present.groupBy(entity).agg(F.min(day).alias("_lo"), F.max(day).alias("_hi"))
+    # Observed days are numbered, so a gap is a jump between an entity's consecutive numbers.
     days = df.where(F.col(day).isNotNull()).select(F.col(day).alias("_day")).distinct()
-    candidates = expand_active_range(ranges, days, "_lo", "_hi", "_day").select(entity, F.col("_day").alias(day))
-    gaps = candidates.join(present, [entity, day], "left_anti")
-    return gaps.select(F.col(entity).alias(entity_out or entity), F.col(day).alias(day_out))
+    numbered = days.withColumn("_no", F.row_number().over(Window.orderBy("_day")))
+    present = df.where(F.col(entity).isNotNull()).select(entity, F.col(day).alias("_day")).distinct().join(numbered, "_day")
+    following = F.lead("_no").over(Window.partitionBy(entity).orderBy("_no"))
+    jumps = present.select(entity, "_no", following.alias("_next")).where(F.col("_next") > F.col("_no") + 1)
+    gaps = jumps.select(entity, F.explode(F.sequence(F.col("_no") + 1, F.col("_next") - 1)).alias("_no")).join(numbered, "_no")
+    return gaps.select(F.col(entity).alias(entity_out or entity), F.col("_day").alias(day_out))
 
 
 def partition_presence(feeds: Mapping[str, DataFrame], col: str = "extract_date") -> DataFrame:
@@ -257,12 +259,8 @@ def join_miss_counts(fact: DataFrame, fact_name: str, probes: Mapping[str, str])
     """Rows with a NULL dimension attribute per probe, and total rows, from one scan."""
     aggs = [count_where(F.col(attr).isNull()).alias(f"m_{p}") for p, attr in probes.items()]
     wide = fact.agg(F.count(F.lit(1)).alias("total_rows"), *aggs)
-    out = None
-    for p in probes:
-        row = wide.select(F.lit(fact_name).alias("fact"), F.lit(p).alias("probe"),
-                          F.col(f"m_{p}").alias("missing_rows"), "total_rows")
-        out = row if out is None else out.unionByName(row)
-    return out
+    missing = F.array(*[F.struct(F.lit(p).alias("probe"), F.col(f"m_{p}").alias("missing_rows")) for p in probes])
+    return wide.select("total_rows", F.inline(missing)).select(F.lit(fact_name).alias("fact"), "probe", "missing_rows", "total_rows")
 
 
 def pack_size_disagreement(uom: DataFrame, products: DataFrame) -> DataFrame:

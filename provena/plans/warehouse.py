@@ -72,7 +72,16 @@ class Warehouse:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return marts.fiscal_calendar(self.spark)
+        return marts.date_dimension(self.raw("fiscal_calendar"))
+
+    # Sales lines for metrics that need one side's attributes only, so that the other is never joined.
+    @cached_property
+    def sales_with_outlets(self) -> DataFrame:
+        return marts.sales_with_outlets(self.stage_pos_lines, self.outlet_history)
+
+    @cached_property
+    def sales_with_products(self) -> DataFrame:
+        return marts.sales_with_products(self.stage_pos_lines, self.product_history)
 
     @cached_property
     def fact_sales(self) -> DataFrame:
@@ -105,6 +114,8 @@ class BuiltWarehouse:
         "dim_warehouse": "marts.dim_warehouse",
         "dim_carrier": "marts.dim_carrier",
         "fact_sales": "marts.fact_sales",
+        "sales_with_outlets": "marts.fact_sales",
+        "sales_with_products": "marts.fact_sales",
         "fact_cold_chain_readings": "marts.fact_cold_chain_reading",
         "fact_warehouse_scans": "marts.fact_wms_scan_event",
     }

@@ -70,6 +70,11 @@ FEED_MANIFEST = _schema(
     "feed string, partition string, batch_file string, file_count int, row_count bigint, bytes bigint"
 )
 
+FISCAL_CALENDAR = _schema(
+    "calendar_date date, fiscal_year string, fiscal_quarter string, fiscal_month_no int, iso_week int, "
+    "day_of_week string, is_weekend int"
+)
+
 RAW_SCHEMAS = {
     "pos_lines": POS_LINES,
     "reefer_readings": REEFER_READINGS,
@@ -82,6 +87,7 @@ RAW_SCHEMAS = {
     "carrier_master": CARRIER_MASTER,
     "legacy_weekly_report": LEGACY_WEEKLY_REPORT,
     "feed_manifest": FEED_MANIFEST,
+    "fiscal_calendar": FISCAL_CALENDAR,
 }
 
 # Landing layout of each feed: the column that names its date directories.

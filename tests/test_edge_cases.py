@@ -8,7 +8,7 @@ from provena.functions import timebase, units
 from provena.operators.cdc import current_state, scd2_history
 from provena.operators.joins import has_prior_event, point_in_time_join
 from provena.operators.setops import result_diff
-from provena.plans import clean, kpis, marts, quality, staging
+from provena.plans import adhoc, analytics, clean, kpis, marts, quality, staging
 from provena.sources.schemas import OUTLET_CDC, POS_LINES, REEFER_READINGS
 
 D = dt.date
@@ -54,10 +54,36 @@ def test_anchored_week_bucket(spark):
     assert got == [D(2025, 1, 1), D(2025, 1, 8), D(2024, 12, 25)]
 
 
-def test_fiscal_calendar(spark):
-    cal = marts.fiscal_calendar(spark, D(2025, 3, 31), D(2025, 4, 1)).collect()
-    assert [(r.fiscal_year, r.fiscal_quarter, r.fiscal_month_no) for r in cal] == [("FY25", "Q4", 12), ("FY26", "Q1", 1)]
-    assert cal[0].day_of_week == "Monday" and cal[0].is_weekend == 0 and cal[0].iso_week == 14
+def test_date_dimension_keeps_published_periods(spark):
+    # Made up for the test: periods that the date itself would not give.
+    cal = spark.createDataFrame([(D(2025, 4, 1), "FY99", "Q3", 7, 2, "Sunday", 2), (D(2025, 4, 2), "FY26", "Q1", 1, 14, "Wednesday", 0)],
+                                "calendar_date date, fiscal_year string, fiscal_quarter string, fiscal_month_no int, iso_week int, day_of_week string, is_weekend int")
+    assert [tuple(r)[1:] for r in marts.date_dimension(cal).orderBy("calendar_date").collect()] == [
+        ("FY99", "Q3", 7, 2, "Sunday", True), ("FY26", "Q1", 1, 14, "Wednesday", False)]
+
+
+def test_temperature_holds_until_next_reading_and_splits_at_midnight(spark):
+    rows = [("A", T(2025, 1, 1, 23), 9.0), ("A", T(2025, 1, 1, 23), 3.0), ("A", T(2025, 1, 2, 1), 5.0), ("A", T(2025, 1, 2, 2), 4.0),
+            ("B", T(2025, 1, 1, 12), 8.0), ("B", T(2025, 1, 3), 20.0), ("C", T(2025, 1, 1), 20.0), ("C", None, 20.0)]
+    staged = spark.createDataFrame(rows, "device_id string, reading_ts_utc timestamp_ntz, temp_c double")
+    got = sorted(tuple(r) for r in analytics.excursion_minutes_by_device_day(staged).collect())
+    assert got == [("A", D(2025, 1, 1), 60.0, 60.0, 1), ("A", D(2025, 1, 2), 120.0, 60.0, 1),
+                   ("B", D(2025, 1, 1), 720.0, 0.0, 2), ("B", D(2025, 1, 2), 1440.0, 0.0, 2)]
+
+
+def test_basket_sizes_count_a_basket_once_per_channel(spark):
+    sales = spark.createDataFrame(
+        [("b1", D(2025, 1, 2), "GT", 2), ("b1", D(2025, 1, 2), "GT", 3), ("b1", D(2025, 1, 2), "MT", None), ("b2", D(2025, 1, 9), "GT", 5), (None, D(2025, 1, 9), "GT", 5)],
+        "basket_id string, business_date date, channel_master string, qty_eaches bigint")
+    got = {tuple(r)[1:] for r in analytics.basket_size_distribution(sales).collect()}
+    assert got == {("GT", "lines", 2, 1, 0.5), ("GT", "lines", 1, 1, 0.5), ("GT", "eaches", 5, 2, 1.0), ("MT", "lines", 1, 1, 1.0), ("MT", "eaches", None, 1, 1.0)}
+
+
+def test_adhoc_sql_returns_errors_of_the_running_query(spark):
+    assert adhoc.query_marts(spark, "SELECT id + :n AS x FROM range(2)", {"n": 1}).collect() == [(1,), (2,)]
+    for bad in ("SELECT 10 / (id - 1) AS x FROM range(3)", "SELECT nothing FROM nowhere", "DROP TABLE x"):
+        row = adhoc.query_marts(spark, bad).first()
+        assert row.sql == bad and row.error
 
 
 def _outlet_log(spark, records):
