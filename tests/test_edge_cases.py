@@ -8,7 +8,7 @@ from provena.functions import timebase, units
 from provena.operators.cdc import current_state, scd2_history
 from provena.operators.joins import has_prior_event, point_in_time_join
 from provena.operators.setops import result_diff
-from provena.plans import adhoc, analytics, clean, kpis, marts, quality, staging
+from provena.plans import adhoc, analytics, build, clean, kpis, marts, quality, staging
 from provena.sources.schemas import OUTLET_CDC, POS_LINES, REEFER_READINGS
 
 D = dt.date
@@ -252,3 +252,19 @@ def test_parts_of_different_layouts_read_whole(spark, tmp_path):
     spark.createDataFrame([("B", 7, "CS", "n")], "txn_id string, quantity_units int, uom string, brand_new string").coalesce(1).write.mode("append").parquet(path)
     got = {r.txn_id: (r.qty, r.quantity_units, r.uom, r.brand_new) for r in read_table(spark, str(tmp_path), "pos_lines").collect()}
     assert got == {"A": (5, None, None, None), "B": (None, 7, "CS", "n")}
+
+
+def test_null_profile_counts_each_column_per_partition(spark):
+    df = spark.createDataFrame([(D(2025, 1, 1), None, float("nan")), (D(2025, 1, 1), "x", None), (None, None, 1.0)], "dt date, a string, b double")
+    got = {tuple(r)[1:] for r in quality.null_profile(df, "t", "dt").collect()}
+    assert got == {("dt", D(2025, 1, 1), 2, 0), ("a", D(2025, 1, 1), 2, 1), ("b", D(2025, 1, 1), 2, 1), ("dt", None, 1, 1), ("a", None, 1, 1), ("b", None, 1, 0)}
+
+
+def test_landing_keeps_repeats_and_new_columns_and_feeds_the_manifest(spark, tmp_path):
+    rows = [("s1", D(2025, 1, 1), "n"), ("s1", D(2025, 1, 1), "n"), ("s2", D(2025, 1, 2), None)]
+    spark.createDataFrame(rows, "scan_id string, dt date, brand_new string").write.parquet(f"{tmp_path}/wms_scans.parquet")
+    landed = build.land_feeds(spark, str(tmp_path), f"{tmp_path}/landing", ["wms_scans"])
+    assert {tuple(r) for r in build.landed_partition_counts(spark, landed).collect()} == {("wms_scans", D(2025, 1, 1), 2), ("wms_scans", D(2025, 1, 2), 1)}
+    assert "brand_new" in spark.read.parquet(landed["wms_scans"]).columns
+    manifest = {(r.feed, r.partition, r.row_count) for r in build.build_manifest(spark, landed).collect()}
+    assert manifest == {("wms_scan_events", "dt=2025-01-01", 2), ("wms_scan_events", "dt=2025-01-02", 1)}
