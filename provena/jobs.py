@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from provena.functions.exact import amount_times_qty, money
 from provena.operators.aggregates import ordered_report, top_values
-from provena.plans import adhoc, analytics, build, kpis, quality, reconcile, staging
+from provena.plans import adhoc, analytics, build, kpis, quality, reconcile
 from provena.plans.warehouse import Warehouse
 from provena.session import new_run_dir
 from provena.streaming import incremental, pos_ingest, reefer_excursions
@@ -391,56 +391,30 @@ def feed_manifest_build(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- continuous and incremental maintenance ------------------------------------------------
 
-def _run_names(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = new_run_dir(spark, name)
-    return base, base.rsplit("-", 1)[-1]
-
-
 def pos_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Land POS lines by landing day, then stage them as a stream, merging per micro-batch."""
-    base, tag = _run_names(spark, "pos-stream")
+    base = new_run_dir(spark, "pos-stream")
     landing = build.land_feeds(spark, root, f"{base}/landing", ["pos_lines"])["pos_lines"]
-    table = f"staging.pos_transactions_stream_{tag}"
-    pos_ingest.ingest_pos_stream(spark, landing, table, f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table").select(*staging.STAGED_POS_COLUMNS)
+    return pos_ingest.ingest_pos_stream(spark, landing, f"{base}/table", f"{base}/checkpoint")
 
 
 def reefer_stream_excursions(spark: SparkSession, root: str) -> DataFrame:
-    """Land telemetry by landing day, then keep monthly excursion counts as it streams in."""
-    base, tag = _run_names(spark, "reefer-stream")
+    """Land telemetry by landing day, then keep daily excursion counts as it streams in."""
+    base = new_run_dir(spark, "reefer-stream")
     landing = build.land_feeds(spark, root, f"{base}/landing", ["reefer_readings"])["reefer_readings"]
-    reefer_excursions.run_excursion_stream(
-        spark, landing, read_table(spark, root, "warehouse_master"),
-        f"staging.reefer_stream_{tag}", f"{base}/readings", f"marts.excursion_counts_{tag}", f"{base}/counts",
-        f"{base}/checkpoint",
-    )
-    return reefer_excursions.excursion_rates(spark.read.parquet(f"{base}/counts"))
-
-
-# Steps of the incremental jobs when replaying a whole log at once: a month of extract days
-# per step (merged in ascending order within the step); a daily schedule uses one day.
-REPLAY_DAYS_PER_STEP = 31
+    counts = reefer_excursions.run_excursion_stream(spark, landing, f"{base}/readings", f"{base}/counts", f"{base}/checkpoint")
+    return reefer_excursions.monthly_excursion_rates(counts, read_table(spark, root, "warehouse_master"))
 
 
 def orders_current_upsert(spark: SparkSession, root: str) -> DataFrame:
-    base, tag = _run_names(spark, "orders-upsert")
-    landed = build.land_feeds(spark, root, f"{base}/landing", ["order_cdc"])["order_cdc"]
-    incremental.merge_order_changes(
-        spark, spark.read.parquet(landed), f"clean.orders_state_{tag}", f"{base}/state",
-        f"clean.orders_progress_{tag}", f"{base}/progress", REPLAY_DAYS_PER_STEP,
-    )
-    return incremental.current_orders_from_state(spark.read.parquet(f"{base}/state"))
+    """Replay the order log one extract day at a time into a current-orders table."""
+    return incremental.merge_order_changes(read_table(spark, root, "order_cdc"), new_run_dir(spark, "orders-upsert"))
 
 
 def outlet_history_incremental(spark: SparkSession, root: str) -> DataFrame:
-    base, tag = _run_names(spark, "outlet-merge")
-    landed = build.land_feeds(spark, root, f"{base}/landing", ["outlet_cdc"])["outlet_cdc"]
-    incremental.merge_outlet_changes(
-        spark, spark.read.parquet(landed), f"clean.outlet_records_{tag}", f"{base}/records",
-        f"clean.outlet_history_{tag}", f"{base}/history", f"clean.outlet_progress_{tag}", f"{base}/progress",
-        REPLAY_DAYS_PER_STEP,
-    )
-    return spark.read.parquet(f"{base}/history").drop("_bucket")
+    """Replay the outlet log one extract day at a time into a type-2 history."""
+    base = new_run_dir(spark, "outlet-merge")
+    return incremental.merge_outlet_changes(read_table(spark, root, "outlet_cdc"), f"{base}/records", f"{base}/history")
 
 
 # ---- query surface -------------------------------------------------------------------------

@@ -1,144 +1,80 @@
 """Merging change-log extracts day by day into current-state and history tables.
 
-Extract days are processed in ascending order. After each step the finished days are recorded
-in a progress table, so a restart resumes after the last finished day, and re-merging a
-finished day changes nothing (the merges are idempotent). ``days_per_step`` merges several
-consecutive days in one step, in order; because each merge keeps the highest sequence per key
-(or the full record set), the state after a step equals merging those days one at a time.
+Extract days are processed in ascending order, one merge each. A merged day is recorded in the
+table's own commit, so a restart resumes after the last finished day and a finished day is never
+merged again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provena.operators.cdc import latest_record
-from provena.plans.clean import OUTLET_ATTRIBUTES, conform_order_rows
-from provena.operators.cdc import scd2_history
 from provena.functions import timebase
-from provena.streaming.tables import append_new_rows, table_exists, upsert_partitions
-
-# History is stored in this many key buckets, so a day's merge rewrites only buckets it touches.
-HISTORY_BUCKETS = 16
-
-
-def _progress_done(spark: SparkSession, progress_table: str, progress_path: str) -> set[dt.date]:
-    if not table_exists(spark, progress_table, progress_path):
-        return set()
-    return {r[0] for r in spark.table(progress_table).select("extract_date").distinct().collect()}
-
+from provena.operators.cdc import latest_record
+from provena.plans.clean import conform_order_rows, outlet_history
+from provena.streaming.tables import BatchTable
 
-def _mark_done(spark: SparkSession, progress_table: str, progress_path: str, days: Sequence[dt.date]) -> None:
-    rows = spark.createDataFrame([(d,) for d in days], "extract_date date")
-    if table_exists(spark, progress_table, progress_path):
-        rows.write.insertInto(progress_table, overwrite=False)
-    else:
-        rows.write.mode("overwrite").format("parquet").option("path", progress_path).saveAsTable(progress_table)
+# Outlet records and history are stored in this many key buckets; a day's merge rewrites those it touches.
+HISTORY_BUCKETS = 64
 
 
-def pending_days(spark: SparkSession, changes: DataFrame, progress_table: str, progress_path: str) -> list[dt.date]:
-    """Extract days present in ``changes`` and not yet finished, ascending."""
-    done = _progress_done(spark, progress_table, progress_path)
+def pending_days(changes: DataFrame, table: BatchTable) -> list[dt.date | None]:
+    """Extract days present in ``changes`` and not yet merged into ``table``, ascending."""
     days = [r[0] for r in changes.select("extract_date").distinct().orderBy("extract_date").collect()]
-    return [d for d in days if d not in done]
+    return [d for d in days if str(d) not in table.finished]
 
 
-def _steps(days: list[dt.date], days_per_step: int) -> list[list[dt.date]]:
-    return [days[i:i + days_per_step] for i in range(0, len(days), days_per_step)]
+def _of_day(changes: DataFrame, day: dt.date | None) -> DataFrame:
+    return changes.where(F.col("extract_date").eqNullSafe(F.lit(day)))
 
 
 # ---- current orders ------------------------------------------------------------------------
 
-def _order_month(df: DataFrame) -> DataFrame:
-    return df.withColumn("_order_month", F.trunc(timebase.as_date("order_date"), "month"))
+def _order_month(changes: DataFrame) -> DataFrame:
+    return changes.withColumn("_order_month", F.trunc(timebase.as_date("order_date"), "month"))
+
+
+def order_state_table(changes: DataFrame, path: str) -> BatchTable:
+    return BatchTable(changes.sparkSession, path, _order_month(changes).schema, "_order_month")
 
 
-def merge_order_changes(
-    spark: SparkSession,
-    changes: DataFrame,
-    state_table: str,
-    state_path: str,
-    progress_table: str,
-    progress_path: str,
-    days_per_step: int = 1,
-) -> None:
-    """Merge each pending extract day's order changes into the state table.
+def merge_order_changes(changes: DataFrame, path: str) -> DataFrame:
+    """Merge each pending extract day's order changes into the state at ``path``; returns the live orders.
 
     The state keeps, per order, the record with the highest sequence seen so far, delete
     markers included, so a lower-sequence record arriving later never revives a deleted order.
-    State is partitioned by order month, so a day's merge rewrites the months it touches.
+    State is partitioned by order month, as changes mostly concern recent orders.
     """
-    for step in _steps(pending_days(spark, changes, progress_table, progress_path), days_per_step):
-        day_rows = _order_month(changes.where(F.col("extract_date").isin(*step)))
-        upsert_partitions(
-            spark, state_table, state_path, day_rows, ["order_number"],
-            lambda df: latest_record(df, ["order_number"], "__seq"), "_order_month",
-        )
-        _mark_done(spark, progress_table, progress_path, step)
-
-
-def current_orders_from_state(state: DataFrame) -> DataFrame:
-    live = state.where(F.col("__op").isNull() | (F.col("__op") != "D"))
+    state = order_state_table(changes, path)
+    for day in pending_days(changes, state):
+        new = _order_month(_of_day(changes, day))
+        state.merge(str(day), new, lambda rows: latest_record(rows, ["order_number"], "__seq"), ["order_number"])
+    live = state.rows().where(F.col("__op").isNull() | (F.col("__op") != "D"))
     return conform_order_rows(live)
 
 
 # ---- outlet history -------------------------------------------------------------------------
 
-def _bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
+    return df.withColumn("_bucket", F.pmod(F.xxhash64("outlet_code"), F.lit(buckets)).cast("int"))
 
 
-def merge_outlet_changes(
-    spark: SparkSession,
-    changes: DataFrame,
-    records_table: str,
-    records_path: str,
-    history_table: str,
-    history_path: str,
-    progress_table: str,
-    progress_path: str,
-    days_per_step: int = 1,
-    buckets: int = HISTORY_BUCKETS,
-) -> None:
-    """Merge each pending extract day's outlet changes into the record store and history.
+def merge_outlet_changes(changes: DataFrame, records_path: str, history_path: str, buckets: int = HISTORY_BUCKETS) -> DataFrame:
+    """Merge each pending extract day's outlet changes into the stored records and history; returns the history.
 
     Every record is kept (deletes included), because a late record may fall between existing
     versions and split them; history is then rebuilt for the key buckets the day touched.
+    ``buckets`` must stay the same for a table's lifetime.
     """
-    for step in _steps(pending_days(spark, changes, progress_table, progress_path), days_per_step):
-        day_rows = _bucket(changes.where(F.col("extract_date").isin(*step)), "outlet_code", buckets)
-        append_new_rows(spark, records_table, records_path, day_rows, "_bucket")
-        touched = [r[0] for r in day_rows.select("_bucket").distinct().collect()]
-        records = spark.table(records_table).where(F.col("_bucket").isin(*touched))
-        history = _bucket(outlet_history_from_records(records), "outlet_code", buckets)
-        _replace_buckets(spark, history_table, history_path, history, touched)
-        _mark_done(spark, progress_table, progress_path, step)
-
-
-def outlet_history_from_records(records: DataFrame) -> DataFrame:
-    """Type-2 outlet history from stored change records (same rule as the batch history)."""
-    recs = records.withColumn("_op_ts", timebase.zoneless("__op_ts"))
-    return scd2_history(recs, ["outlet_code"], "_op_ts", "__seq", "__op", OUTLET_ATTRIBUTES).select(
-        "outlet_code", *OUTLET_ATTRIBUTES, "valid_from", "valid_to", "is_current"
-    )
-
-
-def _replace_buckets(spark: SparkSession, table: str, path: str, rows: DataFrame, touched: Sequence[int]) -> None:
-    from provena.streaming.tables import create_partitioned, overwrite_partitions
-
-    if not table_exists(spark, table, path):
-        create_partitioned(spark, rows, table, path, "_bucket")
-        return
-    columns = spark.table(table).columns
-    rows = rows.select(*columns).checkpoint(eager=True)
-    present = {r[0] for r in rows.select("_bucket").distinct().collect()}
-    overwrite_partitions(spark, rows, table, path, "_bucket")
-    data_cols = [f for f in spark.table(table).schema.fields if f.name != "_bucket"]
-    empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
-    for b in touched:
-        if b not in present:
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`_bucket` = {int(b)}) SELECT {empty} WHERE false")
-    spark.catalog.refreshTable(table)
+    spark = changes.sparkSession
+    changes = _bucketed(changes, buckets)
+    records = BatchTable(spark, records_path, changes.schema, "_bucket")
+    history = BatchTable(spark, history_path, _bucketed(outlet_history(changes), buckets).schema, "_bucket")
+    for day in pending_days(changes, history):
+        records.merge(str(day), _of_day(changes, day), lambda rows: rows)
+        touched = records.finished[str(day)]
+        history.replace(str(day), _bucketed(outlet_history(records.rows(touched)), buckets), touched)
+    return history.rows().drop("_bucket")

@@ -12,32 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from provena.plans.staging import POS_KEY, STAGED_POS_COLUMNS, conform_pos_lines, dedup_pos_lines
 from provena.sources.schemas import POS_LINES
-from provena.streaming.tables import upsert_partitions
-
-
-def ingest_pos_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    table: str,
-    table_path: str,
-    checkpoint_dir: str,
-    files_per_trigger: int = 256,
-) -> None:
-    """Run the stream over every file landed so far and stop (``availableNow``).
-
-    Progress is kept in ``checkpoint_dir``: a restart resumes after the last committed batch,
-    and a batch replayed after a failure changes nothing because the merge is idempotent.
-    Files of either layout are read with the superset schema, aligned by name.
+from provena.streaming.tables import BatchTable
+
+
+def staged_pos_table(spark: SparkSession, path: str) -> BatchTable:
+    schema = conform_pos_lines(spark.createDataFrame([], POS_LINES)).select(*STAGED_POS_COLUMNS).schema
+    return BatchTable(spark, path, schema, "business_date")
+
+
+def ingest_pos_stream(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_dir: str, files_per_trigger: int = 256) -> DataFrame:
+    """Run the stream over every file landed so far, stop (``availableNow``) and return the table's rows.
+
+    Progress is kept in ``checkpoint_dir``: a restart resumes after the last finished batch, and a
+    batch repeated after a failure is passed over if the table already has it. Both folders belong
+    together: a new checkpoint needs a new table. Files of either layout are read with the
+    superset schema, aligned by name.
     """
     source = (
         spark.readStream.schema(POS_LINES)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(landing_dir)
     )
+    table = staged_pos_table(spark, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        staged = conform_pos_lines(batch).select(*STAGED_POS_COLUMNS)
-        upsert_partitions(spark, table, table_path, staged, POS_KEY, dedup_pos_lines, "business_date")
+        table.merge(str(batch_id), conform_pos_lines(batch), dedup_pos_lines, POS_KEY)
 
     query = (
         source.writeStream.foreachBatch(merge)
@@ -46,3 +45,4 @@ def ingest_pos_stream(
         .start()
     )
     query.awaitTermination()
+    return table.rows()

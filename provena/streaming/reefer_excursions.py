@@ -1,9 +1,9 @@
 """Continuous cold-chain excursion counts from telemetry landing over time.
 
-Staged readings are appended per micro-batch, minus rows already stored (exact repeats are
-equal in every column, so they fall in the same reading-day partition and only that partition
-is compared). Monthly counts are then recomputed for just the months the batch touched, so a
-late reading is counted in its own month and a replayed batch counts nothing twice.
+Staged readings are kept per reading day, exact repeats once: copies are equal in every column, so
+they meet in one day. Each micro-batch rewrites the days it brings readings for and counts just
+those again, so a late reading is counted in its own month and a repeated batch counts nothing
+twice. Months are sums of the daily counts.
 """
 
 from __future__ import annotations
@@ -13,25 +13,34 @@ from pyspark.sql import functions as F
 
 from provena.functions import timebase
 from provena.functions.exact import pct
+from provena.functions.units import above_band, below_band
 from provena.operators.aggregates import count_where
+from provena.operators.dedup import distinct_rows
 from provena.plans.staging import STAGED_REEFER_COLUMNS, conform_reefer_readings
 from provena.sources.schemas import REEFER_READINGS
-from provena.functions.units import above_band, below_band
-from provena.streaming.tables import append_new_rows, replace_partitions
+from provena.streaming.tables import BatchTable
+
 
+def _by_day(raw: DataFrame) -> DataFrame:
+    return conform_reefer_readings(raw).select(*STAGED_REEFER_COLUMNS).withColumn("reading_day", F.to_date("reading_ts_utc"))
 
-def monthly_counts(readings: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Readings, above- and below-band counts per warehouse name, vendor and UTC month."""
-    joined = readings.join(warehouses.select("warehouse_code", "warehouse_name"), "warehouse_code", "left")
-    return joined.groupBy("warehouse_name", "telemetry_vendor", timebase.month_start("reading_ts_utc").alias("month")).agg(
+
+def daily_counts(readings: DataFrame) -> DataFrame:
+    """Readings, above- and below-band counts per warehouse, vendor and UTC day."""
+    return readings.groupBy("warehouse_code", "telemetry_vendor", "reading_day").agg(
         F.count("temp_c").alias("readings"),
         count_where(above_band("temp_c")).alias("excursion_readings"),
         count_where(below_band("temp_c")).alias("below_band_readings"),
     )
 
 
-def excursion_rates(counts: DataFrame) -> DataFrame:
-    return counts.select(
+def monthly_excursion_rates(counts: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Excursion rates per warehouse name, vendor and UTC month from daily counts."""
+    named = counts.join(warehouses.select("warehouse_code", "warehouse_name"), "warehouse_code", "left")
+    totals = named.groupBy("warehouse_name", "telemetry_vendor", timebase.month_start("reading_day").alias("month")).agg(
+        *[F.sum(c).alias(c) for c in ("readings", "excursion_readings", "below_band_readings")]
+    )
+    return totals.select(
         "warehouse_name", "telemetry_vendor", "month", "readings", "excursion_readings",
         pct("excursion_readings", "readings", 2).alias("excursion_pct"),
         pct("below_band_readings", "readings", 2).alias("below_band_pct"),
@@ -39,31 +48,25 @@ def excursion_rates(counts: DataFrame) -> DataFrame:
 
 
 def run_excursion_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    warehouses: DataFrame,
-    readings_table: str,
-    readings_path: str,
-    counts_table: str,
-    counts_path: str,
-    checkpoint_dir: str,
-    files_per_trigger: int = 256,
-) -> None:
+    spark: SparkSession, landing_dir: str, readings_path: str, counts_path: str, checkpoint_dir: str, files_per_trigger: int = 256
+) -> DataFrame:
+    """Run the stream over every file landed so far, stop and return the daily counts.
+
+    The three folders belong together: a restart with the same ones resumes after the last
+    finished batch.
+    """
     source = spark.readStream.schema(REEFER_READINGS).option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir)
+    empty = _by_day(spark.createDataFrame([], REEFER_READINGS))
+    readings = BatchTable(spark, readings_path, empty.schema, "reading_day")
+    counts = BatchTable(spark, counts_path, daily_counts(empty).schema, "reading_day")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        staged = conform_reefer_readings(batch).select(*STAGED_REEFER_COLUMNS).withColumn(
-            "reading_day", F.to_date("reading_ts_utc")
-        )
-        append_new_rows(spark, readings_table, readings_path, staged, "reading_day")
-        months = [r[0] for r in staged.select(timebase.month_start("reading_day")).distinct().collect()]
-        stored = spark.table(readings_table)
-        known = [m for m in months if m is not None]
-        in_months = timebase.month_start("reading_day").isin(*known) if known else F.lit(False)
-        if any(m is None for m in months):
-            in_months = in_months | F.col("reading_day").isNull()
-        counts = monthly_counts(stored.where(in_months), warehouses)
-        replace_partitions(spark, counts_table, counts_path, counts, "month")
+        name = str(batch_id)
+        if name in counts.finished:
+            return
+        readings.merge(name, _by_day(batch), distinct_rows)
+        days = readings.finished[name]
+        counts.replace(name, daily_counts(readings.rows(days)), days)
 
     query = (
         source.writeStream.foreachBatch(merge)
@@ -72,3 +75,4 @@ def run_excursion_stream(
         .start()
     )
     query.awaitTermination()
+    return counts.rows()

@@ -1,138 +1,96 @@
-"""Partition-scoped upserts into Parquet tables, for batches that arrive over time.
+"""Parquet tables that batches change a few partitions at a time, safe to stop at any moment.
 
-Without a table format offering MERGE, an upsert rewrites only the partitions a batch can
-affect: those holding the batch's keys already, and those its rows go to. Rows are re-chosen
-among the stored and new ones, checkpointed to cut the lineage from the table being replaced,
-and written back with dynamic partition overwrite. Re-applying a batch changes nothing.
+A batch never touches the files of earlier ones. It writes the partitions it changes whole to a
+folder of its own and becomes current when one small commit file, naming those partitions,
+appears. A stop before that leaves the table as it was, and the batch is simply run again; a
+batch that is already committed is passed over. Everything is found on storage, so a new process
+continues where the last one ended.
+
+Superseded partitions stay under ``data`` until the table's owner expires them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from provena.session import shared_dir
-
-
-def table_exists(spark: SparkSession, table: str, path: str) -> bool:
-    """Whether the table holds data at ``path``. Storage decides, not the session's catalog: a table that
-    an earlier process wrote is registered again, never created over its rows."""
-    if spark.catalog.tableExists(table):
-        return True
-    try:
-        spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
-    if "." in table:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
-    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
-    if any(column.isPartition for column in spark.catalog.listColumns(table)):
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    return True
-
-
-def create_partitioned(spark: SparkSession, df: DataFrame, table: str, path: str, partition_col: str) -> None:
-    """Create a partitioned Parquet table at ``path`` from its first rows."""
-    db = table.split(".")[0] if "." in table else None
-    if db:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-    (
-        df.write.mode("overwrite").format("parquet").option("partitionOverwriteMode", "static")
-        .option("path", path).partitionBy(partition_col).saveAsTable(table)
-    )
-
-
-def overwrite_partitions(spark: SparkSession, rows: DataFrame, table: str, path: str, partition_col: str) -> None:
-    """Replace only the partitions present in ``rows``, whatever the session's overwrite mode,
-    then make new partition directories known to the catalog."""
-    (
-        rows.write.mode("overwrite").format("parquet")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .save(path)
-    )
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(table)
-
-
-def _in_values(col: str, values: Sequence) -> F.Column:
-    known = [v for v in values if v is not None]
-    cond = F.col(col).isin(*known) if known else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(col).isNull()
-    return cond
-
-
-def _literal(value) -> str:
-    if value is None:
-        return "NULL"
-    return f"'{value.isoformat()}'" if hasattr(value, "isoformat") else repr(value)
-
-
-def upsert_partitions(
-    spark: SparkSession,
-    table: str,
-    path: str,
-    batch: DataFrame,
-    keys: Sequence[str],
-    choose: Callable[[DataFrame], DataFrame],
-    partition_col: str,
-) -> None:
-    """Upsert ``batch`` (rows shaped like the table) so each key keeps the row ``choose`` picks.
-
-    ``choose`` maps rows to one row per key and must be commutative and idempotent (a
-    deterministic pick under a total order), so batches may arrive in any order or twice.
-    """
-    shared_dir(spark)
-    if not table_exists(spark, table, path):
-        create_partitioned(spark, choose(batch), table, path, partition_col)
-        return
-    existing = spark.table(table)
-    columns = existing.columns
-    batch = batch.select(*columns)
-    hit = existing.join(batch.select(*keys).distinct(), list(keys), "left_semi").select(partition_col)
-    touched = [r[0] for r in hit.union(batch.select(partition_col)).distinct().collect()]
-    affected = existing.where(_in_values(partition_col, touched))
-    merged = choose(affected.unionByName(batch)).select(*columns).checkpoint(eager=True)
-    present = {r[0] for r in merged.select(partition_col).distinct().collect()}
-    overwrite_partitions(spark, merged, table, path, partition_col)
-    data_cols = [f for f in existing.schema.fields if f.name != partition_col]
-    empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
-    for value in touched:
-        if value not in present:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION (`{partition_col}` = {_literal(value)}) SELECT {empty} WHERE false"
-            )
-    spark.catalog.refreshTable(table)
-
-
-def append_new_rows(spark: SparkSession, table: str, path: str, batch: DataFrame, partition_col: str) -> None:
-    """Append the distinct rows of ``batch`` not yet in the table (all columns, NULLs equal).
-
-    Only the partitions the batch goes to are compared, so a replayed batch adds nothing.
+COMMIT = "number long, batch string, replaced array<string>, filled array<string>"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class BatchTable:
+    """A table at ``path`` with one partition per value of ``by``, a date or whole-number column.
+
+    One writer at a time; readers see the last committed batch as of when they opened the table.
     """
-    rows = batch.distinct()
-    shared_dir(spark)
-    if not table_exists(spark, table, path):
-        create_partitioned(spark, rows, table, path, partition_col)
-        return
-    existing = spark.table(table)
-    rows = rows.select(*existing.columns)
-    parts = [r[0] for r in rows.select(partition_col).distinct().collect()]
-    new = rows.subtract(existing.where(_in_values(partition_col, parts))).checkpoint(eager=True)
-    new.write.insertInto(table, overwrite=False)
-    spark.catalog.refreshTable(table)
-
-
-def replace_partitions(spark: SparkSession, table: str, path: str, rows: DataFrame, partition_col: str) -> None:
-    """Replace the partitions present in ``rows`` (dynamic overwrite); create the table if new."""
-    shared_dir(spark)
-    if not table_exists(spark, table, path):
-        create_partitioned(spark, rows, table, path, partition_col)
-        return
-    overwrite_partitions(spark, rows.select(*spark.table(table).columns).checkpoint(eager=True), table, path, partition_col)
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, by: str) -> None:
+        self.spark, self.path, self.schema, self.by = spark, path.rstrip("/"), schema, by
+        self.finished: dict[str, list[str]] = {}  # batch -> the partitions it changed
+        self._last = 0
+        self._holder: dict[str, int] = {}  # partition -> number of the commit that holds its rows
+        for commit in self._commits():
+            self._apply(*commit)
+
+    def _commits(self) -> list:
+        try:
+            return self.spark.read.schema(COMMIT).json(f"{self.path}/commits").orderBy("number").collect()
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
+
+    def _apply(self, number: int, batch: str, replaced: Iterable[str], filled: Iterable[str]) -> None:
+        for partition in replaced:
+            self._holder.pop(partition, None)
+        self._holder.update(dict.fromkeys(filled, number))
+        self.finished[batch] = list(replaced)
+        self._last = number
+
+    def rows(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of those named."""
+        wanted = self._holder if partitions is None else [p for p in partitions if p in self._holder]
+        folders = [f"{self.path}/data/commit={self._holder[p]}/{self.by}={p}" for p in wanted]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data").parquet(*folders).select(*self.schema.names)
+
+    def merge(self, batch: str, new: DataFrame, choose: Callable[[DataFrame], DataFrame], keys: Sequence[str] = ()) -> None:
+        """Merge the rows ``new`` as the batch named ``batch``.
+
+        ``choose`` picks among stored and new rows and must not depend on their order. Rows with equal
+        ``keys`` meet even if they are in different partitions: the stored keys, and no other
+        column, are searched for those of the batch.
+        """
+        if batch in self.finished:
+            return
+        touched = new.select(self.by)
+        if keys and self._holder:
+            touched = touched.union(self.rows().join(new.select(*keys).distinct(), list(keys), "left_semi").select(self.by))
+        partitions = [_partition(row[0]) for row in touched.distinct().collect()]
+        self.replace(batch, choose(self.rows(partitions).unionByName(new.select(*self.schema.names))), partitions)
+
+    def replace(self, batch: str, rows: DataFrame, partitions: Sequence[str]) -> None:
+        """Make ``rows`` the whole content of ``partitions``, in one step."""
+        if batch in self.finished:
+            return
+        number = self._last + 1
+        folder = f"{self.path}/data/commit={number}"
+        rows.select(*self.schema.names).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(self.by).parquet(folder)
+        files = self.spark.read.schema(self.schema).parquet(folder).inputFiles()
+        filled = sorted({file.rsplit("/", 2)[1].partition("=")[2] for file in files})
+        commit = (number, batch, list(partitions), filled)
+        names = [F.array(*map(F.lit, values)).cast("array<string>") for values in commit[2:]]
+        record = self.spark.range(0, 1, 1, 1).select(
+            F.lit(number).alias("number"), F.lit(batch).alias("batch"), names[0].alias("replaced"), names[1].alias("filled")
+        )
+        record.write.mode("append").json(f"{self.path}/commits")
+        self._apply(*commit)
+
+
+def _partition(value) -> str:
+    return NULL_PARTITION if value is None else str(value)

@@ -13,7 +13,7 @@ from provena.plans.warehouse import Warehouse
 from provena.sources.schemas import OUTLET_CDC, ORDER_CDC, POS_LINES
 from provena.sources.sinks import write_partitioned
 from provena.streaming import incremental, pos_ingest
-from provena.streaming.tables import upsert_partitions
+from provena.streaming.tables import BatchTable
 
 D = dt.date
 
@@ -62,13 +62,10 @@ def test_pos_stream_restart_and_moved_line(spark):
     ])
     run = scratch()
     landing, table_path, ckpt = f"{run}/landing", f"{run}/table", f"{run}/ckpt"
-    table = "staging.pos_restart_test"
     write_partitioned(first, landing, "ingest_date")
-    pos_ingest.ingest_pos_stream(spark, landing, table, table_path, ckpt, files_per_trigger=1)
-    spark.sql(f"DROP TABLE {table}")  # a new process starts with an empty catalog; the stored rows stay
+    pos_ingest.ingest_pos_stream(spark, landing, table_path, ckpt, files_per_trigger=1)
     write_partitioned(second, landing, "ingest_date", mode="append")
-    pos_ingest.ingest_pos_stream(spark, landing, table, table_path, ckpt, files_per_trigger=1)
-    got = spark.read.parquet(table_path).select(*staging.STAGED_POS_COLUMNS)
+    got = pos_ingest.ingest_pos_stream(spark, landing, table_path, ckpt, files_per_trigger=1)
     expected = staging.stage_pos_lines(first.unionByName(second))
     assert same_rows(got, expected)
     assert got.where(F.col("business_date") == D(2025, 1, 6)).count() == 0
@@ -86,12 +83,10 @@ def test_pos_stream_clears_superseded_unreadable_time(spark):
     ])
     run = scratch()
     landing, table_path, ckpt = f"{run}/landing", f"{run}/table", f"{run}/ckpt"
-    table = "staging.pos_unreadable_test"
     write_partitioned(first, landing, "ingest_date")
-    pos_ingest.ingest_pos_stream(spark, landing, table, table_path, ckpt, files_per_trigger=1)
+    pos_ingest.ingest_pos_stream(spark, landing, table_path, ckpt, files_per_trigger=1)
     write_partitioned(second, landing, "ingest_date", mode="append")
-    pos_ingest.ingest_pos_stream(spark, landing, table, table_path, ckpt, files_per_trigger=1)
-    got = spark.read.parquet(table_path).select(*staging.STAGED_POS_COLUMNS)
+    got = pos_ingest.ingest_pos_stream(spark, landing, table_path, ckpt, files_per_trigger=1)
     assert same_rows(got, staging.stage_pos_lines(first.unionByName(second)))
     assert got.where(F.col("business_date").isNull()).count() == 0
     assert got.count() == 2
@@ -110,20 +105,35 @@ def test_order_merge_resumes_and_replays_without_change(spark):
         dict(order_number="Y", __op="I", __op_ts="2025-01-02T00:00:00Z", __seq=2, order_date="2025-01-02", order_status="CREATED", extract_date=D(2025, 1, 2)),
         dict(order_number="Y", __op="U", __op_ts="2025-01-03T00:00:00Z", __seq=3, order_date="2025-02-02", order_status="PICKED", extract_date=D(2025, 1, 3)),
     ])
-    run = scratch()
-    args = ("clean.orders_state_test", f"{run}/state", "clean.orders_progress_test", f"{run}/progress")
-    incremental.merge_order_changes(spark, log.where(F.col("extract_date") <= D(2025, 1, 2)), *args)
-    assert incremental.pending_days(spark, log, *args[2:4]) == [D(2025, 1, 3)]
-    incremental.merge_order_changes(spark, log, *args)
-    state = spark.table(args[0])
-    got = incremental.current_orders_from_state(state)
+    path = scratch()
+    incremental.merge_order_changes(log.where(F.col("extract_date") <= D(2025, 1, 2)), path)
+    assert incremental.pending_days(log, incremental.order_state_table(log, path)) == [D(2025, 1, 3)]
+    got = incremental.merge_order_changes(log, path)
     assert same_rows(got, clean.orders_current(log))
     assert [r.order_number for r in got.collect()] == ["Y"]
-    before = state.collect()
-    day = incremental._order_month(log.where(F.col("extract_date") == D(2025, 1, 2)))
-    from provena.operators.cdc import latest_record
-    upsert_partitions(spark, args[0], args[1], day, ["order_number"], lambda df: latest_record(df, ["order_number"], "__seq"), "_order_month")
-    assert sorted(map(tuple, spark.table(args[0]).collect())) == sorted(map(tuple, before))
+    files = sorted(got.inputFiles())
+    assert sorted(incremental.merge_order_changes(log, path).inputFiles()) == files
+
+
+def test_stopped_batch_leaves_the_table_as_it_was(spark):
+    path = scratch()
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "x int, day date")
+    a, b = D(2025, 1, 1), D(2025, 1, 2)
+    open_table = lambda: BatchTable(spark, path, rows((0, a)).schema, "day")
+    content = lambda table: sorted((r.x, str(r.day)) for r in table.rows().collect())
+    table = open_table()
+    table.merge("first", rows((1, a), (2, b), (3, None)), lambda df: df)
+    before = table.rows([str(b)]).inputFiles()
+    # A batch that wrote its rows but was stopped before its commit: made by hand here.
+    rows((9, a), (9, b)).write.partitionBy("day").parquet(f"{path}/data/commit=2")
+    assert content(open_table()) == [(1, "2025-01-01"), (2, "2025-01-02"), (3, "None")]
+    table = open_table()
+    table.merge("second", rows((4, a)), lambda df: df)
+    table.merge("second", rows((4, a)), lambda df: df)
+    assert content(table) == content(open_table()) == [(1, "2025-01-01"), (2, "2025-01-02"), (3, "None"), (4, "2025-01-01")]
+    assert table.rows([str(b)]).inputFiles() == before
+    table.replace("third", rows((0, a)).where("x > 0"), [str(a)])
+    assert content(open_table()) == [(2, "2025-01-02"), (3, "None")]
 
 
 def test_outlet_merge_splits_versions_for_late_records(spark):
@@ -137,13 +147,8 @@ def test_outlet_merge_splits_versions_for_late_records(spark):
     ]
     log = spark.createDataFrame(rows, OUTLET_CDC)
     run = scratch()
-    names = ("clean.outlet_records_test", f"{run}/records", "clean.outlet_history_test", f"{run}/history",
-             "clean.outlet_progress_test", f"{run}/progress")
-    incremental.merge_outlet_changes(spark, log, *names)
-    got = spark.table(names[2]).drop("_bucket")
-    assert same_rows(got, clean.outlet_history(log))
-    incremental.merge_outlet_changes(spark, log, *names)
-    assert same_rows(spark.table(names[2]).drop("_bucket"), clean.outlet_history(log))
+    for _ in range(2):  # the second run finds every day finished
+        assert same_rows(incremental.merge_outlet_changes(log, f"{run}/records", f"{run}/history"), clean.outlet_history(log))
 
 
 def test_metrics_on_built_layers_equal_metrics_on_raw(spark, small_root):
