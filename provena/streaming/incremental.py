@@ -1,13 +1,15 @@
 """Merging change-log extracts day by day into current-state and history tables.
 
-Extract days are processed in ascending order, one merge each. A merged day is recorded in the
-table's own commit, so a restart resumes after the last finished day and a finished day is never
-merged again.
+Extract days are processed in ascending order. Merged days are recorded in the table's own commit,
+so a restart resumes after the last finished day and a finished day is never merged again. A daily
+schedule merges one day at a time; ``days_per_merge`` lets a long backlog merge several days
+together, which ends in the same table: the highest sequence wins, or every record is kept.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +23,21 @@ from provena.streaming.tables import BatchTable
 HISTORY_BUCKETS = 64
 
 
-def pending_days(changes: DataFrame, table: BatchTable) -> list[dt.date | None]:
-    """Extract days present in ``changes`` and not yet merged into ``table``, ascending."""
-    days = [r[0] for r in changes.select("extract_date").distinct().orderBy("extract_date").collect()]
-    return [d for d in days if str(d) not in table.finished]
+def pending_days(changes: DataFrame, table: BatchTable) -> list[str]:
+    """Extract days present in ``changes`` and not yet merged into ``table``, ascending; 'None' for rows without one."""
+    merged = {day for batch in table.finished for day in batch.split(",")}
+    days = changes.select("extract_date").distinct().orderBy("extract_date").collect()
+    return [str(day) for (day,) in days if str(day) not in merged]
 
 
-def _of_day(changes: DataFrame, day: dt.date | None) -> DataFrame:
-    return changes.where(F.col("extract_date").eqNullSafe(F.lit(day)))
+def _pending_merges(changes: DataFrame, table: BatchTable, days_per_merge: int) -> Iterator[tuple[str, DataFrame]]:
+    """The name and rows of each merge to do."""
+    days = pending_days(changes, table)
+    for start in range(0, len(days), days_per_merge):
+        batch = days[start:start + days_per_merge]
+        dated = [dt.date.fromisoformat(day) for day in batch if day != "None"]
+        wanted = F.col("extract_date").isin(dated)
+        yield ",".join(batch), changes.where(wanted if len(dated) == len(batch) else wanted | F.col("extract_date").isNull())
 
 
 # ---- current orders ------------------------------------------------------------------------
@@ -41,7 +50,7 @@ def order_state_table(changes: DataFrame, path: str) -> BatchTable:
     return BatchTable(changes.sparkSession, path, _order_month(changes).schema, "_order_month")
 
 
-def merge_order_changes(changes: DataFrame, path: str) -> DataFrame:
+def merge_order_changes(changes: DataFrame, path: str, days_per_merge: int = 1) -> DataFrame:
     """Merge each pending extract day's order changes into the state at ``path``; returns the live orders.
 
     The state keeps, per order, the record with the highest sequence seen so far, delete
@@ -49,9 +58,8 @@ def merge_order_changes(changes: DataFrame, path: str) -> DataFrame:
     State is partitioned by order month, as changes mostly concern recent orders.
     """
     state = order_state_table(changes, path)
-    for day in pending_days(changes, state):
-        new = _order_month(_of_day(changes, day))
-        state.merge(str(day), new, lambda rows: latest_record(rows, ["order_number"], "__seq"), ["order_number"])
+    for days, new in _pending_merges(changes, state, days_per_merge):
+        state.merge(days, _order_month(new), lambda rows: latest_record(rows, ["order_number"], "__seq"), ["order_number"])
     live = state.rows().where(F.col("__op").isNull() | (F.col("__op") != "D"))
     return conform_order_rows(live)
 
@@ -62,7 +70,9 @@ def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn("_bucket", F.pmod(F.xxhash64("outlet_code"), F.lit(buckets)).cast("int"))
 
 
-def merge_outlet_changes(changes: DataFrame, records_path: str, history_path: str, buckets: int = HISTORY_BUCKETS) -> DataFrame:
+def merge_outlet_changes(
+    changes: DataFrame, records_path: str, history_path: str, days_per_merge: int = 1, buckets: int = HISTORY_BUCKETS
+) -> DataFrame:
     """Merge each pending extract day's outlet changes into the stored records and history; returns the history.
 
     Every record is kept (deletes included), because a late record may fall between existing
@@ -73,8 +83,14 @@ def merge_outlet_changes(changes: DataFrame, records_path: str, history_path: st
     changes = _bucketed(changes, buckets)
     records = BatchTable(spark, records_path, changes.schema, "_bucket")
     history = BatchTable(spark, history_path, _bucketed(outlet_history(changes), buckets).schema, "_bucket")
-    for day in pending_days(changes, history):
-        records.merge(str(day), _of_day(changes, day), lambda rows: rows)
-        touched = records.finished[str(day)]
-        history.replace(str(day), _bucketed(outlet_history(records.rows(touched)), buckets), touched)
+
+    def update_history() -> None:
+        for days, touched in records.finished.items():
+            if days not in history.finished:
+                history.replace(days, _bucketed(outlet_history(records.rows(touched)), buckets), touched)
+
+    update_history()  # an earlier run may have stopped between the two tables
+    for days, new in _pending_merges(changes, records, days_per_merge):
+        records.merge(days, new, lambda rows: rows)
+        update_history()
     return history.rows().drop("_bucket")

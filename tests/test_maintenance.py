@@ -107,7 +107,7 @@ def test_order_merge_resumes_and_replays_without_change(spark):
     ])
     path = scratch()
     incremental.merge_order_changes(log.where(F.col("extract_date") <= D(2025, 1, 2)), path)
-    assert incremental.pending_days(log, incremental.order_state_table(log, path)) == [D(2025, 1, 3)]
+    assert incremental.pending_days(log, incremental.order_state_table(log, path)) == ["2025-01-03"]
     got = incremental.merge_order_changes(log, path)
     assert same_rows(got, clean.orders_current(log))
     assert [r.order_number for r in got.collect()] == ["Y"]
