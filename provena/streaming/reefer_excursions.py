@@ -3,7 +3,7 @@
 Staged readings are kept per reading day, exact repeats once: copies are equal in every column, so
 they meet in one day. Each micro-batch rewrites the days it brings readings for and counts just
 those again, so a late reading is counted in its own month and a repeated batch counts nothing
-twice. Months are sums of the daily counts.
+twice. Months are sums of the daily counts, which are stored by month to keep their files few.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from provena.functions import timebase
 from provena.functions.exact import pct
 from provena.functions.units import above_band, below_band
 from provena.operators.aggregates import count_where
+from provena.operators.cdc import latest_record
 from provena.operators.dedup import distinct_rows
 from provena.plans.staging import STAGED_REEFER_COLUMNS, conform_reefer_readings
 from provena.sources.schemas import REEFER_READINGS
@@ -34,9 +35,18 @@ def daily_counts(readings: DataFrame) -> DataFrame:
     )
 
 
+def _counted(readings: DataFrame, batch_id: int) -> DataFrame:
+    """Daily counts as stored: with their month and the batch that counted them."""
+    return daily_counts(readings).select("*", F.lit(batch_id).cast("long").alias("batch"), timebase.month_start("reading_day").alias("month"))
+
+
+def _newest(counts: DataFrame) -> DataFrame:
+    return latest_record(counts, ["warehouse_code", "telemetry_vendor", "reading_day"], "batch")
+
+
 def monthly_excursion_rates(counts: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Excursion rates per warehouse name, vendor and UTC month from daily counts."""
-    named = counts.join(warehouses.select("warehouse_code", "warehouse_name"), "warehouse_code", "left")
+    named = counts.drop("month").join(warehouses.select("warehouse_code", "warehouse_name"), "warehouse_code", "left")
     totals = named.groupBy("warehouse_name", "telemetry_vendor", timebase.month_start("reading_day").alias("month")).agg(
         *[F.sum(c).alias(c) for c in ("readings", "excursion_readings", "below_band_readings")]
     )
@@ -58,15 +68,14 @@ def run_excursion_stream(
     source = spark.readStream.schema(REEFER_READINGS).option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir)
     empty = _by_day(spark.createDataFrame([], REEFER_READINGS))
     readings = BatchTable(spark, readings_path, empty.schema, "reading_day")
-    counts = BatchTable(spark, counts_path, daily_counts(empty).schema, "reading_day")
+    counts = BatchTable(spark, counts_path, _counted(empty, 0).schema, "month")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         name = str(batch_id)
         if name in counts.finished:
             return
         readings.merge(name, _by_day(batch), distinct_rows)
-        days = readings.finished[name]
-        counts.replace(name, daily_counts(readings.rows(days)), days)
+        counts.merge(name, _counted(readings.rows(readings.finished[name]), batch_id), _newest)
 
     query = (
         source.writeStream.foreachBatch(merge)

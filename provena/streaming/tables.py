@@ -80,7 +80,9 @@ class BatchTable:
             return
         number = self._last + 1
         folder = f"{self.path}/data/commit={number}"
-        rows.select(*self.schema.names).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(self.by).parquet(folder)
+        # A partition's rows meet before the write, so that not every task writes a file into every partition.
+        grouped = rows.select(*self.schema.names).hint("rebalance", self.by)
+        grouped.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(self.by).parquet(folder)
         files = self.spark.read.schema(self.schema).parquet(folder).inputFiles()
         filled = sorted({file.rsplit("/", 2)[1].partition("=")[2] for file in files})
         commit = (number, batch, list(partitions), filled)
