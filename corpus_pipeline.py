@@ -18,6 +18,7 @@ from provena.llm.queries import tokenizer_file
 from provena.llm.scratch import stored
 
 LEAST_CERTAIN = 0.5
+SIMILAR_PERCENT = 80
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,8 +37,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of similar ones."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    """Keep one document of each group linked by texts that share 80 in 100 shingles or more."""
+    dropped = near_duplicates(docs, percent=SIMILAR_PERCENT).where("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -1,9 +1,9 @@
 """Near-duplicate documents by MinHash with tensored banding, confirmed on full shingle sets.
 
-A table key normally needs its own run of minhashes. Here two small collections of ``HALVES`` half-keys,
-``ROWS`` minhashes each, are computed, and every pair of a half-key from the first and one from the second is a
-table: 144 tables from 96 minhashes instead of 1,152. Two documents at similarity 0.85 share a table
-with probability 0.9997.
+A table key normally needs its own run of minhashes. Here two small collections of half-keys, ``ROWS`` minhashes
+each, are computed, and every pair of a half-key from the first and one from the second is a table: with 12 half-keys
+a collection, 144 tables from 96 minhashes instead of 1,152. The collections are as large as the asked similarity
+needs: two documents exactly at it share no table with a probability of at most ``MISSED``.
 
 A half-key that no other document has cannot complete a shared table, so only documents that share
 one from each collection go on. Each first meets its most typical neighbour; documents that then are in
@@ -13,6 +13,8 @@ shingles that nobody else has already rule the pair out. No group is ever expand
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -22,12 +24,22 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from provena.llm.scratch import components, stored
 
-HALVES = 12
+MISSED = 3e-4
 ROWS = 4
 SHINGLE_WORDS = 5
 STEP = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
-MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, 2 * HALVES * ROWS, dtype=np.uint64) | np.uint64(1)
+
+
+def half_count(percent: int) -> int:
+    """Half-keys a collection needs so that documents of this similarity miss all tables as rarely as ``MISSED`` says."""
+    agree = (percent / 100) ** ROWS
+    return 1 if agree >= 1 else math.ceil(math.log(MISSED / 2) / math.log1p(-agree))
+
+
+def multipliers(halves: int) -> np.ndarray:
+    """One odd factor for each minhash of two collections."""
+    return np.random.default_rng(11).integers(1, 1 << 63, 2 * halves * ROWS, dtype=np.uint64) | np.uint64(1)
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -48,14 +60,14 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(rolled * MIX)
 
 
-def half_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The document's half-keys, ``HALVES`` of the first collection and then as many of the second, and a
+def half_keys(shingles: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The document's half-keys, those of the first collection and then as many of the second, and a
     sketch: one byte of every minhash, eight to a number."""
-    lowest = np.full(len(MULTIPLIERS), np.iinfo(np.uint64).max, np.uint64)
+    lowest = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), 4096):
-        np.minimum(lowest, (shingles[start : start + 4096, None] * MULTIPLIERS).min(axis=0), out=lowest)
-    keys = np.arange(2 * HALVES, dtype=np.uint64)
-    for row in lowest.reshape(2 * HALVES, ROWS).T:
+        np.minimum(lowest, (shingles[start : start + 4096, None] * factors).min(axis=0), out=lowest)
+    keys = np.arange(len(factors) // ROWS, dtype=np.uint64)
+    for row in lowest.reshape(-1, ROWS).T:
         keys = (keys ^ (row >> np.uint64(7))) * STEP
         keys ^= keys >> np.uint64(29)
     return keys.view(np.int64), (lowest >> np.uint64(20)).astype(np.uint8).view(np.int64)
@@ -64,14 +76,19 @@ def half_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 SIGNATURE = StructType().add("n_shingles", LongType()).add("same", StringType()).add("halves", ArrayType(LongType())).add("sketch", ArrayType(LongType()))
 
 
-@F.pandas_udf(SIGNATURE)
-def _signature(texts: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text in texts:
-        shingles = shingle_set(text)
-        keys = half_keys(shingles) if len(shingles) else ([], [])
-        rows.append((len(shingles), xxhash.xxh3_128_hexdigest(shingles.tobytes()), *keys))
-    return pd.DataFrame(rows, columns=["n_shingles", "same", "halves", "sketch"])
+def _signature(text_col: str, halves: int) -> Column:
+    factors = multipliers(halves)
+
+    @F.pandas_udf(SIGNATURE)
+    def signature(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            shingles = shingle_set(text)
+            keys = half_keys(shingles, factors) if len(shingles) else ([], [])
+            rows.append((len(shingles), xxhash.xxh3_128_hexdigest(shingles.tobytes()), *keys))
+        return pd.DataFrame(rows, columns=["n_shingles", "same", "halves", "sketch"])
+
+    return signature(text_col)
 
 
 @F.pandas_udf(ArrayType(LongType()))
@@ -91,7 +108,7 @@ def _similar(common: Column, size: Column, other_size: Column, percent: int) ->
 def _likely(percent: int) -> Column:
     """The sketches of ``a`` and ``b`` agree in about as many minhashes as similar texts do: a true pair fails
     this once in about 70,000 cases."""
-    hashes, share = len(MULTIPLIERS), percent / 100
+    hashes, share = 2 * half_count(percent) * ROWS, percent / 100
     differing = F.lit(0)
     for k in range(hashes // 8):
         bits = F.expr(f"a.sketch[{k}] ^ b.sketch[{k}]")
@@ -118,7 +135,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     nothing. Rows with the same id count as one document; rows without an id are kept, without a component.
     """
     signed = stored(
-        docs.select(F.col(id_col).cast("long").alias("id"), _signature(text_col).alias("s")).select("id", "s.*"), "signatures"
+        docs.select(F.col(id_col).cast("long").alias("id"), _signature(text_col, half_count(percent)).alias("s")).select("id", "s.*"), "signatures"
     )
     # Equal sets are one candidate, however many documents have them.
     classes = signed.where("id is not null and n_shingles > 0").groupBy("same").agg(
@@ -136,11 +153,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
 
 def _class_links(classes: DataFrame, docs: DataFrame, percent: int, id_col: str, text_col: str) -> DataFrame:
     """Enough confirmed links (a, b) between documents with different sets to connect all similar ones."""
+    count = half_count(percent)
     halves = classes.select("id", "size", F.posexplode("halves").alias("place", "half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("holders")).where("holders > 1")
     side = lambda test: F.collect_set(F.when(test, F.col("half")))
     useful = halves.join(shared, "half").groupBy("id", "size").agg(
-        side(F.col("place") < HALVES).alias("first"), side(F.col("place") >= HALVES).alias("second"), F.sum("holders").alias("typical")
+        side(F.col("place") < count).alias("first"), side(F.col("place") >= count).alias("second"), F.sum("holders").alias("typical")
     )
     useful = stored(useful.where("size(first) > 0 and size(second) > 0"), "sharing")
     tables = useful.select("id", "size", "typical", "second", F.explode("first").alias("half")).select(

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates
 from provena.llm.bpe import decode_ids, encode_texts
 from provena.llm.language import fit_language_model, identify_languages
 from provena.llm.line_dedup import dedup_lines
-from provena.llm.minhash_dedup import near_duplicates
+from provena.llm.minhash_dedup import half_count, near_duplicates
 from provena.llm.packing import pack_documents
 from provena.llm.privacy import find_personal_data, redact
 from provena.llm.token_files import read_token_files, write_token_files
@@ -79,6 +80,19 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert {r.n_shingles for r in found if r.doc_id in (4, 5, 6)} == {0}
 
 
+def test_training_texts_at_four_fifths_similarity_are_dropped(spark):
+    # Made-up texts of 104 words, so 100 shingles; each second one ends in 10 other words: 90 of 110 shingles are shared.
+    rows = []
+    for k in range(40):
+        words = [f"w{k}x{n}" for n in range(104)]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[:-10] + [f"other{k}x{n}" for n in range(10)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()) == list(range(0, 80, 2))
+    assert near_duplicates(docs).where("not kept").count() == 0
+    for percent in (80, 85):
+        assert 2 * (1 - (percent / 100) ** 4) ** half_count(percent) <= 3e-4
+
+
 def test_codec_equals_the_library_and_round_trips(docs):
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         library = Tokenizer.from_file(tokenizer(name))
