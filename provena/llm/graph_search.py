@@ -4,6 +4,9 @@ Vectors are dealt into shards of bounded size. Each shard's graph is a few flat
 the rows in it and a table of their neighbours. Nodes join in random order and are linked to diverse
 near nodes among those already there, so early nodes keep the long links that a search needs. Blocks of
 queries walk every shard's graph, and the shards' nearest are merged.
+
+A graph holds each distinct vector once: copies would fill the neighbour lists and a walk's places. Their ids
+wait in a table beside the graphs and join the results when these are merged.
 """
 
 from __future__ import annotations
@@ -132,12 +135,16 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``k`` nearest vectors by Euclidean distance found for each query, the query's own id left out.
 
-    Every usable vector is indexed. ``width`` is the number of nodes that a walk keeps: more find more.
+    Every usable vector can be found, however many equal ones there are. ``width`` is the number of nodes that a walk keeps: more find more.
     Returns ``query_id``, ``rank`` from 1, ``id_col`` and ``score`` (the distance in double precision); ties go to
     the smaller id. Vectors that are null, all zero or hold null or non-finite components take no part, nor do
     rows without an id or queries of another length than the shard's vectors; rows with the same id are one vector.
     """
-    rows = stored(by_id(vectors, id_col, vector_col), "vectors")
+    # Of equal vectors a query returns the smallest k ids at most, and its own may be among them.
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    smallest = by_id(vectors, id_col, vector_col).withColumn("place", place).where(F.col("place") <= k + 1)
+    rows = smallest.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    rows = stored(rows.select(F.col("ids")[0].alias("id"), "vector", "ids"), "vectors")
     asked = by_id(queries, id_col, vector_col)
     counts = lambda df, size: df.groupBy(F.size("vector").alias("length")).agg(F.ceil(F.count("*") / size).alias("parts"))
     deal = lambda df, parts: df.withColumn("length", F.size("vector")).join(F.broadcast(parts), "length").withColumn(
@@ -153,7 +160,7 @@ def nearest_neighbours(
         return pd.DataFrame({"length": [shard["length"].iloc[0]], "shard": [shard["part"].iloc[0]], "graph": [graph]})
 
     graphs = stored(
-        deal(rows, shard_counts).groupBy("length", "part").applyInPandas(build, "length int, shard long, graph binary"), "graphs"
+        deal(rows.select("id", "vector"), shard_counts).groupBy("length", "part").applyInPandas(build, "length int, shard long, graph binary"), "graphs"
     )
     blocks = deal(asked, block_counts).groupBy("length", "part").agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
 
@@ -167,13 +174,17 @@ def nearest_neighbours(
                 query, place = np.nonzero(found >= 0)
                 row = found[query, place]
                 hits = pd.DataFrame({
-                    "query_id": own[query], id_col: ids[row], "score": np.sqrt(((points[row] - targets[query]) ** 2).sum(1)),
+                    "query_id": own[query], "first": ids[row], "score": np.sqrt(((points[row] - targets[query]) ** 2).sum(1)),
                 })
-                hits = hits[hits["query_id"] != hits[id_col]].sort_values(["query_id", "score", id_col])
-                yield hits.groupby("query_id").head(k)
+                yield hits.sort_values(["query_id", "score", "first"]).groupby("query_id").head(k + 1)
 
     # Each block of queries meets each shard once: the stated queries against all rows, in blocks.
     pairs = blocks.join(graphs, "length").repartition("shard", "part").select("graph", "queries")
-    hits = pairs.mapInPandas(walk, f"query_id long, `{id_col}` long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", id_col))
-    return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", id_col, "score")
+    hits = pairs.mapInPandas(walk, "query_id long, first long, score double")
+    best = lambda found, size, tie: found.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", tie))
+    ).where(F.col("rank") <= size)
+    # One vector more than asked for, as the query's own may have no copy.
+    copies = rows.select(F.col("id").alias("first"), "ids")
+    named = best(hits, k + 1, "first").join(copies, "first").select("query_id", "score", F.explode("ids").alias(id_col))
+    return best(named.where(F.col("query_id") != F.col(id_col)), k, id_col).select("query_id", "rank", id_col, "score")

@@ -1,6 +1,7 @@
 """Vector search and deduplication against brute force, and URL rules by hand."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from provena.llm.embedding_dedup import near_duplicate_vectors
 from provena.llm.graph_search import nearest_neighbours
@@ -52,6 +53,22 @@ def test_search_finds_nearly_all_nearest(spark):
     assert hits >= 0.9 * 300 and len(found) == 300
 
 
+def test_search_returns_the_smallest_ids_of_many_copies(spark):
+    rows = made_up_vectors()
+    rows[100:500] = rows[100]
+    draw = np.random.default_rng(2).permutation(600)  # ids in no order
+    table = [(int(k), row.tolist()) for k, row in zip(draw, rows)]
+    vectors = spark.createDataFrame(table, "vec_id long, embedding array<double>")
+    copies = sorted(draw[100:500].tolist())
+    asked = [copies[0], copies[5], copies[-1], int(draw[50])]
+    found = nearest_neighbours(vectors, vectors.where(F.col("vec_id").isin(asked))).orderBy("rank").collect()
+    for query in asked[:3]:
+        assert [(r.vec_id, r.score) for r in found if r.query_id == query] == [(i, 0.0) for i in copies if i != query][:10]
+    apart = np.sqrt(((rows - rows[50]) ** 2).sum(axis=1))
+    others = sorted((gap, i) for gap, i in zip(apart.round(9).tolist(), draw.tolist()) if i != asked[3])
+    assert [r.vec_id for r in found if r.query_id == asked[3]] == [i for _, i in others[:10]]
+
+
 def test_few_vectors_give_all_candidates(spark):
     vectors = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, -1.0])], "vec_id long, embedding array<double>")
     found = nearest_neighbours(vectors, vectors.where("vec_id = 0"))
