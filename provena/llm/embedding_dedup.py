@@ -2,7 +2,9 @@
 
 Each pass orders the vectors lexicographically by concatenated random hashes, so that similar vectors
 tend to stand close together, and compares every vector with its neighbours in a bounded window.
-Verified pairs of all passes are united into components.
+Verified pairs of all passes are united into components. The more rows a label has, the more hashes two vectors
+must share to stand in one window, so the number of passes follows from the largest label. Equal vectors take
+part in the passes once.
 
 Inside a component every link is then counted, also those that no window saw. Members within half the
 threshold angle of the component's centre are all linked with each other and need no comparison, so a
@@ -25,15 +27,38 @@ from provena.llm.scratch import components, stored
 from provena.llm.vectors import by_id, matrix, unit
 
 HASHES = 4
+MOST_AXES = 128
 BLOCK = 512
 
 
+def passes_needed(rows: int, axes: int, threshold: float, window: int, recall: float) -> int:
+    """Passes after which two vectors exactly at the threshold have met in a window with probability ``recall``.
+
+    ``rows`` is the size of their label, whose other vectors are taken to point in all directions alike.
+    """
+    if axes < 2:
+        return 1  # all vectors on one side are parallel, so neighbours link them
+    draw = np.random.default_rng(3)
+    one, noise = draw.standard_normal((2, 20_000, axes))
+    other = threshold * one + math.sqrt(max(0.0, 1 - threshold**2)) * noise
+    axis = np.abs(one).argmax(axis=1)
+    each = np.arange(len(one))
+    share = ((axis == np.abs(other).argmax(axis=1)) & (one[each, axis] * other[each, axis] > 0)).mean()
+    # One hash at least has to be shared: a task can end inside a label, at another place in each pass.
+    hashes, group = 1, rows / (2 * axes)
+    while group > window and hashes < HASHES:
+        hashes, group = hashes + 1, group / (2 * axes)
+    reach = min(1.0, window / group)
+    met = max(share, 1 / len(one)) ** hashes * reach * (2 - reach)
+    return 1 if met >= recall else math.ceil(math.log(1 - recall) / math.log1p(-met))
+
+
 def _sort_keys(rows: np.ndarray, turn: int) -> np.ndarray:
     """``HASHES`` concatenated hashes per vector: each is the axis nearest to the randomly turned vector."""
     size = rows.shape[1]
     key = np.zeros(len(rows), np.int64)
     for k in range(HASHES):
-        turned = rows @ np.random.default_rng([turn, k, size]).standard_normal((size, min(size, 128)))
+        turned = rows @ np.random.default_rng([turn, k, size]).standard_normal((size, min(size, MOST_AXES)))
         axis = np.abs(turned).argmax(axis=1)
         key = key << 8 | axis << 1 | (turned[np.arange(len(rows)), axis] > 0)
     return key
@@ -113,11 +138,13 @@ def _link_counts(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.93, passes: int = 8, window: int = 128,
+    vectors: DataFrame, threshold: float = 0.93, recall: float = 0.999, window: int = 128,
     id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
 ) -> DataFrame:
     """Group vectors of equal label whose cosine similarity is at least ``threshold``.
 
+    ``recall`` is the probability that two vectors exactly at the threshold are compared; more similar ones are more surely.
+
     Returns for each row ``id_col``, ``n_links`` (other vectors linked directly), ``component_id`` (the
     smallest id reachable over links) and ``kept`` (the row has that id). Vectors that are null, all zero or hold
     null or non-finite components, and rows without a label, are linked with nothing. Rows with the same id
@@ -125,10 +152,13 @@ def near_duplicate_vectors(
     """
     labelled = vectors.where(F.col(label_col).isNotNull())
     usable = stored(by_id(labelled, id_col, vector_col, F.xxhash64(F.col(label_col)).alias("label")), "vectors")
-    links = None
-    for turn in range(passes):
-        found = stored(_window_links(usable, turn, threshold, window), "window-links")
-        links = found if links is None else links.union(found)
+    distinct = stored(usable.groupBy("label", "vector").agg(F.min("id").alias("id")).select("id", "label", "vector"), "distinct-vectors")
+    first = distinct.select("label", "vector", F.col("id").alias("b"))
+    links = stored(usable.join(first, ["label", "vector"]).where("id <> b").select(F.col("id").alias("a"), "b"), "copies")
+    labels = distinct.groupBy("label").agg(F.count("*").alias("rows"), F.collect_set(F.least(F.size("vector"), F.lit(MOST_AXES))).alias("axes"))
+    largest = labels.select("rows", F.explode("axes").alias("axes")).groupBy("axes").agg(F.max("rows").alias("rows")).collect()
+    for turn in range(max((passes_needed(x["rows"], x["axes"], threshold, window, recall) for x in largest), default=0)):
+        links = links.union(stored(_window_links(distinct, turn, threshold, window), "window-links"))
     reached = components(links)
     reached = reached.union(reached.select(F.col("component").alias("id"), "component").distinct())
     counts = _link_counts(reached.join(usable, "id"), threshold)

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from provena.llm.embedding_dedup import near_duplicate_vectors
+from provena.llm.embedding_dedup import _sort_keys, near_duplicate_vectors, passes_needed
 from provena.llm.graph_search import nearest_neighbours
 from provena.llm.url_filter import Rule, judge_urls, split_name
 
@@ -37,6 +37,23 @@ def test_linked_vectors_equal_all_pairs(spark):
     assert len(found) == len(table)
 
 
+def test_passes_grow_until_isolated_pairs_meet():
+    draw = np.random.default_rng(6)
+    one, noise = draw.standard_normal((2, 12_500, 64))
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    one = unit(one)
+    noise = unit(noise - (noise * one).sum(axis=1, keepdims=True) * one)
+    rows = np.concatenate([one, 0.93 * one + np.sqrt(1 - 0.93**2) * noise])
+    met, shares = np.zeros(len(one), bool), []
+    for turn in range(passes_needed(len(rows), 64, 0.93, 32, 0.999)):
+        place = np.empty(len(rows), np.int64)
+        place[np.lexsort([draw.random(len(rows)), _sort_keys(rows, turn)])] = np.arange(len(rows))
+        met |= np.abs(place[: len(one)] - place[len(one) :]) <= 32
+        shares.append(met.mean())
+    assert shares[7] < 0.98 and shares[-1] >= 0.998
+    assert passes_needed(1000, 64, 0.93, 32, 0.999) < len(shares) < passes_needed(10**8, 64, 0.93, 32, 0.999)
+
+
 def test_search_finds_nearly_all_nearest(spark):
     rows = made_up_vectors()
     table = [(k, row.tolist()) for k, row in enumerate(rows)] + ODD
