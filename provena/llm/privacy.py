@@ -1,7 +1,7 @@
 """Find personal data, and the words around it that give it away.
 
 Emails, IP addresses, payment cards and phone numbers are found by pattern and checked. Then corpus
-co-occurrence estimates how much a nearby word tells about such a value: the pointwise mutual information
+co-occurrence estimates how much a word of the same document tells about such a value: the pointwise mutual information
 of word and value, as a share of the value's whole information content. At 1 the word occurs with that value alone, so
 whoever reads the word knows the value. Words above the threshold are removed where the value occurs, and the
 values themselves are generalised to their kind.
@@ -31,8 +31,6 @@ PATTERNS = {
     "card": (r"[0-9](?:[ -]?[0-9]){15}", r"[0-9](?:[ -]?[0-9])++"),
     "phone": (r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]"),
 }
-CONTEXT_CHARS = 60
-SHORTEST_WORD = 4
 
 
 def _luhn(digits: Column) -> Column:
@@ -80,51 +78,46 @@ def personal_spans(text: Column) -> Column:
     return F.concat(*found)
 
 
-def revealing_words(docs: DataFrame, threshold: float, witnesses: int) -> DataFrame:
-    """``id`` and ``words``: for documents (id, text) with personal data, the nearby words that give it away.
+def revealing_words(docs: DataFrame, threshold: float) -> DataFrame:
+    """``id`` and ``words``: for documents (id, text) with personal data, the words in them that give it away.
 
-    A word needs ``witnesses`` different surroundings with the value: copies of one passage prove nothing.
+    All distinct words of a document count, wherever they stand and however short they are, except inside the values.
     """
-    near = lambda start, size: F.substring(F.col("text"), start, size)
-    around = F.concat(
-        F.regexp_replace(near(F.greatest(F.col("span.start") - CONTEXT_CHARS + 1, F.lit(1)), F.least(F.col("span.start"), F.lit(CONTEXT_CHARS))), r"^\p{L}+", ""),
-        F.lit(" "), F.regexp_replace(near(F.col("span.end") + 1, F.lit(CONTEXT_CHARS)), r"\p{L}+$", ""),
-    )
-    mentions = docs.where("id is not null").select("id", "text", F.explode(personal_spans(F.col("text"))).alias("span")).select(
-        "id", F.col("span.value").alias("value"), F.lower(around).alias("around")
-    )
-    mentions = stored(mentions.distinct(), "mentions")
-    words = lambda text: F.filter(F.array_distinct(F.split(text, r"[^\p{L}]+")), lambda w: F.length(w) >= SHORTEST_WORD)
-    seen = mentions.groupBy("value", "around").count().select("value", "count", F.explode(words(F.col("around"))).alias("word"))
-    pairs = seen.groupBy("value", "word").agg(F.count("*").alias("places"), F.sum("count").alias("both")).where(F.col("places") >= witnesses)
-    holders = mentions.select("value", "id").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
-    total = docs.agg(F.count("*").alias("n"))
-
-    def told(n_word: str) -> Column:
-        shared = F.least("both", n_word, "n_value") / F.col(n_word)
+    found = docs.select("id", "text", personal_spans(F.col("text")).alias("spans"))
+    # Without a kind, redaction leaves brackets, which separate words.
+    outside = redact(F.col("text"), F.transform("spans", lambda s: s.withField("kind", F.lit(""))))
+    said = F.array_remove(F.array_distinct(F.split(F.lower(outside), r"[^\p{L}]+")), "")
+    values = F.array_distinct(F.transform("spans", lambda s: s["value"]))
+    spoken = found.select("id", values.alias("values"), said.alias("said"))
+    frequency = stored(spoken.select(F.explode("said").alias("word")).groupBy("word").agg(F.count("*").alias("n_word")), "word-counts")
+    holding = stored(spoken.where("id is not null and size(values) > 0"), "personal-documents")
+    mentions = holding.select("id", F.explode("values").alias("value")).distinct()
+    holders = mentions.groupBy("value").agg(F.countDistinct("id").alias("n_value"))
+    total = F.broadcast(docs.agg(F.count("*").alias("n")))
+    mentions = stored(mentions.join(holders, "value").join(total).where("n > n_value"), "mentions")
+
+    def told(both: Column) -> Column:
+        shared = F.least(both, "n_word", "n_value") / F.col("n_word")
         return F.log(shared * F.col("n") / F.col("n_value")) / F.log(F.col("n") / F.col("n_value")) >= threshold
 
-    # A word tells less the more documents have it. Common words fall out by those near personal data alone.
-    nearby = mentions.select("id", F.explode(words(F.col("around"))).alias("word")).distinct().groupBy("word").agg(F.count("*").alias("n_near"))
-    pairs = pairs.join(holders, "value").join(nearby, "word").join(F.broadcast(total)).where("n > n_value")
-    pairs = stored(pairs.where(told("n_near")), "word-pairs")
-    wanted = stored(pairs.select("word").distinct(), "nearby-words")
-    spoken = docs.select(F.explode(words(F.lower("text"))).alias("word")).join(wanted, "word", "left_semi").groupBy("word").agg(F.count("*").alias("n_word"))
-    telling = pairs.join(spoken, "word").where(told("n_word"))
-    found = mentions.select("id", "value").distinct().join(telling.select("value", "word"), "value")
-    return stored(found.groupBy("id").agg(F.sort_array(F.collect_set("word")).alias("words")), "revealing-words")
+    # A word tells less the more documents have it: many are too common even if each of the value's documents had them.
+    commonest = mentions.groupBy("id").agg(F.max("n_value").alias("n_value"), F.first("n").alias("n"))
+    rare = holding.select("id", F.explode("said").alias("word")).distinct().join(frequency, "word").join(commonest, "id")
+    rare = rare.where(told(F.col("n_value"))).select("id", "word", "n_word")
+    pairs = stored(rare.join(mentions, "id").where(told(F.col("n_value"))), "word-pairs")
+    telling = pairs.groupBy("value", "word", "n_word", "n_value", "n").agg(F.count("*").alias("both")).where(told(F.col("both")))
+    revealed = pairs.select("id", "value", "word").join(telling.select("value", "word"), ["value", "word"])
+    return stored(revealed.groupBy("id").agg(F.sort_array(F.collect_set("word")).alias("words")), "revealing-words")
 
 
-def find_personal_data(
-    docs: DataFrame, threshold: float = 0.9, witnesses: int = 3, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
+def find_personal_data(docs: DataFrame, threshold: float = 0.9, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All rows and columns with ``spans``: kind, start, end (code points, end exclusive) and value of each find.
 
     Kinds are email, ip, card, phone and then word. A null text has no spans. Rows with the same id are one document to
     the word statistics; rows without an id get no word spans. ``spans`` replaces a column of that name.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    words = revealing_words(docs.select(F.col(id_col).alias("id"), text.alias("text")), threshold, witnesses).withColumnsRenamed({"id": "__id", "words": "__words"})
+    words = revealing_words(docs.select(F.col(id_col).alias("id"), text.alias("text")), threshold).withColumnsRenamed({"id": "__id", "words": "__words"})
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("__words", "|"), F.lit(r")(?!\p{L})"))
     extra = F.when(F.col("__words").isNotNull(), _labelled("word", matches(text, pattern))).otherwise(F.array().cast(LABELLED))
     return docs.join(words, docs[id_col] == words["__id"], "left").withColumn("spans", F.concat(personal_spans(text), extra)).drop("__id", "__words")
@@ -132,7 +125,9 @@ def find_personal_data(
 
 def redact(text: Column, spans: Column) -> Column:
     """The text with personal data generalised to its kind, like ``[email]``, and revealing words removed."""
-    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    # Of spans with the same start the longest comes first: a value that begins with a revealing word keeps its kind.
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s["kind"].alias("kind"))))
+    by_start = F.transform(ordered, lambda s: F.struct(s["start"].alias("start"), (-s["back"]).alias("end"), s["kind"].alias("kind")))
 
     def cut(state: Column, span: Column) -> Column:
         name = F.when(span["kind"] == "word", "").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))

@@ -156,9 +156,11 @@ def test_personal_data_equals_plain_patterns(spark):
     for row in found:
         text = texts[row.doc_id] if row.doc_id not in (6,) else ""  # the plain email pattern takes quadratic time there
         expected = [(k, m.start(), m.end(), m[0]) for k, (p, ok) in kinds.items() for m in re.finditer(p, text or "") if ok(m[0])]
+        # Words beside a value that no other text has give it away.
+        expected += [("word", m.start(), m.end(), m[0]) for m in re.finditer(r"\b(?:é|ip|and)\b", text or "")]
         assert [tuple(s) for s in row.spans] == expected
     redacted = {r.doc_id: r.redacted for r in found}
-    assert redacted[0] == "é [email][email], [email][email]" and redacted[4] is None and redacted[5] == ""
+    assert redacted[0] == " [email][email], [email][email]" and redacted[4] is None and redacted[5] == ""
 
 
 def test_words_that_give_a_value_away_are_found(spark):
@@ -170,6 +172,18 @@ def test_words_that_give_a_value_away_are_found(spark):
     assert "Zorblatt" not in text and "[email]" in text and "please ask" in text
 
 
+def test_short_and_distant_words_give_values_away(spark):
+    # Made-up: names far from the address, of two letters or characters, and an address in a single text.
+    filler = "please ask today or via report " * 20
+    rows = [(k, f"Li and 王伟 wrote this. {filler} Mail kim@mail.example now") for k in range(2)] + [(2, f"Kim wrote. {filler} kim@post.example")]
+    rows += [(k, f"{filler} and wrote this mail now") for k in range(10, 200)]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id int, text string"))
+    words = {r.doc_id: {s.value for s in r.spans if s.kind == "word"} for r in found.collect()}
+    assert words[0] == words[1] == {"Li", "王伟"} and words[2] == {"Kim", "kim"} and not any(words[k] for k in range(10, 200))
+    text = found.where("doc_id = 2").select(redact(F.col("text"), F.col("spans")).alias("t")).first().t
+    assert text == f" wrote. {filler} [email]"
+
+
 def test_language_on_held_out_texts(spark):
     words = {"en": "the of and with this that house water is", "de": "der die und nicht haus wasser ist ein mit", "fr": "le la les avec maison eau est une pas"}
     draw = np.random.default_rng(1)
