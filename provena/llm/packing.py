@@ -1,11 +1,10 @@
 """Pack documents into fixed-length training sequences that follow a mixture of sources.
 
 Each source is a queue of documents. A round gives every source a quantum of tokens in proportion to its
-share; a document is served in the round in which its first token falls due, whole, and what it takes
-beyond the quantum is owed to the source's later rounds. So each window of ``window`` tokens holds the
-target mixture to within a document's length, and since what is owed is a running token count over
-the whole source, it carries over windows and partitions alike. Rounds are laid end to end and cut
-every ``length`` tokens: only the very last sequence of the corpus is short.
+share; a document is cut where its source's quantum ends, and goes on in the source's next round. So each window
+of ``window`` tokens holds the target mixture to within a token per source, however long the documents are. A
+round follows from a running token count over the whole source, which carries over windows and partitions
+alike. Rounds are laid end to end and cut every ``length`` tokens: only the very last sequence of the corpus is short.
 """
 
 from __future__ import annotations
@@ -41,7 +40,8 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int, id_col: str, text_co
 
 
 def stream_positions(rows: DataFrame, shares: dict[str, float] | None, window: int) -> DataFrame:
-    """Where each row's first token falls in the packed stream: ``row`` and ``at``."""
+    """Where each row's tokens fall in the packed stream: ``row`` and ``places``, an array of the row's pieces with
+    ``start`` and ``size`` in the row and ``at`` in the stream."""
     so_far = (Window.unboundedPreceding, Window.currentRow)
     queue = rows.select("row", "tokens", "source", F.shiftright("row", PART_BITS).alias("part"))
     # A source's running count is taken over input partitions first, then inside each: no task holds a whole source.
@@ -56,13 +56,27 @@ def stream_positions(rows: DataFrame, shares: dict[str, float] | None, window: i
     quanta = sizes.crossJoin(sizes.agg(F.sum("size").alias("all"))).select("source", (weight * window).alias("quantum"))
     inside = Window.partitionBy("source", "part").orderBy("row").rowsBetween(*so_far)
     due = queue.withColumn("inside", F.sum("tokens").over(inside) - F.col("tokens")).join(parts, ["source", "part"]).join(quanta, "source").select(
-        "row", "tokens", "source", F.floor((F.col("before") + F.col("inside")) / F.col("quantum")).alias("round")
-    )
-    rounds = starts(due.groupBy("round").agg(F.sum("tokens").alias("tokens")), "round", "tokens")
-    turn = Window.partitionBy("round").orderBy("source", "row").rowsBetween(*so_far)
-    return due.withColumn("inside", F.sum("tokens").over(turn) - F.col("tokens")).join(rounds, "round").select(
-        "row", (F.col("before") + F.col("inside")).alias("at")
+        "row", "tokens", "source", "quantum", (F.col("before") + F.col("inside")).alias("first")
     )
+    end = F.col("first") + F.col("tokens")
+    turn_of = lambda token: F.floor(token / F.col("quantum"))
+    opens = lambda turn: F.ceil(turn * F.col("quantum"))
+    # One turn more on either side, as a quotient can be rounded over a boundary. Quanta below a token give each token its own turn.
+    turns = F.sequence(F.greatest(turn_of(F.col("first")) - 1, F.lit(0)), turn_of(end - 1) + 1)
+    by_turn = F.transform(turns, lambda turn: F.struct(
+        turn.alias("round"), F.greatest(opens(turn), F.col("first")).alias("from"), F.least(opens(turn + 1), end).alias("to")
+    ))
+    by_token = F.transform(F.sequence(F.col("first"), end - 1), lambda token: F.struct(
+        turn_of(token).alias("round"), token.alias("from"), (token + 1).alias("to")
+    ))
+    pieces = due.select("row", "source", "first", F.explode(F.when(F.col("quantum") >= 1, by_turn).otherwise(by_token)).alias("piece")).where(
+        "piece.from < piece.to"
+    ).select("row", "source", "piece.round", (F.col("piece.from") - F.col("first")).alias("start"), (F.col("piece.to") - F.col("piece.from")).alias("size"))
+    rounds = starts(pieces.groupBy("round").agg(F.sum("size").alias("tokens")), "round", "tokens")
+    turn = Window.partitionBy("round").orderBy("source", "row", "start").rowsBetween(*so_far)
+    placed = pieces.withColumn("inside", F.sum("size").over(turn) - F.col("size")).join(rounds, "round")
+    place = F.struct("start", "size", (F.col("before") + F.col("inside")).alias("at"))
+    return placed.groupBy("row").agg(F.sort_array(F.collect_list(place)).alias("places"))
 
 
 def pack_documents(
@@ -83,20 +97,21 @@ def pack_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs_, starts_, lengths, totals, sequences, offsets, pieces = [], [], [], [], [], [], []
-            for doc, ids, at in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+            for doc, ids, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 raw = ids.as_py()
-                total, start = len(raw) // 4, 0
-                while start < total:
-                    sequence, offset = divmod(at + start, length)
-                    size = min(length - offset, total - start)
-                    docs_.append(doc)
-                    starts_.append(start)
-                    lengths.append(size)
-                    totals.append(total)
-                    sequences.append(sequence)
-                    offsets.append(offset)
-                    pieces.append(raw[4 * start : 4 * (start + size)])
-                    start += size
+                for place in places.as_py():
+                    start, at, end = place["start"], place["at"], place["start"] + place["size"]
+                    while start < end:
+                        sequence, offset = divmod(at, length)
+                        size = min(length - offset, end - start)
+                        docs_.append(doc)
+                        starts_.append(start)
+                        lengths.append(size)
+                        totals.append(len(raw) // 4)
+                        sequences.append(sequence)
+                        offsets.append(offset)
+                        pieces.append(raw[4 * start : 4 * (start + size)])
+                        start, at = start + size, at + size
             numbers = [pa.array(column, pa.int64()) for column in (starts_, lengths, totals, sequences, offsets)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(docs_, batch.schema.field(0).type), *numbers, pa.array(pieces, pa.binary())],
@@ -105,6 +120,6 @@ def pack_documents(
 
     rows = tokenized(docs, tokenizer, end_id, id_col, text_col, source_col)
     kind = docs.schema[id_col].dataType.simpleString()
-    return rows.join(stream_positions(rows, shares, window), "row").select("doc", "ids", "at").mapInArrow(
+    return rows.join(stream_positions(rows, shares, window), "row").select("doc", "ids", "places").mapInArrow(
         cut, f"`{id_col}` {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     )

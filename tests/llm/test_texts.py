@@ -137,6 +137,22 @@ def test_packing_follows_the_target_mixture(spark):
     assert sum(r.length for r in early if r.doc_id % 10 == 0) / sum(r.length for r in early) == pytest.approx(0.5, abs=0.05)
 
 
+def test_packing_keeps_the_mixture_around_a_very_long_document(spark):
+    rows = [(0, "alpha beta gamma " * 5000, "a"), (1, "x", "tiny")] + [(k, "alpha beta gamma " * 5, "b") for k in range(2, 1002)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pieces = pack_documents(docs, tokenizer("byte_bpe_50k.json"), 0, length=64, window=1024).collect()
+    total = sum(r.length for r in pieces)
+    share = sum(r.length for r in pieces if r.doc_id == 0) / total
+    for window in range(total // 1024):
+        own = sum(r.length for r in pieces if r.doc_id == 0 and r.sequence_id // 16 == window)
+        assert abs(own - share * 1024) <= 4
+    place = sorted((r.sequence_id * 64 + r.offset, r.length) for r in pieces)
+    assert [at for at, _ in place] == [0, *np.cumsum([size for _, size in place])[:-1]]
+    for doc in (0, 1, 500):
+        own = sorted((r.start, r.length, r.doc_tokens) for r in pieces if r.doc_id == doc)
+        assert [start for start, *_ in own] == [0, *np.cumsum([size for _, size, _ in own])[:-1]] and sum(size for _, size, _ in own) == own[0][2]
+
+
 def test_personal_data_equals_plain_patterns(spark):
     # Made-up values: valid and failing ones of each kind, and runs without end.
     texts = [
