@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,6 @@ BUCKETS = 1 << 16
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 CHUNK = 1 << 20
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_counts(text: str) -> np.ndarray:
@@ -56,7 +54,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The most likely language and its probability; ``und`` and 0 without letters or languages."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         at, values = self.features(ngram_counts(text))
         chances = _softmax(values @ self.weights[at] / self.temperature)
@@ -117,14 +115,14 @@ def fit_language_model(
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [ngram_counts(text.as_py()) for text in batch.column(1)]
-            at = [np.flatnonzero(c) for c in counts]
+            buckets, amounts = [], []
+            for text in batch.column(1):
+                counts = ngram_counts(text.as_py())
+                at = np.flatnonzero(counts)
+                buckets.append(at.astype("<i4").tobytes())
+                amounts.append(counts[at].astype("<i4").tobytes())
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0), pa.array([a.astype("<i4").tobytes() for a in at], pa.binary()),
-                    pa.array([c[a].astype("<i4").tobytes() for c, a in zip(counts, at)], pa.binary()),
-                ],
-                ["lang", "buckets", "counts"],
+                [batch.column(0), pa.array(buckets, pa.binary()), pa.array(amounts, pa.binary())], ["lang", "buckets", "counts"]
             )
 
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
@@ -153,9 +151,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(text) for text in texts], columns=["lang_pred", "score"])
+    @F.arrow_udf("struct<lang_pred:string,score:double>")
+    def predict(texts: pa.Array) -> pa.Array:
+        found = [shared.value.predict(text.as_py()) for text in texts]
+        return pa.StructArray.from_arrays(
+            [pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())], ["lang_pred", "score"]
+        )
 
     found = docs.withColumn("__found", predict(text_col))
     return found.withColumns({"lang_pred": F.col("__found.lang_pred"), "score": F.col("__found.score")}).drop("__found")

@@ -2,7 +2,8 @@
 
 Each source is a queue of documents. A round gives every source a quantum of tokens in proportion to its
 share; a document is cut where its source's quantum ends, and goes on in the source's next round. So each window
-of ``window`` tokens holds the target mixture to within a token per source, however long the documents are. A
+of ``window`` tokens holds the target mixture to within a token per source, however long the documents are. Sources too
+small for a useful piece in every round carry their share over until they have one. A
 round follows from a running token count over the whole source, which carries over windows and partitions
 alike. Rounds are laid end to end and cut every ``length`` tokens: only the very last sequence of the corpus is short.
 """
@@ -12,31 +13,34 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from provena.llm.scratch import starts, stored
-from provena.llm.tokens import encoder
+from provena.llm.tokens import task_encoder
 
 PART_BITS = 33  # monotonically_increasing_id() holds the partition number above them
+LEAST_PIECE = 256
 
 
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int, id_col: str, text_col: str, source_col: str) -> DataFrame:
-    """Store each document's ids (``ids``, little-endian unsigned 32-bit), their count and a row number."""
+    """Store each document's ids (``ids``, little-endian, ``width`` bytes each), their count and a row number."""
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        coder = encoder(tokenizer)
-        ending = np.array([end_id], coder.dtype).tobytes()
-        return texts.map(lambda text: np.frombuffer(coder.encode(text or "") + ending, coder.dtype).astype("<u4").tobytes())
+    @F.arrow_udf("struct<ids:binary,width:int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with task_encoder(tokenizer) as coder:
+            width = coder.dtype.itemsize
+            ending = np.array([end_id], coder.dtype).tobytes()
+            for texts in batches:
+                ids = pa.array((coder.encode(text.as_py() or "") + ending for text in texts), pa.binary())
+                yield pa.StructArray.from_arrays([ids, pa.array(np.full(len(ids), width, "<i4"))], ["ids", "width"])
 
     coded = docs.select(
         F.col(id_col).alias("doc"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
-        encode(text_col).alias("ids"), F.monotonically_increasing_id().alias("row"),
-    )
-    return stored(coded.withColumn("tokens", (F.length("ids") / 4).cast("long")), "token-ids")
+        encode(text_col).alias("coded"), F.monotonically_increasing_id().alias("row"),
+    ).select("doc", "source", "row", "coded.*")
+    return stored(coded.withColumn("tokens", (F.length("ids") / F.col("width")).cast("long")), "token-ids")
 
 
 def stream_positions(rows: DataFrame, shares: dict[str, float] | None, window: int) -> DataFrame:
@@ -53,25 +57,27 @@ def stream_positions(rows: DataFrame, shares: dict[str, float] | None, window: i
     weight = F.col("size") / F.col("all")
     for source, share in (shares or {}).items():
         weight = F.when(F.col("source") == source, F.lit(float(share))).otherwise(weight)
-    quanta = sizes.crossJoin(sizes.agg(F.sum("size").alias("all"))).select("source", (weight * window).alias("quantum"))
+    quantum = weight * window
+    # A source due less than ``LEAST_PIECE`` tokens a round saves them up and sends that many every ``stride`` rounds.
+    stride = F.greatest(F.ceil(F.lit(LEAST_PIECE) / F.greatest(quantum, F.lit(1e-9))), F.lit(1)).cast("long")
+    quanta = sizes.crossJoin(sizes.agg(F.sum("size").alias("all"))).select(
+        "source", stride.alias("stride"), (F.greatest(quantum, F.lit(1e-9)) * stride).alias("quantum"), F.pmod(F.xxhash64("source"), stride).alias("offset")
+    )
     inside = Window.partitionBy("source", "part").orderBy("row").rowsBetween(*so_far)
     due = queue.withColumn("inside", F.sum("tokens").over(inside) - F.col("tokens")).join(parts, ["source", "part"]).join(quanta, "source").select(
-        "row", "tokens", "source", "quantum", (F.col("before") + F.col("inside")).alias("first")
+        "row", "tokens", "source", "quantum", "stride", "offset", (F.col("before") + F.col("inside")).alias("first")
     )
     end = F.col("first") + F.col("tokens")
     turn_of = lambda token: F.floor(token / F.col("quantum"))
     opens = lambda turn: F.ceil(turn * F.col("quantum"))
-    # One turn more on either side, as a quotient can be rounded over a boundary. Quanta below a token give each token its own turn.
+    # One turn more on either side, as a quotient can be rounded over a boundary.
     turns = F.sequence(F.greatest(turn_of(F.col("first")) - 1, F.lit(0)), turn_of(end - 1) + 1)
     by_turn = F.transform(turns, lambda turn: F.struct(
-        turn.alias("round"), F.greatest(opens(turn), F.col("first")).alias("from"), F.least(opens(turn + 1), end).alias("to")
+        (turn * F.col("stride") + F.col("offset")).alias("round"), F.greatest(opens(turn), F.col("first")).alias("from"), F.least(opens(turn + 1), end).alias("to")
     ))
-    by_token = F.transform(F.sequence(F.col("first"), end - 1), lambda token: F.struct(
-        turn_of(token).alias("round"), token.alias("from"), (token + 1).alias("to")
-    ))
-    pieces = due.select("row", "source", "first", F.explode(F.when(F.col("quantum") >= 1, by_turn).otherwise(by_token)).alias("piece")).where(
-        "piece.from < piece.to"
-    ).select("row", "source", "piece.round", (F.col("piece.from") - F.col("first")).alias("start"), (F.col("piece.to") - F.col("piece.from")).alias("size"))
+    pieces = due.select("row", "source", "first", F.explode(by_turn).alias("piece")).where("piece.from < piece.to").select(
+        "row", "source", "piece.round", (F.col("piece.from") - F.col("first")).alias("start"), (F.col("piece.to") - F.col("piece.from")).alias("size")
+    )
     rounds = starts(pieces.groupBy("round").agg(F.sum("size").alias("tokens")), "round", "tokens")
     turn = Window.partitionBy("round").orderBy("source", "row", "start").rowsBetween(*so_far)
     placed = pieces.withColumn("inside", F.sum("size").over(turn) - F.col("size")).join(rounds, "round")
@@ -97,8 +103,8 @@ def pack_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs_, starts_, lengths, totals, sequences, offsets, pieces = [], [], [], [], [], [], []
-            for doc, ids, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                raw = ids.as_py()
+            for doc, ids, width, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), batch.column(3)):
+                raw = np.frombuffer(ids.as_py(), f"<u{width}")
                 for place in places.as_py():
                     start, at, end = place["start"], place["at"], place["start"] + place["size"]
                     while start < end:
@@ -107,10 +113,10 @@ def pack_documents(
                         docs_.append(doc)
                         starts_.append(start)
                         lengths.append(size)
-                        totals.append(len(raw) // 4)
+                        totals.append(len(raw))
                         sequences.append(sequence)
                         offsets.append(offset)
-                        pieces.append(raw[4 * start : 4 * (start + size)])
+                        pieces.append(raw[start : start + size].astype("<u4").tobytes())
                         start, at = start + size, at + size
             numbers = [pa.array(column, pa.int64()) for column in (starts_, lengths, totals, sequences, offsets)]
             yield pa.RecordBatch.from_arrays(
@@ -120,6 +126,6 @@ def pack_documents(
 
     rows = tokenized(docs, tokenizer, end_id, id_col, text_col, source_col)
     kind = docs.schema[id_col].dataType.simpleString()
-    return rows.join(stream_positions(rows, shares, window), "row").select("doc", "ids", "places").mapInArrow(
+    return rows.join(stream_positions(rows, shares, window), "row").select("doc", "ids", "width", "places").mapInArrow(
         cut, f"`{id_col}` {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     )

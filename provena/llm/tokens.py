@@ -13,6 +13,8 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 
@@ -63,9 +65,11 @@ def word_merger(model: dict):
 class PieceEncoder:
     """Encodes texts to little-endian id bytes, equal to ``encode(text, add_special_tokens=False)``.
 
-    Memory is bounded: once ``CACHED_PIECES`` pieces are held, new ones are encoded without being kept.
+    Memory is bounded: once ``most_pieces`` pieces are held, new ones are encoded without being kept.
     """
 
+    most_pieces = CACHED_PIECES
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
@@ -104,10 +108,14 @@ class PieceEncoder:
             coded += array(self._code, self._merger.encode_ordinary(word)).tobytes()
             if marks:
                 coded += self._new(marks)
-        if len(self._known) < CACHED_PIECES:
+        if len(self._known) < self.most_pieces:
             self._known[piece] = coded
         return coded
 
+    def forget(self) -> None:
+        """Free the memory of all pieces seen so far."""
+        self._known = {"": b""}
+
 
 _encoders: dict[str, PieceEncoder] = {}
 
@@ -117,3 +125,14 @@ def encoder(path: str) -> PieceEncoder:
     if path not in _encoders:
         _encoders[path] = PieceEncoder(path)
     return _encoders[path]
+
+
+@contextmanager
+def task_encoder(path: str) -> Iterator[PieceEncoder]:
+    """The worker process's encoder for the time of one task. Spark keeps worker processes for later stages, so
+    the pieces, which take far more memory than the vocabulary, are freed at the end."""
+    coder = encoder(path)
+    try:
+        yield coder
+    finally:
+        coder.forget()
