@@ -16,10 +16,12 @@ from provena.llm.bpe import encode_texts
 from provena.llm.embedding_dedup import near_duplicate_vectors
 from provena.llm.graph_search import nearest_neighbours
 from provena.llm.language import fit_language_model, identify_languages
+from provena.llm.license_scan import scan_licenses
 from provena.llm.line_dedup import dedup_lines
 from provena.llm.minhash_dedup import near_duplicates
 from provena.llm.packing import pack_documents
 from provena.llm.privacy import find_personal_data
+from provena.llm.source_divergence import source_divergence
 from provena.llm.token_files import read_token_files, write_token_files
 from provena.llm.url_filter import Rule, judge_urls
 from provena.session import new_run_dir
@@ -114,3 +116,20 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "word")), 256).alias("base_sha256"), listed("spans").alias("spans")
     )
+
+
+def divergence_of_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, pair by pair, and the words each one over-uses."""
+    return source_divergence(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """License statements in every text: how many plain phrases it has and where, all labels, and how certain the surest is."""
+    found = scan_licenses(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    starts = F.transform(F.filter("licenses", lambda find: find["kind"] == "phrase"), lambda find: find["start"].cast("long"))
+    labels = lambda finds: F.array_join(F.array_sort(F.array_distinct(F.transform(finds, lambda find: find["label"]))), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(starts).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(F.filter("licenses", lambda find: find["kind"] == "phrase")).alias("base_labels"), labels("licenses").alias("labels"),
+        F.coalesce(F.array_max(F.transform("licenses", lambda find: find["certainty"])), F.lit(0.0)).alias("score"),
+    )
