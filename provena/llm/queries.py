@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from provena.llm.bpe import encode_texts
 from provena.llm.embedding_dedup import near_duplicate_vectors
 from provena.llm.graph_search import nearest_neighbours
+from provena.llm.hard_negatives import mine_hard_negatives
 from provena.llm.language import fit_language_model, identify_languages
 from provena.llm.license_scan import scan_licenses
 from provena.llm.line_dedup import dedup_lines
@@ -133,3 +134,10 @@ def license_statements(spark: SparkSession, folder: str) -> DataFrame:
         labels(F.filter("licenses", lambda find: find["kind"] == "phrase")).alias("base_labels"), labels("licenses").alias("labels"),
         F.coalesce(F.array_max(F.transform("licenses", lambda find: find["certainty"])), F.lit(0.0)).alias("score"),
     )
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector. Every seventh vector has the next label, as if it had been mislabelled."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0, label=label)
