@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from provena.functions.exact import amount_times_qty, money
 from provena.operators.aggregates import ordered_report, top_values
-from provena.plans import adhoc, analytics, build, kpis, quality, reconcile
+from provena.plans import adhoc, analytics, build, forecast, journeys, kpis, marts, outages, quality, reconcile, restatements, staging
 from provena.plans.warehouse import Warehouse
 from provena.session import new_run_dir
 from provena.streaming import incremental, pos_ingest, reefer_excursions
@@ -459,3 +459,44 @@ def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def excursion_minutes_by_device_day(spark: SparkSession, root: str) -> DataFrame:
     return analytics.excursion_minutes_by_device_day(Warehouse(spark, root).stage_reefer_readings)
+
+
+def sales_restatement_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a daily channel sales figure as late lines and late outlet records landed."""
+    wh = Warehouse(spark, root)
+    return restatements.sales_restatement_log(staging.conform_pos_lines(wh.raw("pos_lines")), wh.raw("outlet_cdc"))
+
+
+def sales_figure_trace(spark: SparkSession, root: str) -> DataFrame:
+    """The landing files behind every daily channel sales figure, with all rows accounted for."""
+    wh = Warehouse(spark, root)
+    return restatements.sales_figure_trace(staging.conform_pos_lines(wh.raw("pos_lines")), wh.outlet_history)
+
+
+def weekly_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.weekly_demand_forecast(Warehouse(spark, root).sales_with_products)
+
+
+def feed_outage_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a feed, gateway or warehouse fell silent or ran far below its usual volume."""
+    sources = {"reefer_readings": "gateway_id", "wms_scans": "warehouse_code"}
+    wh = Warehouse(spark, root)
+    return outages.feed_outage_alerts({table: (wh.raw(table), day, sources.get(table)) for table, day in PARTITION_COLUMNS.items()})
+
+
+def pallet_journeys(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.pallet_journeys(Warehouse(spark, root).fact_warehouse_scans)
+
+
+def weekly_sales_gap_causes(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, root)
+    return reconcile.weekly_sales_gap_causes(wh.raw("pos_lines"), wh.sales_with_outlets, wh.raw("legacy_weekly_report"))
+
+
+def generated_fiscal_calendar(spark: SparkSession, root: str, start_date=None, end_date=None) -> DataFrame:
+    """The fiscal calendar of any range; by default of the whole fiscal years that the published one touches."""
+    span = read_table(spark, root, "fiscal_calendar").agg(F.min("calendar_date").alias("first"), F.max("calendar_date").alias("last")).select(
+        marts.fiscal_year_start(F.col("first")).alias("start_date"), F.date_sub(F.add_months(marts.fiscal_year_start(F.col("last")), 12), 1).alias("end_date")
+    )
+    given = {name: F.lit(str(day)).cast("date") for name, day in (("start_date", start_date), ("end_date", end_date)) if day is not None}
+    return marts.fiscal_calendar(span.withColumns(given) if given else span)

@@ -4,21 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep the first row per key under ``order``.
+def within_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
+    """The rows of each key under ``order``, with the remaining columns as final tie-breakers.
 
-    The remaining columns are appended to the order as final tie-breakers, so the choice is
-    total and the result does not depend on input order or partitioning. Spark plans this as a
-    shuffle on the keys with a partial per-key limit before the exchange.
+    So the order is total and never depends on input order or partitioning.
     """
     used = set(keys)
-    tie_break = [F.col(c).asc_nulls_last() for c in df.columns if c not in used]
-    w = Window.partitionBy(*keys).orderBy(*order, *tie_break)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return Window.partitionBy(*keys).orderBy(*order, *[F.col(c).asc_nulls_last() for c in df.columns if c not in used])
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Keep the first row per key in the total order of :func:`within_key`.
+
+    Spark plans this as a shuffle on the keys with a partial per-key limit before the exchange.
+    """
+    return df.withColumn("_rn", F.row_number().over(within_key(df, keys, order))).where(F.col("_rn") == 1).drop("_rn")
 
 
 def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # An open-ended version is valid up to this instant.
@@ -54,6 +54,40 @@ def point_in_time_join(
     return joined.drop(*[f"_k_{k}" for k in keys], "_vf", "_vt")
 
 
+def point_in_time_merge(
+    fact: DataFrame,
+    dim: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    attributes: dict[str, str],
+    valid_from: str = "valid_from",
+    valid_to: str = "valid_to",
+    slice_days: int = 31,
+) -> DataFrame:
+    """The rows of :func:`point_in_time_join`, for keys with very long histories.
+
+    The join compares a fact with every version of its key. Here versions and facts form one stream, sorted by time within
+    each key and slice of ``slice_days``: a fact takes the last version before it and rechecks that version's end. A version
+    that outlasts its slice is carried into each later one, so a busy key spreads over its slices and no fact looks back
+    further than its own. Cost is linear in facts, versions and the slices that versions span.
+    """
+    slice_of = lambda t: F.floor(F.datediff(t, F.lit("1970-01-01").cast("date")) / slice_days)
+    known = [F.col(k).isNotNull() for k in keys]
+    # An open version has to reach the last fact, not the end of time.
+    latest = fact.agg(F.max(slice_of(F.col(ts))).alias("_latest"))
+    versions = dim.where(_and([F.col(valid_from) < _open_end(F.col(valid_to)), *known])).crossJoin(F.broadcast(latest))
+    first, last = slice_of(F.col(valid_from)), F.least(slice_of(_open_end(F.col(valid_to))), "_latest")
+    version = F.struct(F.col(valid_to).alias("_end"), *[F.col(source).alias(name) for source, name in attributes.items()])
+    versions = versions.where(first <= last).select(
+        *keys, F.explode(F.sequence(first, last)).alias("_slice"), F.col(valid_from).alias("_at"), F.lit(0).alias("_kind"), version.alias("_version")
+    )
+    facts = fact.select(*keys, slice_of(F.col(ts)).alias("_slice"), F.col(ts).alias("_at"), F.lit(1).alias("_kind"), F.struct("*").alias("_fact"))
+    so_far = Window.partitionBy(*keys, "_slice").orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = versions.unionByName(facts, allowMissingColumns=True).withColumn("_valid", F.last("_version", ignorenulls=True).over(so_far)).where("_kind = 1")
+    covers = F.col("_at") < _open_end(F.col("_valid._end"))
+    return merged.select("_fact.*", *[F.when(covers, F.col(f"_valid.{name}")).alias(name) for name in attributes.values()])
+
+
 def _and(conds: Sequence[Column]) -> Column:
     out = conds[0]
     for c in conds[1:]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from provena.functions import units
@@ -30,6 +30,25 @@ def date_dimension(calendar: DataFrame) -> DataFrame:
     )
 
 
+def fiscal_year_start(day: Column) -> Column:
+    """The 1 April on or before a date."""
+    return F.add_months(F.trunc(F.add_months(day, -3), "year"), 3)
+
+
+def fiscal_calendar(span: DataFrame) -> DataFrame:
+    """The fiscal calendar of every day from ``start_date`` to ``end_date`` of the one row in ``span``.
+
+    Fiscal years run from 1 April to 31 March and are named by the year in which they end. A day's row depends on the day alone.
+    """
+    days = span.where("start_date <= end_date").select(F.explode(F.sequence("start_date", "end_date")).alias("calendar_date"))
+    shifted = F.add_months(F.trunc("calendar_date", "month"), -3)  # April becomes January
+    return days.select(
+        "calendar_date", F.concat(F.lit("FY"), F.lpad(((F.year(shifted) + 1) % 100).cast("string"), 2, "0")).alias("fiscal_year"),
+        F.concat(F.lit("Q"), F.quarter(shifted)).alias("fiscal_quarter"), F.month(shifted).alias("fiscal_month_no"), F.weekofyear("calendar_date").alias("iso_week"),
+        F.date_format("calendar_date", "EEEE").alias("day_of_week"), (F.weekday("calendar_date") >= 5).alias("is_weekend"),
+    )
+
+
 FACT_SALES_COLUMNS = [
     "txn_id", "txn_line_no", "basket_id", "outlet_code", "sku_code", "business_date", "event_ts_utc",
     "event_ts_local", "channel_pos", "channel_master", "outlet_format", "outlet_city", "route_code",

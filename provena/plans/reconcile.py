@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from provena.functions import timebase
-from provena.functions.exact import COUNT, amount_times_qty, pct_change
+from provena.functions.exact import COUNT, amount_times_qty, money, pct_change
 from provena.operators.aggregates import safe_corr
 from provena.operators.setops import result_diff
 
@@ -83,3 +83,35 @@ def weekly_sales_result_diff(raw_pos: DataFrame, staged_pos: DataFrame, anchor=W
     )
     b = _weekly(staged_pos, "business_date", anchor).select("week_ending", "channel", "gross_sales_inr", "units_sold")
     return result_diff(a, b, "raw_only", "staged_only")
+
+
+def weekly_sales_gap_causes(raw_pos: DataFrame, sales: DataFrame, published: DataFrame, anchor=WEEK_ANCHOR) -> DataFrame:
+    """The gap between published and true weekly sales, split into its causes one correction at a time.
+
+    ``sales`` are staged lines with both channels. Starting from the rebuilt report, repeats are dropped, then lines move to
+    the week of their business day, then to the outlet master's channel; each step's difference is that cause's share, so the
+    published figure and all causes add up to true sales exactly. Staged lines are read once for the last three figures.
+    """
+    week = lambda day: timebase.anchored_bucket(day, anchor, 7)
+    gross = F.sum("amount")
+    raw = raw_pos.groupBy(week("ingest_date").alias("week_start"), "channel").agg(
+        F.sum(amount_times_qty("unit_price", F.coalesce(F.col("qty"), F.col("quantity_units")))).alias("amount")
+    ).select("week_start", "channel", F.lit("rebuilt").alias("figure"), "amount")
+    lines = sales.groupBy(week("ingest_date").alias("landed"), week("business_date").alias("sold"), "channel_pos", "channel_master").agg(
+        F.sum(amount_times_qty("unit_price", "qty")).alias("amount")
+    )
+    figure = lambda name, week_start, channel: F.struct(F.col(week_start).alias("week_start"), F.col(channel).alias("channel"), F.lit(name).alias("figure"))
+    corrected = lines.select(F.explode(F.array(
+        figure("without_repeats", "landed", "channel_pos"), figure("by_business_day", "sold", "channel_pos"), figure("true", "sold", "channel_master")
+    )).alias("f"), "amount").select("f.*", "amount")
+    report = published.select(F.col("week_ending").alias("week_start"), "channel", F.lit("published").alias("figure"), money("gross_sales_inr").alias("amount"))
+    totals = raw.unionByName(corrected).unionByName(report).groupBy("week_start", "channel").pivot(
+        "figure", ["published", "rebuilt", "without_repeats", "by_business_day", "true"]
+    ).agg(gross)
+    paisa = lambda name: F.coalesce(F.round(F.col(name), 2), F.lit(0))
+    cause = lambda after, before: (paisa(after) - paisa(before)).cast("double")
+    return totals.select(
+        "week_start", "channel", F.col("published").cast("double").alias("published_inr"), (paisa("rebuilt") - F.col("published")).cast("double").alias("unexplained_inr"),
+        cause("without_repeats", "rebuilt").alias("repeats_inr"), cause("by_business_day", "without_repeats").alias("booking_day_inr"),
+        cause("true", "by_business_day").alias("channel_inr"), paisa("true").cast("double").alias("gross_sales_inr"),
+    )

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from provena.functions import timebase, units
-from provena.operators.dedup import distinct_rows, first_per_key
+from provena.operators.dedup import distinct_rows, first_per_key, within_key
 
 # Local business day offset of POS sale times from UTC, in minutes.
 POS_LOCAL_OFFSET_MINUTES = 330
@@ -40,15 +40,19 @@ def conform_pos_lines(raw: DataFrame, offset_minutes: int = POS_LOCAL_OFFSET_MIN
     )
 
 
+# Of a line's copies the one with the earliest sale time counts (unreadable last), then the earliest landing day,
+# then the smallest landing file; remaining ties are exact repeats.
+POS_ORDER = ["event_ts_utc", "ingest_date", "source_file"]
+
+
+def pos_line_copies(conformed: DataFrame) -> WindowSpec:
+    """The copies of each line, the one that counts first."""
+    return within_key(conformed, POS_KEY, [F.col(c).asc_nulls_last() for c in POS_ORDER])
+
+
 def dedup_pos_lines(conformed: DataFrame) -> DataFrame:
-    """One row per line key: earliest sale time (unreadable last), then earliest landing day,
-    then smallest landing file; remaining ties are exact repeats."""
-    order = [
-        F.col("event_ts_utc").asc_nulls_last(),
-        F.col("ingest_date").asc_nulls_last(),
-        F.col("source_file").asc_nulls_last(),
-    ]
-    return first_per_key(conformed, POS_KEY, order).select(*STAGED_POS_COLUMNS)
+    """One row per line key: the copy that counts."""
+    return first_per_key(conformed, POS_KEY, [F.col(c).asc_nulls_last() for c in POS_ORDER]).select(*STAGED_POS_COLUMNS)
 
 
 def stage_pos_lines(raw: DataFrame, offset_minutes: int = POS_LOCAL_OFFSET_MINUTES) -> DataFrame:

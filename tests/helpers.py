@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from provena.sources.schemas import RAW_SCHEMAS
@@ -12,6 +13,8 @@ from provena.sources.schemas import RAW_SCHEMAS
 def norm(v):
     if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(map(norm, v))
     if isinstance(v, bool):
         return v
     if hasattr(v, "item") and not isinstance(v, (dt.date, dt.datetime)):
