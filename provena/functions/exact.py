@@ -38,16 +38,6 @@ def round_half_away(c: str | Column, places: int) -> Column:
     return F.round(x.cast("decimal(38,12)") if places >= 0 else x, places).cast("double")
 
 
-def round_decimal(c: str | Column, places: int) -> Column:
-    """Round an exact decimal expression half away from zero, as a double."""
-    return F.round(_col(c), places).cast("double")
-
-
-def exact_sum_rounded(c: str | Column, places: int) -> Column:
-    """Aggregate: exact decimal sum of a decimal expression, rounded, as a double."""
-    return F.round(F.sum(_col(c)), places).cast("double")
-
-
 def exact_mean_rounded(c: str | Column, places: int) -> Column:
     """Aggregate: exact mean of a double column (summed as decimals), rounded, as a double."""
     total = F.sum(money(c))
@@ -69,8 +59,3 @@ def pct_change(before: str | Column, after: str | Column, places: int) -> Column
     """
     b, a = (_col(c).cast(RATIO_MONEY) for c in (before, after))
     return F.round(F.try_divide((a - b) * F.lit(100), F.nullif(b, F.lit(0).cast(RATIO_MONEY))), places).cast("double")
-
-
-def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:
-    """Plain double ratio, NULL when the denominator is 0 or NULL."""
-    return F.try_divide(_col(numerator).cast("double"), F.nullif(_col(denominator).cast("double"), F.lit(0.0)))

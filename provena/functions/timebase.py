@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-
 def ntz(text: str) -> Column:
     """A zoneless timestamp literal from ``YYYY-MM-DD[ HH:MM:SS]`` text, independent of the
     session time zone."""
@@ -76,17 +75,6 @@ def epoch_micros(ts: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", _epoch(), _col(ts))
 
 
-def micros_to_ts(micros: str | Column) -> Column:
-    """Inverse of :func:`epoch_micros`; fractional microseconds are truncated."""
-    m = _col(micros).cast("bigint")
-    return F.timestamp_add("MICROSECOND", m, _epoch())
-
-
-def floor_minutes_from_micros(micros: str | Column) -> Column:
-    """Whole minutes since the epoch, floored, from a microsecond count."""
-    return F.floor(_col(micros) / F.lit(60_000_000))
-
-
 def day_bounds_filter(ts: str | Column, start: str | dt.date, end: str | dt.date) -> Column:
     """``start 00:00 <= ts <= end 00:00``: a timestamp compared to two bound dates.
 

@@ -7,6 +7,9 @@ whole plan and Catalyst optimises it end to end.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +21,7 @@ from provena.plans import adhoc, analytics, build, forecast, journeys, kpis, mar
 from provena.plans.warehouse import Warehouse
 from provena.session import new_run_dir
 from provena.streaming import incremental, pos_ingest, reefer_excursions
-from provena.sources.feeds import read_table
+from provena.sources.feeds import read_table, table_path
 from provena.sources.schemas import CDC_FEEDS, EVENT_FEEDS, PARTITION_COLUMNS
 
 
@@ -28,8 +31,9 @@ def stage_pos_lines(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).stage_pos_lines
 
 
-def stage_reefer_readings(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).stage_reefer_readings
+def stage_reefer_readings(spark: SparkSession, root: str, unreadable_files: Iterable[str] = ()) -> DataFrame:
+    """Staged telemetry without the rows of named landing files that cannot be read."""
+    return Warehouse(spark, root, unreadable_files).stage_reefer_readings
 
 
 def stage_wms_scans(spark: SparkSession, root: str) -> DataFrame:
@@ -141,10 +145,10 @@ def weekly_sales_result_diff(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- completeness and quality checks --------------------------------------------------------
 
-def _readable(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+def _readable(spark: SparkSession, root: str, name: str, skip_damaged: bool = False) -> DataFrame | None:
     """The raw table, or None when it cannot even be opened (missing, or unreadable footers)."""
     try:
-        return read_table(spark, root, name)
+        return read_table(spark, root, name, skip_damaged)
     except (AnalysisException, Py4JJavaError):
         return None
 
@@ -155,9 +159,19 @@ def feed_totals_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def partition_check(spark: SparkSession, root: str) -> DataFrame:
-    feeds = {feed: (_readable(spark, root, table), PARTITION_COLUMNS[table]) for feed, table in EVENT_FEEDS.items()}
+    """Reconcile every landed partition with the manifest. Damaged files are named as such and never stop the check."""
+    feeds, damaged = {}, []
+    for feed, table in EVENT_FEEDS.items():
+        rows, column = _readable(spark, root, table, skip_damaged=True), PARTITION_COLUMNS[table]
+        feeds[feed] = (rows, column)
+        if rows is None:
+            damaged.append(spark.createDataFrame([(feed, None)], "feed string, partition string"))
+        else:
+            damaged.append(quality.unreadable_partitions(spark, feed, table_path(root, table), rows, column))
     landed = quality.landed_partition_counts(feeds)
-    return quality.partition_check(landed, read_table(spark, root, "feed_manifest"))
+    if landed is None:
+        landed = spark.createDataFrame([], "feed string, partition string, actual_rows bigint")
+    return quality.partition_check(landed, read_table(spark, root, "feed_manifest"), reduce(DataFrame.unionByName, damaged))
 
 
 def gateway_day_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -371,9 +385,9 @@ def current_vs_asof_channel_sales(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- building and landing -----------------------------------------------------------------
 
-def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
-    """Build all three layers into a fresh folder under the shared scratch location."""
-    return build.build_warehouse(spark, root, new_run_dir(spark, "warehouse"))
+def warehouse_build(spark: SparkSession, root: str, unreadable_files: Iterable[str] = ()) -> DataFrame:
+    """Build all three layers into a fresh folder under the shared scratch location, without named unreadable files."""
+    return build.build_warehouse(spark, root, new_run_dir(spark, "warehouse"), unreadable_files)
 
 
 def land_partitioned_feeds(spark: SparkSession, root: str) -> DataFrame:

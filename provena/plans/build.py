@@ -8,7 +8,6 @@ the write.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +18,6 @@ from provena.sources.feeds import read_table, scan_excluding
 from provena.sources.schemas import EVENT_FEEDS, PARTITION_COLUMNS
 from provena.sources.sinks import write_partitioned
 
-log = logging.getLogger(__name__)
-
 # Physical partitioning of the larger tables: the date their metrics filter on, so date-range
 # queries prune whole folders.
 TABLE_PARTITIONS = {
@@ -106,14 +103,11 @@ def write_table(spark: SparkSession, df: DataFrame, base: str, layer: str, name:
 def build_warehouse(spark: SparkSession, root: str, base: str, unreadable_files: Iterable[str] = ()) -> DataFrame:
     """Build staging, then clean, then marts from the raw tables under ``root``.
 
-    ``unreadable_files`` names landing files of the telemetry feed to skip; they are pruned at
-    the scan and reported in the log. Returns one row per written table with its row count,
-    counted from the written table.
+    ``unreadable_files`` names landing files to skip; they are pruned at the scan and reported in the log. Returns one row
+    per written table with its row count, counted from the written table.
     """
     skipped = list(unreadable_files)
-    if skipped:
-        log.warning("skipping unreadable telemetry files: %s", ", ".join(skipped))
-    reefer_raw = scan_excluding(read_table(spark, root, "reefer_readings"), skipped)
+    raw = lambda name: scan_excluding(read_table(spark, root, name), skipped)
     written: list[tuple[str, str]] = []
 
     def put(layer: str, name: str, df: DataFrame) -> DataFrame:
@@ -121,17 +115,17 @@ def build_warehouse(spark: SparkSession, root: str, base: str, unreadable_files:
         written.append((layer, name))
         return spark.table(f"`{layer}`.`{name}`")
 
-    pos = put("staging", "pos_transactions", staging.stage_pos_lines(read_table(spark, root, "pos_lines")))
-    reefer = put("staging", "reefer_telemetry", staging.stage_reefer_readings(reefer_raw))
-    scans = put("staging", "wms_scan_events", staging.stage_wms_scans(read_table(spark, root, "wms_scans")))
+    pos = put("staging", "pos_transactions", staging.stage_pos_lines(raw("pos_lines")))
+    reefer = put("staging", "reefer_telemetry", staging.stage_reefer_readings(raw("reefer_readings")))
+    scans = put("staging", "wms_scan_events", staging.stage_wms_scans(raw("wms_scans")))
 
-    outlets = put("clean", "dim_outlet", clean.outlet_history(read_table(spark, root, "outlet_cdc")))
-    products = put("clean", "dim_product", clean.product_history(read_table(spark, root, "product_cdc")))
-    put("clean", "orders_current", clean.orders_current(read_table(spark, root, "order_cdc")))
+    outlets = put("clean", "dim_outlet", clean.outlet_history(raw("outlet_cdc")))
+    products = put("clean", "dim_product", clean.product_history(raw("product_cdc")))
+    put("clean", "orders_current", clean.orders_current(raw("order_cdc")))
 
-    put("marts", "dim_date", marts.date_dimension(read_table(spark, root, "fiscal_calendar")))
-    warehouses = put("marts", "dim_warehouse", marts.warehouse_dimension(read_table(spark, root, "warehouse_master")))
-    put("marts", "dim_carrier", marts.carrier_dimension(read_table(spark, root, "carrier_master")))
+    put("marts", "dim_date", marts.date_dimension(raw("fiscal_calendar")))
+    warehouses = put("marts", "dim_warehouse", marts.warehouse_dimension(raw("warehouse_master")))
+    put("marts", "dim_carrier", marts.carrier_dimension(raw("carrier_master")))
     put("marts", "fact_sales", marts.fact_sales(pos, outlets, products))
     put("marts", "fact_cold_chain_reading", marts.fact_cold_chain_readings(reefer, warehouses))
     put("marts", "fact_wms_scan_event", marts.fact_warehouse_scans(scans, warehouses))

@@ -10,6 +10,8 @@ import datetime as dt
 import logging
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,9 @@ from provena.operators.joins import has_prior_event, missing_keys, point_in_time
 
 log = logging.getLogger(__name__)
 
+# What Spark's errors say when a file cannot be read.
+UNREADABLE_SIGNS = ("FAILED_READ_FILE", "CANNOT_READ_FILE", "PATH_NOT_FOUND", "is not a Parquet file", "ChecksumException")
+
 # The POS layout changed on this landing day (qty renamed, uom and loyalty_id added).
 POS_LAYOUT_CHANGE = dt.date(2025, 10, 1)
 
@@ -54,8 +59,10 @@ def safe_count(df: DataFrame | None) -> int | None:
         return None
     try:
         return df.count()
-    except Exception as err:
-        log.warning("feed could not be read: %s", str(err).splitlines()[0] if str(err) else type(err).__name__)
+    except (PySparkException, Py4JJavaError) as err:
+        if not any(sign in str(err) for sign in UNREADABLE_SIGNS):
+            raise  # a fault of the cluster says nothing about the data
+        log.warning("feed could not be read: %s", str(err).splitlines()[0])
         return None
 
 
@@ -79,19 +86,21 @@ def feed_totals_check(spark: SparkSession, feeds: Mapping[str, DataFrame | None]
 def partition_check(landed: DataFrame, manifest: DataFrame, unreadable: DataFrame | None = None) -> DataFrame:
     """Per feed partition in the manifest or the data: non-OK reconciliation findings.
 
-    ``landed`` has (feed, partition, actual_rows); ``unreadable`` optionally lists
-    (feed, partition) holding a file that could not be read. A full outer join finds partitions
-    listed but never landed (MISSING) as well as landed but never listed (UNLISTED).
+    ``landed`` has (feed, partition, actual_rows); ``unreadable`` optionally lists (feed, partition) holding a file that
+    could not be read. Where its partition is NULL, the file could hold rows of any partition of the feed, so every one
+    that lacks rows counts as unreadable. A full outer join finds partitions listed but never landed (MISSING) as well as
+    landed but never listed (UNLISTED).
     """
     expected = manifest.groupBy("feed", "partition").agg(F.sum("row_count").cast("bigint").alias("expected_rows"))
     joined = expected.join(landed, ["feed", "partition"], "full_outer")
-    if unreadable is not None:
-        joined = joined.join(unreadable.select("feed", "partition", F.lit(True).alias("_bad")).distinct(), ["feed", "partition"], "left")
+    if unreadable is None:
+        joined = joined.withColumns({"_bad": F.lit(False), "_short": F.lit(False)})
     else:
-        joined = joined.withColumn("_bad", F.lit(None).cast("boolean"))
+        joined = joined.join(unreadable.select("feed", "partition", F.lit(True).alias("_bad")).distinct(), ["feed", "partition"], "left")
+        joined = joined.join(unreadable.where("partition is null").select("feed", F.lit(True).alias("_short")).distinct(), "feed", "left")
     e, a = F.col("expected_rows"), F.col("actual_rows")
     status = (
-        F.when(F.col("_bad"), "UNREADABLE")
+        F.when(F.col("_bad") | F.col("_short") & (F.coalesce(a, F.lit(0)) < e), "UNREADABLE")
         .when(e.isNotNull() & a.isNull(), "MISSING")
         .when(e.isNull() & a.isNotNull(), "UNLISTED")
         .when(e != a, "COUNT_MISMATCH")
@@ -377,6 +386,28 @@ def _footer_readable(paths):
     return out
 
 
+def _footers(suspects: DataFrame) -> DataFrame:
+    """``path`` and ``readable`` for files whose footers are opened inside tasks."""
+    import pandas as pd
+
+    def check(batches):
+        for b in batches:
+            yield pd.DataFrame({"path": b["path"], "readable": _footer_readable(list(b["path"]))})
+
+    return suspects.select("path").mapInPandas(check, "path string, readable boolean")
+
+
+def unreadable_partitions(spark: SparkSession, feed: str, path: str, rows: DataFrame, partition_col: str) -> DataFrame:
+    """(feed, partition) of each file of a raw table that cannot be read; the partition is NULL unless the path names it.
+
+    ``rows`` is a scan of the table that passes over damaged files. Only files without rows in it are opened.
+    """
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").load(path).select("path")
+    read = rows.select(F.col("_metadata.file_path").alias("path")).distinct()
+    damaged = _footers(listing.join(read, "path", "left_anti")).where(~F.col("readable"))
+    return damaged.select(F.lit(feed).alias("feed"), F.nullif(F.regexp_extract("path", f"{partition_col}=[^/]+", 0), F.lit("")).alias("partition"))
+
+
 def landed_file_audit(spark: SparkSession, folder: str, partition_col: str) -> DataFrame:
     """One row per data file of a landed feed: partition, path, bytes, rows, readable.
 
@@ -384,8 +415,6 @@ def landed_file_audit(spark: SparkSession, folder: str, partition_col: str) -> D
     corrupt files; a listed file with no counted rows is either a valid empty file or an
     unreadable one, and only those suspects have their footers opened, inside tasks.
     """
-    import pandas as pd
-
     listing = (
         spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "false")
         .load(folder).select(F.col("path"), F.col("length").alias("bytes"), F.col(partition_col))
@@ -396,13 +425,7 @@ def landed_file_audit(spark: SparkSession, folder: str, partition_col: str) -> D
         .groupBy("path").agg(F.count(F.lit(1)).alias("rows"))
     )
     files = listing.join(counted, "path", "left")
-    suspects = files.where(F.col("rows").isNull()).select("path")
-
-    def check(batches):
-        for b in batches:
-            yield pd.DataFrame({"path": b["path"], "readable": _footer_readable(list(b["path"]))})
-
-    readable = suspects.mapInPandas(check, "path string, readable boolean")
+    readable = _footers(files.where(F.col("rows").isNull()))
     return files.join(readable, "path", "left").select(
         partition_col, "path", "bytes", F.coalesce("rows", F.lit(0)).alias("rows"),
         F.coalesce("readable", F.lit(True)).alias("readable"),

@@ -7,21 +7,24 @@ the raw scans, so Catalyst prunes columns and pushes filters all the way down.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from provena.plans import clean, marts, staging
-from provena.sources.feeds import read_table
+from provena.sources.feeds import read_table, scan_excluding
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, unreadable_files: Iterable[str] = ()):
+        """``unreadable_files`` names landing files that every scan leaves out."""
         self.spark = spark
         self.root = root
+        self.unreadable_files = list(unreadable_files)
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        return scan_excluding(read_table(self.spark, self.root, name), self.unreadable_files)
 
     # staging
     @cached_property
