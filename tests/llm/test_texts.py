@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_duplicates
 from provena.llm.bpe import decode_ids, encode_texts
-from provena.llm.language import fit_language_model, identify_languages
+from provena.llm.language import BUCKETS, LanguageModel, fit_language_model, identify_languages
 from provena.llm.line_dedup import dedup_lines
 from provena.llm.minhash_dedup import half_count, near_duplicates
 from provena.llm.packing import pack_documents
@@ -218,3 +218,15 @@ def test_empty_tables_give_empty_results(spark, docs):
     assert dedup_lines(none).count() == near_duplicates(none).count() == find_personal_data(none).count() == 0
     assert pack_documents(none, tokenizer("byte_bpe_50k.json"), 0).count() == 0
     assert identify_languages(docs, fit_language_model(none)).where("lang_pred <> 'und'").count() == 0
+
+
+def test_number_signs_are_no_letters():
+    model = LanguageModel(["en"], np.ones(BUCKETS), np.zeros((BUCKETS, 1)))
+    assert model.predict("½ ² 12 _") == ("und", 0.0) and model.predict("½ a") == ("en", 1.0)
+
+
+def test_small_sources_are_not_cut_into_crumbs(spark):
+    rows = [(k, "alpha beta gamma delta " * 50, "large") for k in range(100)] + [(1000 + k, "one two three four " * 20, "small") for k in range(5)]
+    pieces = pack_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), tokenizer("byte_bpe_50k.json"), end_id=0, window=1024)
+    small = pieces.where("doc_id >= 1000").select("doc_id", "length", "doc_tokens").collect()
+    assert sum(p.length for p in small) == sum({p.doc_id: p.doc_tokens for p in small}.values()) and len(small) <= 12
