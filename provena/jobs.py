@@ -405,10 +405,6 @@ def feed_manifest_build(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- continuous and incremental maintenance ------------------------------------------------
 
-# A replay of a whole change log merges this many extract days together; a daily schedule merges one.
-REPLAY_DAYS_PER_MERGE = 31
-
-
 def pos_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Land POS lines by landing day, then stage them as a stream, merging per micro-batch."""
     base = new_run_dir(spark, "pos-stream")
@@ -417,22 +413,21 @@ def pos_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reefer_stream_excursions(spark: SparkSession, root: str) -> DataFrame:
-    """Land telemetry by landing day, then keep daily excursion counts as it streams in."""
+    """Land telemetry by landing day, then count excursions per month as it streams in."""
     base = new_run_dir(spark, "reefer-stream")
     landing = build.land_feeds(spark, root, f"{base}/landing", ["reefer_readings"])["reefer_readings"]
-    counts = reefer_excursions.run_excursion_stream(spark, landing, f"{base}/readings", f"{base}/counts", f"{base}/checkpoint")
+    counts = reefer_excursions.run_excursion_stream(spark, landing, f"{base}/readings", f"{base}/checkpoint")
     return reefer_excursions.monthly_excursion_rates(counts, read_table(spark, root, "warehouse_master"))
 
 
-def orders_current_upsert(spark: SparkSession, root: str, days_per_merge: int = REPLAY_DAYS_PER_MERGE) -> DataFrame:
-    """Replay the order log into a current-orders table."""
-    return incremental.merge_order_changes(read_table(spark, root, "order_cdc"), new_run_dir(spark, "orders-upsert"), days_per_merge)
+def orders_current_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the order log, one extract day at a time, into the current orders."""
+    return incremental.merge_order_changes(read_table(spark, root, "order_cdc"), new_run_dir(spark, "orders-upsert"))
 
 
-def outlet_history_incremental(spark: SparkSession, root: str, days_per_merge: int = REPLAY_DAYS_PER_MERGE) -> DataFrame:
-    """Replay the outlet log into a type-2 history."""
-    base = new_run_dir(spark, "outlet-merge")
-    return incremental.merge_outlet_changes(read_table(spark, root, "outlet_cdc"), f"{base}/records", f"{base}/history", days_per_merge)
+def outlet_history_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the outlet log, one extract day at a time, into a type-2 history."""
+    return incremental.merge_outlet_changes(read_table(spark, root, "outlet_cdc"), new_run_dir(spark, "outlet-merge"))
 
 
 # ---- query surface -------------------------------------------------------------------------

@@ -1,96 +1,59 @@
-"""Merging change-log extracts day by day into current-state and history tables.
+"""Change logs kept day by day: each extract day has its own folder, and readers choose among the records.
 
-Extract days are processed in ascending order. Merged days are recorded in the table's own commit,
-so a restart resumes after the last finished day and a finished day is never merged again. A daily
-schedule merges one day at a time; ``days_per_merge`` lets a long backlog merge several days
-together, which ends in the same table: the highest sequence wins, or every record is kept.
+A day is written by replacing its whole folder in one move, so a folder that exists is a finished day. A restart goes on
+with the days that have none, and storing a day again changes nothing. No day touches the files of another:
+a day costs what it brings, however much is stored. Delete markers and late records stay in the log, so the order in
+which days arrive never decides the result.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provena.functions import timebase
-from provena.operators.cdc import latest_record
-from provena.plans.clean import conform_order_rows, outlet_history
-from provena.streaming.tables import BatchTable
+from provena.plans.clean import orders_current, outlet_history
 
-# Outlet records and history are stored in this many key buckets; a day's merge rewrites those it touches.
-HISTORY_BUCKETS = 64
 
+def stored_records(changes: DataFrame, path: str) -> DataFrame:
+    """The records at ``path``, with the columns of ``changes``; none if nothing is stored there yet."""
+    try:
+        return changes.sparkSession.read.schema(changes.schema).parquet(path).select(*changes.columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return changes.limit(0)
 
-def pending_days(changes: DataFrame, table: BatchTable) -> list[str]:
-    """Extract days present in ``changes`` and not yet merged into ``table``, ascending; 'None' for rows without one."""
-    merged = {day for batch in table.finished for day in batch.split(",")}
-    days = changes.select("extract_date").distinct().orderBy("extract_date").collect()
-    return [str(day) for (day,) in days if str(day) not in merged]
 
+def pending_days(changes: DataFrame, path: str) -> list[dt.date | None]:
+    """Extract days present in ``changes`` and not yet stored at ``path``, ascending; None for rows without one."""
+    new = changes.select("extract_date").distinct().subtract(stored_records(changes, path).select("extract_date"))
+    return [day for (day,) in new.orderBy("extract_date").collect()]
 
-def _pending_merges(changes: DataFrame, table: BatchTable, days_per_merge: int) -> Iterator[tuple[str, DataFrame]]:
-    """The name and rows of each merge to do."""
-    days = pending_days(changes, table)
-    for start in range(0, len(days), days_per_merge):
-        batch = days[start:start + days_per_merge]
-        dated = [dt.date.fromisoformat(day) for day in batch if day != "None"]
-        wanted = F.col("extract_date").isin(dated)
-        yield ",".join(batch), changes.where(wanted if len(dated) == len(batch) else wanted | F.col("extract_date").isNull())
 
+def store_extract_days(changes: DataFrame, path: str) -> DataFrame:
+    """Store each pending extract day in turn; returns all records stored so far."""
+    for day in pending_days(changes, path):
+        (
+            changes.where(F.col("extract_date").eqNullSafe(F.lit(day)))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("extract_date").parquet(path)
+        )
+    return stored_records(changes, path)
 
-# ---- current orders ------------------------------------------------------------------------
 
-def _order_month(changes: DataFrame) -> DataFrame:
-    return changes.withColumn("_order_month", F.trunc(timebase.as_date("order_date"), "month"))
+def merge_order_changes(changes: DataFrame, path: str) -> DataFrame:
+    """Add each pending extract day's order changes to the log at ``path``; returns the live orders.
 
-
-def order_state_table(changes: DataFrame, path: str) -> BatchTable:
-    return BatchTable(changes.sparkSession, path, _order_month(changes).schema, "_order_month")
-
-
-def merge_order_changes(changes: DataFrame, path: str, days_per_merge: int = 1) -> DataFrame:
-    """Merge each pending extract day's order changes into the state at ``path``; returns the live orders.
-
-    The state keeps, per order, the record with the highest sequence seen so far, delete
-    markers included, so a lower-sequence record arriving later never revives a deleted order.
-    State is partitioned by order month, as changes mostly concern recent orders.
+    The highest sequence of an order wins wherever it lies, so a lower one that lands later never revives a deleted order.
     """
-    state = order_state_table(changes, path)
-    for days, new in _pending_merges(changes, state, days_per_merge):
-        state.merge(days, _order_month(new), lambda rows: latest_record(rows, ["order_number"], "__seq"), ["order_number"])
-    live = state.rows().where(F.col("__op").isNull() | (F.col("__op") != "D"))
-    return conform_order_rows(live)
-
-
-# ---- outlet history -------------------------------------------------------------------------
-
-def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("_bucket", F.pmod(F.xxhash64("outlet_code"), F.lit(buckets)).cast("int"))
+    return orders_current(store_extract_days(changes, path))
 
 
-def merge_outlet_changes(
-    changes: DataFrame, records_path: str, history_path: str, days_per_merge: int = 1, buckets: int = HISTORY_BUCKETS
-) -> DataFrame:
-    """Merge each pending extract day's outlet changes into the stored records and history; returns the history.
+def merge_outlet_changes(changes: DataFrame, path: str) -> DataFrame:
+    """Add each pending extract day's outlet changes to the log at ``path``; returns the history.
 
-    Every record is kept (deletes included), because a late record may fall between existing
-    versions and split them; history is then rebuilt for the key buckets the day touched.
-    ``buckets`` must stay the same for a table's lifetime.
+    A record that lands late falls between the versions around it and splits them.
     """
-    spark = changes.sparkSession
-    changes = _bucketed(changes, buckets)
-    records = BatchTable(spark, records_path, changes.schema, "_bucket")
-    history = BatchTable(spark, history_path, _bucketed(outlet_history(changes), buckets).schema, "_bucket")
-
-    def update_history() -> None:
-        for days, touched in records.finished.items():
-            if days not in history.finished:
-                history.replace(days, _bucketed(outlet_history(records.rows(touched)), buckets), touched)
-
-    update_history()  # an earlier run may have stopped between the two tables
-    for days, new in _pending_merges(changes, records, days_per_merge):
-        records.merge(days, new, lambda rows: rows)
-        update_history()
-    return history.rows().drop("_bucket")
+    return outlet_history(store_extract_days(changes, path))

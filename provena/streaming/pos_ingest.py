@@ -1,48 +1,24 @@
-"""Continuous POS staging: landed files are read as a stream and merged per micro-batch.
+"""Continuous POS staging: landed files are read as a stream, and conformed lines are appended as they land.
 
-The staging table is partitioned by business date, and a re-sent line lands in the partition
-of its original sale, so each micro-batch rewrites only the few dates it touches. The pick
-among a key's rows is the staging rule (earliest sale time, landing day, landing file), which
-is order-free, so the final table equals staging the whole feed at once.
+Spark's checkpoint and the log that its file sink keeps beside the rows make a restart exact: nothing is lost or
+stored twice. A line sent again on a later day is one more stored row, and readers keep one row per line key. The pick is
+the staging rule (earliest sale time, landing day, landing file), which is order-free, so the
+result equals staging the whole feed at once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from provena.plans.staging import POS_KEY, STAGED_POS_COLUMNS, conform_pos_lines, dedup_pos_lines
+from provena.plans.staging import STAGED_POS_COLUMNS, conform_pos_lines, dedup_pos_lines
 from provena.sources.schemas import POS_LINES
-from provena.streaming.tables import BatchTable
-
-
-def staged_pos_table(spark: SparkSession, path: str) -> BatchTable:
-    schema = conform_pos_lines(spark.createDataFrame([], POS_LINES)).select(*STAGED_POS_COLUMNS).schema
-    return BatchTable(spark, path, schema, "business_date")
+from provena.streaming.landed import append_landed
 
 
 def ingest_pos_stream(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_dir: str, files_per_trigger: int = 256) -> DataFrame:
-    """Run the stream over every file landed so far, stop (``availableNow``) and return the table's rows.
+    """Append the lines of every file landed since the last run and return the staged lines.
 
-    Progress is kept in ``checkpoint_dir``: a restart resumes after the last finished batch, and a
-    batch repeated after a failure is passed over if the table already has it. Both folders belong
-    together: a new checkpoint needs a new table. Files of either layout are read with the
-    superset schema, aligned by name.
+    Files of either layout are read with the superset schema, aligned by name.
     """
-    source = (
-        spark.readStream.schema(POS_LINES)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )
-    table = staged_pos_table(spark, table_path)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(str(batch_id), conform_pos_lines(batch), dedup_pos_lines, POS_KEY)
-
-    query = (
-        source.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return table.rows()
+    conform = lambda raw: conform_pos_lines(raw).select(*STAGED_POS_COLUMNS)
+    return dedup_pos_lines(append_landed(spark, POS_LINES, landing_dir, conform, table_path, checkpoint_dir, files_per_trigger))

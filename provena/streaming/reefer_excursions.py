@@ -1,9 +1,8 @@
 """Continuous cold-chain excursion counts from telemetry landing over time.
 
-Staged readings are kept per reading day, exact repeats once: copies are equal in every column, so
-they meet in one day. Each micro-batch rewrites the days it brings readings for and counts just
-those again, so a late reading is counted in its own month and a repeated batch counts nothing
-twice. Months are sums of the daily counts, which are stored by month to keep their files few.
+Conformed readings are appended as they land, in folders by the month of their corrected time. Exact repeats are equal in every
+column, so copies from different batches meet in one month and are counted once when the counts are
+read. A late reading is counted in its own month.
 """
 
 from __future__ import annotations
@@ -15,39 +14,29 @@ from provena.functions import timebase
 from provena.functions.exact import pct
 from provena.functions.units import above_band, below_band
 from provena.operators.aggregates import count_where
-from provena.operators.cdc import latest_record
 from provena.operators.dedup import distinct_rows
 from provena.plans.staging import STAGED_REEFER_COLUMNS, conform_reefer_readings
 from provena.sources.schemas import REEFER_READINGS
-from provena.streaming.tables import BatchTable
+from provena.streaming.landed import append_landed
 
 
-def _by_day(raw: DataFrame) -> DataFrame:
-    return conform_reefer_readings(raw).select(*STAGED_REEFER_COLUMNS).withColumn("reading_day", F.to_date("reading_ts_utc"))
+def _by_month(raw: DataFrame) -> DataFrame:
+    return conform_reefer_readings(raw).select(*STAGED_REEFER_COLUMNS, timebase.month_start("reading_ts_utc").alias("month"))
 
 
-def daily_counts(readings: DataFrame) -> DataFrame:
-    """Readings, above- and below-band counts per warehouse, vendor and UTC day."""
-    return readings.groupBy("warehouse_code", "telemetry_vendor", "reading_day").agg(
+def monthly_counts(readings: DataFrame) -> DataFrame:
+    """Readings, above- and below-band counts per warehouse, vendor and UTC month; exact repeats count once."""
+    return distinct_rows(readings).groupBy("warehouse_code", "telemetry_vendor", "month").agg(
         F.count("temp_c").alias("readings"),
         count_where(above_band("temp_c")).alias("excursion_readings"),
         count_where(below_band("temp_c")).alias("below_band_readings"),
     )
 
 
-def _counted(readings: DataFrame, batch_id: int) -> DataFrame:
-    """Daily counts as stored: with their month and the batch that counted them."""
-    return daily_counts(readings).select("*", F.lit(batch_id).cast("long").alias("batch"), timebase.month_start("reading_day").alias("month"))
-
-
-def _newest(counts: DataFrame) -> DataFrame:
-    return latest_record(counts, ["warehouse_code", "telemetry_vendor", "reading_day"], "batch")
-
-
 def monthly_excursion_rates(counts: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Excursion rates per warehouse name, vendor and UTC month from daily counts."""
-    named = counts.drop("month").join(warehouses.select("warehouse_code", "warehouse_name"), "warehouse_code", "left")
-    totals = named.groupBy("warehouse_name", "telemetry_vendor", timebase.month_start("reading_day").alias("month")).agg(
+    """Excursion rates per warehouse name, vendor and UTC month from the monthly counts."""
+    named = counts.join(warehouses.select("warehouse_code", "warehouse_name"), "warehouse_code", "left")
+    totals = named.groupBy("warehouse_name", "telemetry_vendor", "month").agg(
         *[F.sum(c).alias(c) for c in ("readings", "excursion_readings", "below_band_readings")]
     )
     return totals.select(
@@ -58,30 +47,7 @@ def monthly_excursion_rates(counts: DataFrame, warehouses: DataFrame) -> DataFra
 
 
 def run_excursion_stream(
-    spark: SparkSession, landing_dir: str, readings_path: str, counts_path: str, checkpoint_dir: str, files_per_trigger: int = 256
+    spark: SparkSession, landing_dir: str, readings_path: str, checkpoint_dir: str, files_per_trigger: int = 256
 ) -> DataFrame:
-    """Run the stream over every file landed so far, stop and return the daily counts.
-
-    The three folders belong together: a restart with the same ones resumes after the last
-    finished batch.
-    """
-    source = spark.readStream.schema(REEFER_READINGS).option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir)
-    empty = _by_day(spark.createDataFrame([], REEFER_READINGS))
-    readings = BatchTable(spark, readings_path, empty.schema, "reading_day")
-    counts = BatchTable(spark, counts_path, _counted(empty, 0).schema, "month")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        name = str(batch_id)
-        if name in counts.finished:
-            return
-        readings.merge(name, _by_day(batch), distinct_rows)
-        counts.merge(name, _counted(readings.rows(readings.finished[name]), batch_id), _newest)
-
-    query = (
-        source.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return counts.rows()
+    """Append the readings of every file landed since the last run and return the monthly counts."""
+    return monthly_counts(append_landed(spark, REEFER_READINGS, landing_dir, _by_month, readings_path, checkpoint_dir, files_per_trigger, ["month"]))

@@ -13,7 +13,6 @@ from provena.plans.warehouse import Warehouse
 from provena.sources.schemas import OUTLET_CDC, ORDER_CDC, POS_LINES
 from provena.sources.sinks import write_partitioned
 from provena.streaming import incremental, pos_ingest
-from provena.streaming.tables import BatchTable
 
 D = dt.date
 
@@ -105,9 +104,9 @@ def test_order_merge_resumes_and_replays_without_change(spark):
         dict(order_number="Y", __op="I", __op_ts="2025-01-02T00:00:00Z", __seq=2, order_date="2025-01-02", order_status="CREATED", extract_date=D(2025, 1, 2)),
         dict(order_number="Y", __op="U", __op_ts="2025-01-03T00:00:00Z", __seq=3, order_date="2025-02-02", order_status="PICKED", extract_date=D(2025, 1, 3)),
     ])
-    path = scratch()
+    path = f"{scratch()}/orders"
     incremental.merge_order_changes(log.where(F.col("extract_date") <= D(2025, 1, 2)), path)
-    assert incremental.pending_days(log, incremental.order_state_table(log, path)) == ["2025-01-03"]
+    assert incremental.pending_days(log, path) == [D(2025, 1, 3)]
     got = incremental.merge_order_changes(log, path)
     assert same_rows(got, clean.orders_current(log))
     assert [r.order_number for r in got.collect()] == ["Y"]
@@ -115,25 +114,26 @@ def test_order_merge_resumes_and_replays_without_change(spark):
     assert sorted(incremental.merge_order_changes(log, path).inputFiles()) == files
 
 
-def test_stopped_batch_leaves_the_table_as_it_was(spark):
-    path = scratch()
-    rows = lambda *pairs: spark.createDataFrame(list(pairs), "x int, day date")
-    a, b = D(2025, 1, 1), D(2025, 1, 2)
-    open_table = lambda: BatchTable(spark, path, rows((0, a)).schema, "day")
-    content = lambda table: sorted((r.x, str(r.day)) for r in table.rows().collect())
-    table = open_table()
-    table.merge("first", rows((1, a), (2, b), (3, None)), lambda df: df)
-    before = table.rows([str(b)]).inputFiles()
-    # A batch that wrote its rows but was stopped before its commit: made by hand here.
-    rows((9, a), (9, b)).write.partitionBy("day").parquet(f"{path}/data/commit=2")
-    assert content(open_table()) == [(1, "2025-01-01"), (2, "2025-01-02"), (3, "None")]
-    table = open_table()
-    table.merge("second", rows((4, a)), lambda df: df)
-    table.merge("second", rows((4, a)), lambda df: df)
-    assert content(table) == content(open_table()) == [(1, "2025-01-01"), (2, "2025-01-02"), (3, "None"), (4, "2025-01-01")]
-    assert table.rows([str(b)]).inputFiles() == before
-    table.replace("third", rows((0, a)).where("x > 0"), [str(a)])
-    assert content(open_table()) == [(2, "2025-01-02"), (3, "None")]
+def test_interrupted_day_is_stored_again(spark):
+    one, two = D(2025, 1, 1), D(2025, 1, 2)
+    log = _orders(spark, [
+        dict(order_number="X", __op="I", __seq=1, extract_date=one), dict(order_number="Y", __op="I", __seq=2, extract_date=two),
+        dict(order_number="Z", __op="I", __seq=3, extract_date=None),
+    ])
+    path = f"{scratch()}/orders"
+    incremental.store_extract_days(log.where(F.col("extract_date") == one), path)
+    # What a write leaves that stopped before its day was moved into place: made by hand here.
+    log.where(F.col("extract_date") == two).write.parquet(f"{path}/.spark-staging-stopped/extract_date={two}")
+    assert incremental.pending_days(log, path) == [None, two]
+    assert same_rows(incremental.store_extract_days(log, path), log)
+    assert incremental.pending_days(log, path) == []
+
+
+def test_empty_inputs_give_empty_tables(spark):
+    run = scratch()
+    assert incremental.merge_order_changes(_orders(spark, []), f"{run}/orders").count() == 0
+    write_partitioned(_pos_rows(spark, []), f"{run}/landing", "ingest_date")
+    assert pos_ingest.ingest_pos_stream(spark, f"{run}/landing", f"{run}/table", f"{run}/checkpoint").count() == 0
 
 
 def test_outlet_merge_splits_versions_for_late_records(spark):
@@ -148,7 +148,7 @@ def test_outlet_merge_splits_versions_for_late_records(spark):
     log = spark.createDataFrame(rows, OUTLET_CDC)
     run = scratch()
     for _ in range(2):  # the second run finds every day finished
-        assert same_rows(incremental.merge_outlet_changes(log, f"{run}/records", f"{run}/history"), clean.outlet_history(log))
+        assert same_rows(incremental.merge_outlet_changes(log, f"{run}/records"), clean.outlet_history(log))
 
 
 def test_metrics_on_built_layers_equal_metrics_on_raw(spark, small_root):
