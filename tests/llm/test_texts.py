@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import drop_near_duplicates
+from corpus_pipeline import drop_near_duplicates, redact_personal_data
 from provena.llm.bpe import decode_ids, encode_texts
 from provena.llm.language import BUCKETS, LanguageModel, fit_language_model, identify_languages
 from provena.llm.line_dedup import dedup_lines
@@ -172,11 +172,9 @@ def test_personal_data_equals_plain_patterns(spark):
     for row in found:
         text = texts[row.doc_id] if row.doc_id not in (6,) else ""  # the plain email pattern takes quadratic time there
         expected = [(k, m.start(), m.end(), m[0]) for k, (p, ok) in kinds.items() for m in re.finditer(p, text or "") if ok(m[0])]
-        # Words beside a value that no other text has give it away.
-        expected += [("word", m.start(), m.end(), m[0]) for m in re.finditer(r"\b(?:é|ip|and)\b", text or "")]
         assert [tuple(s) for s in row.spans] == expected
     redacted = {r.doc_id: r.redacted for r in found}
-    assert redacted[0] == " [email][email], [email][email]" and redacted[4] is None and redacted[5] == ""
+    assert redacted[0] == "é [email][email], [email][email]" and redacted[4] is None and redacted[5] == ""
 
 
 def test_words_that_give_a_value_away_are_found(spark):
@@ -200,6 +198,20 @@ def test_short_and_distant_words_give_values_away(spark):
     assert text == f" wrote. {filler} [email]"
 
 
+def test_long_contact_list_loses_names_and_keeps_ordinary_words(spark):
+    # A made-up contact list: every name and address occurs in it alone, and so do ordinary rare words.
+    letters = lambda k: "".join(chr(97 + int(digit)) for digit in f"{k:06d}")
+    lines = [f"{letters(k)}son, plain{letters(k)}: {letters(k)}son@mail.example or +41 44 555 {k:04d}" for k in range(4000)]
+    rows = [(0, "\n".join(lines)), (2, None)] + [(k, f"nothing to see here {k}") for k in range(3, 300)]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id int, text string"))
+    texts = {r.doc_id: r for r in found.select("doc_id", F.size("spans").alias("n"), redact(F.col("text"), F.col("spans")).alias("text")).collect()}
+    expected = "\n".join(f", plain{letters(k)}: [email] or [phone]" for k in range(4000))
+    assert texts[0].text == expected and texts[0].n == 16_000  # the name in the address is a find of its own
+    stage = redact_personal_data(spark, spark.createDataFrame(rows[:2], "doc_id int, text string").withColumn("n_chars", F.lit(0)), "")
+    assert {(r.text, r.n_chars) for r in stage.collect()} == {(expected, len(expected)), (None, None)}
+    assert texts[2].n == 0 and texts[2].text is None and texts[5].text == "nothing to see here 5"
+
+
 def test_language_on_held_out_texts(spark):
     words = {"en": "the of and with this that house water is", "de": "der die und nicht haus wasser ist ein mit", "fr": "le la les avec maison eau est une pas"}
     draw = np.random.default_rng(1)
