@@ -112,6 +112,7 @@ def _link_counts(members: DataFrame, threshold: float) -> DataFrame:
     members = stored(members.select("id", "component", scaled("vector").alias("unit")), "members")
     axes = members.select("component", F.posexplode("unit").alias("axis", "value")).groupBy("component", "axis").agg(F.avg("value").alias("value"))
     centres = axes.groupBy("component").agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"))
+    centres = stored(centres, "centres")  # a join of two plain tables lets Spark split a very large component
     product = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
     cosine = product("unit", "centre") / F.sqrt(product("centre", "centre"))
     near = F.coalesce(cosine > math.cos(math.acos(threshold) / 2) + 1e-9, F.lit(False))

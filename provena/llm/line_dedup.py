@@ -21,6 +21,9 @@ from provena.llm.scratch import stored
 BLANKS = b" \t\n\x0b\x0c\r"
 SEGMENT_BITS = 20
 POSITIONS_HELD = 4_000_000
+# Filters take 16 MB at least and 256 MB at most.
+FEWEST_BITS, MOST_BITS = 27, 31
+BITS_PER_LINE = 4
 
 
 def line_digests(text: str | None, min_chars: int) -> list[bytes | None]:
@@ -100,21 +103,29 @@ def seen_twice(docs: DataFrame, text_col: str, min_chars: int, filter_bits: int)
     return bits.reshape(-1)
 
 
+def bits_for(lines: int) -> int:
+    """The power of two of filter bits that leaves few single lines suspected."""
+    return min(max((BITS_PER_LINE * lines - 1).bit_length(), FEWEST_BITS), MOST_BITS)
+
+
 def dedup_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 10, filter_bits: int = 27
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 10, filter_bits: int | None = None
 ) -> DataFrame:
     """Keep a repeated line only in the document with the smallest id among those that hold it.
 
     Lines end at ``\\n`` and are compared without blanks at their ends and with A-Z in lower case;
     keys under ``min_chars`` characters are always kept. Within the keeping document every copy stays.
 
-    The filters have ``2**filter_bits`` bits each (16 MB by default, the only data broadcast). With more
-    lines than that they suspect more of them, which costs shuffle but never changes the result.
+    The filters have ``2**filter_bits`` bits each, by default at least four for every line up to 256 MB; one is broadcast,
+    and no other data. With more lines they suspect more of them, which costs shuffle but never changes the result.
 
     Returns all columns, with the remaining text, and ``n_lines`` (before) and ``n_dropped``; these
     two replace columns of the same name. A null text is one empty line and stays null. Rows with
     the same id count as one document; rows without an id lose no line and take none from others.
     """
+    if filter_bits is None:
+        breaks = F.length(text_col) - F.length(F.replace(F.col(text_col), F.lit("\n"), F.lit("")))
+        filter_bits = bits_for(docs.agg(F.sum(F.coalesce(breaks, F.lit(0)) + 1)).first()[0] or 0)
     bits = docs.sparkSession.sparkContext.broadcast(seen_twice(docs.where(F.col(id_col).isNotNull()), text_col, min_chars, filter_bits))
 
     def suspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -99,6 +99,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url", html_c
 
     The most specific rule that fits decides; ``rule`` is null where none does, and the words of host and path
     decide. A URL without known words gets the more frequent verdict, and ``allow`` if no rule fits any URL.
+    A null URL has an empty host and path, so no rule and no words. Repeated rows all stay, and each counts in the statistics.
     """
     host, path = url_parts(F.col(url_col))
     parsed = pages.withColumns({"host": host, "path": path})
@@ -106,8 +107,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url", html_c
     parsed = parsed.withColumn("__ruled", ruled) if rules else parsed.withColumn("__ruled", F.lit(None).cast("struct<rule:string,verdict:string>"))
 
     segmented = stored(host_words(parsed, pages.select(F.col(html_col).cast("string").alias("html"))), "host-words")
-    # Many URLs share their words: each distinct set is counted and scored once.
-    spoken = F.array_remove(F.array_distinct(F.split(F.lower("path"), r"[^\p{L}]+")), "")
+    # Many URLs share their words: each distinct list is counted and scored once. A repeated word counts as often as it is said.
+    spoken = F.array_remove(F.split(F.lower("path"), r"[^\p{L}]+"), "")
     urls = parsed.select("host", spoken.alias("said"), F.col("__ruled.verdict").alias("verdict")).groupBy("host", "said").agg(
         F.count_if(F.col("verdict") == "allow").alias("allow"), F.count_if(F.col("verdict") == "block").alias("block")
     )
@@ -118,6 +119,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url", html_c
     sums = learned.agg(F.sum("allow").alias("all_allow"), F.sum("block").alias("all_block"), F.count("*").alias("known"))
     share = lambda n, total: F.log((F.col(n) + 1) / (F.col(total) + F.col("known")))
     weights = learned.join(F.broadcast(sums)).select("token", (share("allow", "all_allow") - share("block", "all_block")).alias("weight"))
+    weights = stored(weights, "word-weights")  # a join of two plain tables lets Spark split a very common word
     scores = tokens.select("host", "said", "token").join(weights, "token").groupBy("host", "said").agg(F.sum("weight").alias("weight"))
     prior = urls.agg(F.log((F.coalesce(F.sum("allow"), F.lit(0)) + 1) / (F.coalesce(F.sum("block"), F.lit(0)) + 1)).alias("prior"))
     verdicts = urls.select("host", "said").join(scores, ["host", "said"], "left").join(F.broadcast(prior)).select(

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import drop_near_duplicates, redact_personal_data
 from provena.llm.bpe import decode_ids, encode_texts
 from provena.llm.language import BUCKETS, LanguageModel, fit_language_model, identify_languages
-from provena.llm.line_dedup import dedup_lines
+from provena.llm.line_dedup import bits_for, dedup_lines
 from provena.llm.minhash_dedup import half_count, near_duplicates
 from provena.llm.packing import pack_documents
 from provena.llm.privacy import find_personal_data, redact
@@ -57,11 +57,15 @@ def test_repeated_lines_stay_in_the_first_document_only(docs):
         kept = [line for line in lines if i is None or min(holders[key(line)], default=i) == i]
         expected.append((i, len(lines), len(lines) - len(kept), "\n".join(kept)))
     # Tiny filters suspect nearly every line; the result must not change.
-    for bits in (27, 20):
+    for bits in (None, 20):
         result = dedup_lines(docs, filter_bits=bits).select("doc_id", "n_lines", "n_dropped", F.coalesce("text", F.lit("")))
         assert counted(result.collect()) == counted(expected)
 
 
+def test_line_filters_grow_with_the_lines_up_to_a_bound():
+    assert [bits_for(n) for n in (0, 1000, 1 << 25, (1 << 25) + 1, 1 << 28, 1 << 40)] == [27, 27, 27, 28, 30, 31]
+
+
 def test_near_duplicates_equal_all_pairs(docs):
     sets = {}
     for i, text in TEXTS:

@@ -1,5 +1,8 @@
 """Vector search and deduplication against brute force, and URL rules by hand."""
 
+import collections
+import math
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -111,3 +114,17 @@ def test_rules_decide_first_and_words_decide_the_rest(spark):
     assert found[6][:3] == found[7][:3] == found[8][:3] == ("", "", None) and found[9][:3] == ("notcom", "", None) and found[10][2] == "com/"
     assert len(found) == len(urls) and {v for *_, v in found.values()} == {"allow", "block"}
     assert judge_urls(pages.where("false"), rules).count() == 0
+
+
+def test_url_words_are_scored_as_naive_bayes_scores_them(spark):
+    # Made-up URLs: rules decide the first ones, and their words, repeats included, decide the others. Hosts of digits have no words.
+    urls = ["http://1.1/tea/tea/news", "http://1.1/tea/casino", "http://2.2/casino/win", "http://2.2/win/win/tea"]
+    asked = ["http://3.3/tea/win/win", "http://3.3/tea/tea/win", "http://3.3/casino/news", "http://3.3/", None, "http://3.3/tea/win/win"]
+    pages = spark.createDataFrame([(k, url, None) for k, url in enumerate(urls + asked)], "page_id int, url string, html string")
+    said = lambda url: [word for word in (url or "").split("/")[3:] if word]
+    allow, block = (collections.Counter(word for url in part for word in said(url)) for part in (urls[:2], urls[2:]))
+    share = lambda word, words: math.log((words[word] + 1) / (words.total() + len(allow | block)))
+    score = lambda url: sum(share(word, allow) - share(word, block) for word in said(url))
+    found = {r.page_id: r.verdict for r in judge_urls(pages, [Rule("allow", "1.1", "/"), Rule("block", "2.2", "/")]).collect()}
+    assert [found[4 + k] for k in range(len(asked))] == ["allow" if score(url) >= 0 else "block" for url in asked]
+    assert found[4] == "block" and found[5] == "allow"
