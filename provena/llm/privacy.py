@@ -172,8 +172,17 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.9, id_col: str = "d
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = revealing_words(docs.select(F.col(id_col).alias("id"), text.alias("text")), threshold).withColumnsRenamed({"id": "__id", "words": "__words"})
-    extra = F.when(F.col("__words").isNotNull(), _labelled("word", spoken_among(text, F.col("__words")))).otherwise(F.array().cast(LABELLED))
-    return docs.join(words, docs[id_col] == words["__id"], "left").withColumn("spans", F.concat(personal_spans(text), extra)).drop("__id", "__words")
+    # Only rows with values have revealing words, and so do rows that share an id with them. These are few, if any: the
+    # other rows, which are most of a corpus, then stay where they are.
+    holds = F.size(personal_spans(text)) > 0
+    holding, others = docs.where(holds), docs.where(~holds)
+    shared = stored(words.join(others.select(F.col(id_col).alias("__id")), "__id", "left_semi"), "shared-ids")
+
+    def with_spans(rows: DataFrame, words: DataFrame, values: Column) -> DataFrame:
+        extra = F.when(F.col("__words").isNotNull(), _labelled("word", spoken_among(text, F.col("__words")))).otherwise(F.array().cast(LABELLED))
+        return rows.join(words, rows[id_col] == words["__id"], "left").withColumn("spans", F.concat(values, extra)).drop("__id", "__words")
+
+    return with_spans(holding, words, personal_spans(text)).union(with_spans(others, shared, F.array().cast(LABELLED)))
 
 
 def redact(text: Column, spans: Column) -> Column:

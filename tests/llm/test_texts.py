@@ -216,6 +216,33 @@ def test_long_contact_list_loses_names_and_keeps_ordinary_words(spark):
     assert texts[2].n == 0 and texts[2].text is None and texts[5].text == "nothing to see here 5"
 
 
+def shuffled_rows(plan) -> int:
+    """Rows that the shuffles of an executed plan wrote."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_rows(plan.children().apply(k)) for k in range(plan.children().size()))
+
+
+def test_texts_without_personal_data_are_not_shuffled(spark):
+    # Made-up: 300 texts name the owner of an address, 3,000 hold nothing personal, and one of these shares its id with an owner's.
+    name = lambda k: "".join(chr(97 + int(digit)) for digit in f"{k:03d}") + "son"
+    rows = [(k, f"{name(k)} wrote from {name(k)}@mail.example") for k in range(300)] + [(k, "nothing to see here") for k in range(300, 3300)]
+    rows.append((7, f"ask {name(7)} or {name(8)}"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2500")
+    try:
+        found = find_personal_data(spark.createDataFrame(rows, "doc_id int, text string"))
+        words = collections.Counter((r.doc_id, s.value) for r in found.collect() for s in r.spans if s.kind == "word")
+        assert shuffled_rows(found._jdf.queryExecution().executedPlan()) <= 600
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert words == {(k, name(k)): 3 if k == 7 else 2 for k in range(300)}
+
+
 def test_language_on_held_out_texts(spark):
     words = {"en": "the of and with this that house water is", "de": "der die und nicht haus wasser ist ein mit", "fr": "le la les avec maison eau est une pas"}
     draw = np.random.default_rng(1)
