@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from provena.llm.tokens import byte_letters, split_pieces
 
 CACHED_PIECES = 400_000
+CACHED_WORDS = 400_000
 ROWS_AT_ONCE = 256
 NO_MERGE = 1 << 40
 SHORT_WORD = 256
@@ -52,6 +53,7 @@ class RankArrayCodec:
         self._special_text = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")") if self._special else None
         self._names = {number: token for token, number in [*vocab.items(), *self._special.items()]}
         self._known: dict[str, tuple[int, ...]] = {}
+        self._merged_words: dict[str, tuple[int, ...]] = {}
 
     def encode(self, text: str) -> list[int]:
         pieces = split_pieces(text, self._lowers)
@@ -69,6 +71,7 @@ class RankArrayCodec:
 
     def _piece(self, piece: str) -> tuple[int, ...]:
         ids: list[int] = []
+        seen = True
         for part in self._special_text.split(piece) if self._special_text else [piece]:
             if part in self._special:
                 ids.append(self._special[part])
@@ -77,11 +80,21 @@ class RankArrayCodec:
                 # Letters are lowered one by one: a sigma at a word's end stays an ordinary one.
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             for word in self._words.findall(part):
-                ids += self._merge(word)
-        if len(self._known) < CACHED_PIECES:
+                merged = self._merged_words.get(word)
+                if merged is None:
+                    seen, merged = False, self._new_word(word)
+                ids += merged
+        # Words that occur once would fill the memory for pieces: a piece is kept when its words have been seen before.
+        if seen and len(self._known) < CACHED_PIECES:
             self._known[piece] = tuple(ids)
         return tuple(ids)
 
+    def _new_word(self, word: str) -> tuple[int, ...]:
+        if len(self._merged_words) >= CACHED_WORDS:
+            self._merged_words.clear()
+        merged = self._merged_words[word] = tuple(self._merge(word))
+        return merged
+
     def _merge(self, word: str) -> list[int]:
         letters = [self._letters[value] for value in word.encode()]
         letters[-1] += self._end
@@ -132,12 +145,13 @@ def codec(path: str) -> RankArrayCodec:
 
 
 def encode_texts(
-    docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False
+    docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False, as_array: bool = False
 ) -> DataFrame:
     """Ids of every whole text: ``id_col`` and ``ids`` (little-endian unsigned 32-bit bytes).
 
     ``vocabulary`` is a path that every executor can open. A null text has no ids. One row for each input row.
-    With ``decode``, the same pass also turns the ids back into text (``decoded``).
+    With ``decode``, the same pass also turns the ids back into text (``decoded``). With ``as_array``, ``ids`` is an
+    array of numbers, which column expressions can read without a second Python worker beside each task.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,13 +160,13 @@ def encode_texts(
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
                 ids = [coder.encode(text.as_py() or "") for text in part.column(1)]
-                coded = pa.array([np.array(row, "<u4").tobytes() for row in ids], pa.binary())
+                coded = pa.array(ids, pa.list_(pa.int32())) if as_array else pa.array([np.array(row, "<u4").tobytes() for row in ids], pa.binary())
                 decoded = [pa.array(map(coder.decode, ids), pa.string())] if decode else []
                 yield pa.RecordBatch.from_arrays([part.column(0), coded, *decoded], [id_col, "ids", "decoded"][: 2 + decode])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, F.col(text_col)).mapInArrow(
-        encode, f"`{id_col}` {kind}, ids binary" + ", decoded string" * decode
+        encode, f"`{id_col}` {kind}, ids {'array<int>' if as_array else 'binary'}" + ", decoded string" * decode
     )
 
 

@@ -7,8 +7,6 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,16 +47,11 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every text encoded and decoded again: token count and digests of the ids and of the decoded text."""
-
-    @F.pandas_udf("string")
-    def decimals(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda raw: " ".join(map(str, np.frombuffer(raw, "<u4").tolist())))
-
-    vocabulary = tokenizer_file("word_bpe_49k.json")
-    coded = encode_texts(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary, decode=True)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    coded = encode_texts(docs, tokenizer_file("word_bpe_49k.json"), decode=True, as_array=True)
+    decimals = F.array_join(F.col("ids").cast("array<string>"), " ")
     return coded.select(
-        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2(decimals("ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(decimals, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
 

@@ -1,6 +1,7 @@
 """Text operators against plain-Python versions, on small rows that include odd ones."""
 
 import collections
+import hashlib
 import os
 import re
 
@@ -16,6 +17,7 @@ from provena.llm.line_dedup import bits_for, dedup_lines
 from provena.llm.minhash_dedup import half_count, near_duplicates
 from provena.llm.packing import pack_documents
 from provena.llm.privacy import find_personal_data, redact
+from provena.llm.queries import bpe_round_trip
 from provena.llm.token_files import read_token_files, write_token_files
 from provena.session import new_run_dir
 
@@ -109,6 +111,18 @@ def test_codec_equals_the_library_and_round_trips(docs):
             assert counted((r.doc_id, bytes(r.ids), r.decoded) for r in result.collect()) == counted(expected)
 
 
+def test_round_trip_needs_one_python_worker_a_task(spark, docs):
+    folder = new_run_dir(spark, "test-round-trip")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    found = bpe_round_trip(spark, folder)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+    library, sha = Tokenizer.from_file(tokenizer("word_bpe_49k.json")), lambda text: hashlib.sha256(text.encode()).hexdigest()
+    coded = [(i, library.encode(text or "", add_special_tokens=False).ids) for i, text in TEXTS]
+    expected = [(i, len(ids), sha(" ".join(map(str, ids))), sha(library.decode(ids, skip_special_tokens=False))) for i, ids in coded]
+    assert counted(found.collect()) == counted(expected)
+
+
 def test_token_files_read_back_what_was_written(spark, docs):
     path = new_run_dir(spark, "test-tokens")
     write_token_files(docs, tokenizer("word_bpe_49k.json"), path, end_id=1)
