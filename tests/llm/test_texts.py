@@ -6,11 +6,12 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import drop_near_duplicates, redact_personal_data
+from corpus_pipeline import drop_near_duplicates, drop_repeated_lines, keep_clear_languages, pack_sequences, redact_personal_data
 from provena.llm.bpe import decode_ids, encode_texts
 from provena.llm.language import BUCKETS, LanguageModel, fit_language_model, identify_languages
 from provena.llm.line_dedup import bits_for, dedup_lines
@@ -287,3 +288,19 @@ def test_small_sources_are_not_cut_into_crumbs(spark):
     pieces = pack_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), tokenizer("byte_bpe_50k.json"), end_id=0, window=1024)
     small = pieces.where("doc_id >= 1000").select("doc_id", "length", "doc_tokens").collect()
     assert sum(p.length for p in small) == sum({p.doc_id: p.doc_tokens for p in small}.values()) and len(small) <= 12
+
+
+@pytest.mark.parametrize("stage", [keep_clear_languages, drop_repeated_lines, drop_near_duplicates, pack_sequences])
+def test_stages_send_texts_to_python_in_small_batches(spark, stage):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    sizes = lambda batches: (pa.RecordBatch.from_pydict({"rows": [batch.num_rows]}) for batch in batches)
+    docs = spark.createDataFrame([(1, "one two three", "en", "a"), (2, "uno dos tres", "es", "b")], "doc_id long, text string, lang string, source string")
+    before = spark.conf.get(setting)
+    try:
+        for given, most in ((10_000, 500), (0, 500), (20, 20)):
+            spark.conf.set(setting, given)
+            stage(spark, docs, "")
+            seen = spark.range(1200, numPartitions=1).mapInArrow(sizes, "rows long").collect()
+            assert max(row.rows for row in seen) == most and sum(row.rows for row in seen) == 1200
+    finally:
+        spark.conf.set(setting, before)
