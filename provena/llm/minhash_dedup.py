@@ -14,6 +14,7 @@ shingles that nobody else has already rule the pair out. No group is ever expand
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -62,7 +63,7 @@ def shingle_set(text: str | None) -> np.ndarray:
 
 def half_keys(shingles: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The document's half-keys, those of the first collection and then as many of the second, and a
-    sketch: one byte of every minhash, eight to a number."""
+    sketch of one byte of every minhash."""
     lowest = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), 4096):
         np.minimum(lowest, (shingles[start : start + 4096, None] * factors).min(axis=0), out=lowest)
@@ -70,7 +71,14 @@ def half_keys(shingles: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np
     for row in lowest.reshape(-1, ROWS).T:
         keys = (keys ^ (row >> np.uint64(7))) * STEP
         keys ^= keys >> np.uint64(29)
-    return keys.view(np.int64), (lowest >> np.uint64(20)).astype(np.uint8).view(np.int64)
+    return keys.view(np.int64), sketch((lowest >> np.uint64(20)).astype(np.uint8))
+
+
+def sketch(marks: np.ndarray) -> np.ndarray:
+    """The bytes by bit: first all lowest bits, 64 to a number, then all second ones and so on."""
+    bits = np.zeros((8, -(-len(marks) // 64) * 64), np.uint8)
+    bits[:, : len(marks)] = marks >> np.arange(8, dtype=np.uint8)[:, None] & 1
+    return np.packbits(bits).view(np.int64)
 
 
 SIGNATURE = StructType().add("n_shingles", LongType()).add("same", StringType()).add("halves", ArrayType(LongType())).add("sketch", ArrayType(LongType()))
@@ -105,16 +113,18 @@ def _similar(common: Column, size: Column, other_size: Column, percent: int) ->
     return 100 * common >= percent * (size + other_size - common)
 
 
+def _differing(hashes: int) -> Column:
+    """In how many bytes the sketches of ``a`` and ``b`` differ. Each number is named once, which keeps the join's generated code short."""
+    words = math.ceil(hashes / 64)
+    unlike = [[F.get("a.sketch", F.lit(bit * words + k)).bitwiseXOR(F.get("b.sketch", F.lit(bit * words + k))) for bit in range(8)] for k in range(words)]
+    return reduce(Column.__add__, [F.bit_count(reduce(Column.bitwiseOR, bits)) for bits in unlike])
+
+
 def _likely(percent: int) -> Column:
     """The sketches of ``a`` and ``b`` agree in about as many minhashes as similar texts do: a true pair fails
     this once in about 70,000 cases."""
     hashes, share = 2 * half_count(percent) * ROWS, percent / 100
-    differing = F.lit(0)
-    for k in range(hashes // 8):
-        bits = F.expr(f"a.sketch[{k}] ^ b.sketch[{k}]")
-        for step in (4, 2, 1):
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, step))
-        differing = differing + F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+    differing = _differing(hashes)
     return hashes - differing >= int(hashes * share - 4.2 * (hashes * share * (1 - share)) ** 0.5)
 
 
@@ -181,14 +191,14 @@ def _class_links(classes: DataFrame, docs: DataFrame, percent: int, id_col: str,
     open_tables = grouped.groupBy("table").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     waiting = stored(grouped.join(open_tables, "table", "left_semi"), "open-tables")
     # A shingle found in no other waiting document is in no possible partner either.
-    ids = waiting.select("id").distinct()
+    ids = waiting.select("id", "component").distinct()
     own = sets.join(ids, "id", "left_semi").select("id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
         F.min("id").alias("id"), F.max("id").alias("last")
     ).where("id = last").groupBy("id").agg(F.count("*").alias("own"))
     member = ids.join(own, "id", "left").join(useful, "id").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0))).where(
         F.col("common") * 100 >= F.col("size") * percent
     )
-    member = member.join(waiting.select("id", "component").distinct(), "id").join(classes.select("id", "sketch"), "id")
+    member = member.join(classes.select("id", "sketch"), "id")
     member = stored(member.select("id", "size", "component", "common", "first", "second", "sketch", F.explode("first").alias("half")), "possible")
     a, b = member.alias("a"), member.alias("b")
     most = F.least("a.common", "b.common")

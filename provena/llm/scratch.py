@@ -51,19 +51,27 @@ def components(links: DataFrame) -> DataFrame:
     )
     mark = _fingerprint(edges)
     while True:
-        both = edges.select(F.col("hi").alias("node"), F.col("lo").alias("other")).union(edges.select("lo", "hi"))
-        lowest = both.groupBy("node").agg(F.min("other").alias("low"))
-        large = both.where("other > node").join(lowest, "node").select(
-            F.col("other").alias("hi"), F.least("low", "node").alias("lo")
-        ).distinct()
-        lowest = large.groupBy("hi").agg(F.min("lo").alias("low"))
-        small = large.join(lowest, "hi").where("lo <> low").select(F.col("lo").alias("hi"), F.col("low").alias("lo"))
-        edges = stored(small.union(lowest).distinct(), "links")
+        edges = stored(_next_edges(edges), "links")
         before, mark = mark, _fingerprint(edges)
         if mark == before:
             return edges.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
 
 
+def _next_edges(edges: DataFrame) -> DataFrame:
+    """The edges (hi, lo) after a large-star and a small-star step.
+
+    Each step reads its edges once for the smallest neighbours and once to move them: the driver holds the plan of every
+    round, with a thread and buffers for each of its shuffles and broadcasts.
+    """
+    way = lambda node, other: F.struct(F.col(node).alias("node"), F.col(other).alias("other"))
+    lowest = edges.select(F.inline(F.array(way("hi", "lo"), way("lo", "hi")))).groupBy("node").agg(F.min("other").alias("low"))
+    large = edges.join(lowest, F.col("lo") == F.col("node")).select("hi", F.least("low", "node").alias("lo"))
+    lowest = large.groupBy("hi").agg(F.min("lo").alias("low"))
+    # An edge to the smallest neighbour stays; another one also ties its own lower end to that neighbour.
+    ends = F.when(F.col("lo") == F.col("low"), F.array("hi")).otherwise(F.array("hi", "lo"))
+    return large.join(lowest, "hi").select(F.explode(ends).alias("hi"), F.col("low").alias("lo")).distinct()
+
+
 def _fingerprint(edges: DataFrame) -> tuple:
     """Row count and an order-free checksum: equal when the set of edges is unchanged."""
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first())

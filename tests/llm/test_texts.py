@@ -15,10 +15,11 @@ from corpus_pipeline import drop_near_duplicates, drop_repeated_lines, keep_clea
 from provena.llm.bpe import decode_ids, encode_texts
 from provena.llm.language import BUCKETS, LanguageModel, fit_language_model, identify_languages
 from provena.llm.line_dedup import bits_for, dedup_lines
-from provena.llm.minhash_dedup import half_count, near_duplicates
+from provena.llm.minhash_dedup import _differing, _likely, half_count, near_duplicates, sketch
 from provena.llm.packing import pack_documents
 from provena.llm.privacy import find_personal_data, redact
 from provena.llm.queries import bpe_round_trip
+from provena.llm.scratch import _next_edges, components, stored
 from provena.llm.token_files import read_token_files, write_token_files
 from provena.session import new_run_dir
 
@@ -100,6 +101,27 @@ def test_training_texts_at_four_fifths_similarity_are_dropped(spark):
         assert 2 * (1 - (percent / 100) ** 4) ** half_count(percent) <= 3e-4
 
 
+def test_sketches_are_compared_by_short_conditions(spark):
+    rng = np.random.default_rng(5)
+    for percent in (80, 85):
+        hashes = 8 * half_count(percent)
+        left = rng.integers(0, 256, (40, hashes), dtype=np.uint8)
+        right = np.where(rng.random((40, hashes)) < np.linspace(0, 1, 40)[:, None], rng.integers(0, 256, (40, hashes), dtype=np.uint8), left)
+        pairs = spark.createDataFrame([((sketch(a).tolist(),), (sketch(b).tolist(),)) for a, b in zip(left, right)], "a struct<sketch: array<long>>, b struct<sketch: array<long>>")
+        assert [r[0] for r in pairs.select(_differing(hashes)).collect()] == (left != right).sum(axis=1).tolist()
+        # The driver compiles the condition, so its length is memory there.
+        assert str(_likely(percent)).count("a.sketch") <= hashes // 4
+
+
+def test_a_round_of_components_reads_its_links_seldom(spark):
+    # A chain, a star and a ring.
+    links = [(k, k + 1) for k in range(30)] + [(100, k) for k in range(101, 140)] + [(200 + k, 200 + (k + 1) % 9) for k in range(9)]
+    found = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == {k: 0 for k in range(1, 31)} | {k: 100 for k in range(101, 140)} | {k: 200 for k in range(201, 209)}
+    edges = stored(spark.createDataFrame(links, "lo long, hi long").select("hi", "lo"), "links")
+    assert _next_edges(edges)._jdf.queryExecution().optimizedPlan().toString().count("Relation") <= 4
+
+
 def test_codec_equals_the_library_and_round_trips(docs):
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         library = Tokenizer.from_file(tokenizer(name))
